@@ -21,8 +21,11 @@ from tablewarden.spec import Field
 
 _TAG = "s"
 _END = "end"
-_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+
+# Spark reads on after some syntax errors, and this field is the only trace of them.
+_MALFORMED = "malformed"
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MALFORMED}
 
 
 def parse_objects(text: Column, fields: Sequence[Field] | None = None) -> Column:
@@ -35,14 +38,16 @@ def parse_objects(text: Column, fields: Sequence[Field] | None = None) -> Column
     else:
         names = [*(_TAG + field.name for field in fields), _END]
         object_type = f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
-    wrapped = F.concat(F.lit("["), F.regexp_replace(text, _STRING, f'"{_TAG}$1'), F.lit(f',[{{"{_END}":""}}]]'))
+    schema = f"outer array<array<{object_type}>>, {_MALFORMED} string"
+    tagged = F.regexp_replace(text, _STRING, f'"{_TAG}$1')
+    wrapped = F.concat(F.lit('{"outer":['), tagged, F.lit(f',[{{"{_END}":""}}]]}}'))
 
-    def unwrap(outer: Column) -> Column:
-        objects = F.get(outer, 0)
-        is_one_value = (F.size(outer) == 2) & F.get(F.get(outer, 1), 0)[_END].isNotNull()
+    def unwrap(parsed: Column) -> Column:
+        objects, trailer = F.get(parsed["outer"], 0), F.get(parsed["outer"], 1)
+        is_one_value = parsed[_MALFORMED].isNull() & F.get(trailer, 0)[_END].isNotNull()
         return F.when(is_one_value & F.forall(objects, F.isnotnull), objects)
 
-    return let(F.from_json(wrapped, f"array<array<{object_type}>>", _STANDARD_JSON), unwrap)
+    return let(F.from_json(wrapped, schema, _OPTIONS), unwrap)
 
 
 def member(parsed_object: Column, field: Field) -> Column:

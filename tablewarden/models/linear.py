@@ -65,4 +65,5 @@ class LinearModel:
         return store.publish(notes={"regression": name})
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        return self.regression.transform(self.inputs.encode(rows)).select(*rows.columns, F.col("prediction").alias(name))
+        predicted = self.regression.transform(self.inputs.encode(rows))
+        return predicted.select(*rows.columns, F.col("prediction").alias(name))

@@ -18,6 +18,7 @@ from tablewarden.operators.frames import Frames, record, union_all
 from tablewarden.operators.joins import mark_matches
 from tablewarden.operators.ordering import OrderedGroups, last_before, latest_per_key, next_value, sum_before
 from tablewarden.spec import DatabaseSpec, TableSpec
+from tablewarden.workspace import materialize
 
 SAVE, DELETE = "save", "delete"
 ORDER = ("made_at", "change_id")
@@ -72,13 +73,14 @@ def refused(judged: DataFrame) -> DataFrame:
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, table: TableSpec, order: Sequence[str] = ORDER) -> DataFrame:
-    """The table after valid `changes`, with the `last_change_id` that wrote each row (null if none did)."""
+    """The table after valid `changes`, with the `last_change_id` that wrote each row (null if none did).
+
+    The deciding changes are stored first. If they turn out to be few, the table is filtered without a shuffle.
+    """
     key = list(table.key)
-    deciding = latest_per_key(changes.select(*key, *order, _row_after(table).alias("_row")), key, order)
-    merged = rows.join(deciding.select(*key, "change_id", "_row"), key, "full")
-    current = F.when(F.isnull("change_id"), _row(table)).otherwise(F.col("_row"))
-    remaining = merged.withColumns({"_row": current, "last_change_id": F.col("change_id")}).where(F.isnotnull("_row"))
-    return remaining.select(*key, "_row.*", "last_change_id").select(*table.columns, "last_change_id")
+    deciding = materialize(latest_per_key(changes.select(*order, "op", *table.columns), key, order))
+    saved = deciding.where(is_save()).select(*table.columns, F.col("change_id").alias("last_change_id"))
+    return union_all([saved, rows.select(table.columns).join(deciding, key, "left_anti")])
 
 
 def net_effect(rows: DataFrame, changes: DataFrame, table: TableSpec) -> DataFrame:
@@ -101,7 +103,7 @@ def change_outcomes(rows: DataFrame, judged: DataFrame, table: TableSpec) -> Dat
     The outcome is its refusal, or else `inserted`, `unchanged`, `updated`, `unknown_id` or `deleted`.
     """
     state = F.when(F.isnull("refusal"), _state(_row_after(table)))
-    events = judged.select(*table.key, *ORDER, "refusal", state.alias("_state")).distinct()
+    events = judged.select(*table.key, *ORDER, "refusal", state.alias("_state"))
     timeline = _timeline(rows, events, table).rows.where(F.isnotnull("change_id"))
     before, after = F.col("_before.row"), F.col("_state.row")
     effect = (
@@ -142,7 +144,7 @@ def rows_as_of(rows: DataFrame, changes: DataFrame, table: TableSpec, lookups: D
     Lookups and changes are sorted into one timeline per key, so no lookup is ever paired with all changes of its key.
     """
     extra = [column for column in lookups.columns if column not in (*table.key, time)]
-    questions = lookups.dropna(subset=list(table.key)).distinct().withColumnRenamed(time, "made_at")
+    questions = lookups.dropna(subset=list(table.key)).withColumnRenamed(time, "made_at")
     events = union_all([_events(changes, table), questions.withColumn("_is_lookup", F.lit(True))])
     timeline = _timeline(rows, events, table, order=["made_at", "_is_lookup", "change_id", *extra])
     answered = timeline.rows.where("_is_lookup").withColumnRenamed("made_at", time)
@@ -178,14 +180,14 @@ def _state(row: Column) -> Column:
 
 
 def _events(changes: DataFrame, table: TableSpec) -> DataFrame:
-    return changes.select(*table.key, *ORDER, _state(_row_after(table)).alias("_state")).distinct()
+    return changes.select(*table.key, *ORDER, _state(_row_after(table)).alias("_state"))
 
 
 def _timeline(rows: DataFrame, events: DataFrame, table: TableSpec, order: Sequence[str] = ORDER) -> OrderedGroups:
-    """The events, each with the state `_before` it. A key's stored row is its first event, since null sorts first."""
+    """Each event once, with the state `_before` it. A key's stored row is its first event, since null sorts first."""
     key = list(table.key)
     touched = rows.join(events.select(*key).distinct(), key, "left_semi")
-    stacked = union_all([events, touched.select(*key, _state(_row(table)).alias("_state"))])
+    stacked = union_all([events.distinct(), touched.select(*key, _state(_row(table)).alias("_state"))])
     return OrderedGroups.of(stacked, key, order).scan(_before=last_before(F.col("_state")))
 
 

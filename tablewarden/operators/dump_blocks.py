@@ -1,9 +1,8 @@
 r"""Finding the structure of dumps that are given as `(dump_id, line_no, raw)` rows in any order.
 
-A `COPY` header opens a block, and `\.`, the next header or the end of the dump ends it. So the meaning of a line
-depends on the last such marker before it, and its encoding on a line that may be anywhere in the dump. To keep a huge
-dump off any single task, dumps are handled in segments of bounded size, and one summary row per segment carries
-those two facts from segment to segment.
+A `COPY` header opens a block, and `\.`, the next header or the end of the dump ends it. The few lines that shape a dump
+in this way are picked out and turned into an outline of its blocks. All other lines are never put in order: they find
+their block by a join on their position, which spreads even one huge dump over all tasks.
 """
 
 from __future__ import annotations
@@ -14,118 +13,120 @@ from pyspark.sql import functions as F
 from tablewarden.functions import copy_text
 from tablewarden.functions.encoding import LATIN1, UTF8, count_occurrences, decode
 from tablewarden.functions.logic import sum_or_zero
-from tablewarden.operators.frames import record
 from tablewarden.operators.joins import mark_matches
 from tablewarden.operators.ordering import all_rows, earlier_rows
 
-SEGMENT_LINES = 8192
+# Headers and closing lines are sorted in segments of this many lines, so a dump may have any number of blocks.
+SEGMENT_LINES = 65536
 
-# The roles that a line can have. Lines outside blocks have none, except for the commit.
-HEADER, DATA, BLOCK_END, COMMIT = "header", "data", "block_end", "commit"
+# Lines meet their blocks in cells of this many lines, which bounds the blocks that a line is compared with.
+CELL_LINES = 512
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add each dump's `encoding`, and the line's `text`, which is null if its bytes are invalid."""
-    declaring = lines.where(_bytes() == copy_text.LATIN1_DECLARATION)
-    return _decoded(mark_matches(lines, declaring, ["dump_id"], "_latin1", spread_by=["line_no"]))
+    declaring = lines.where(_undecoded() == copy_text.LATIN1_DECLARATION)
+    marked = mark_matches(lines, declaring, ["dump_id"], "latin1", spread_by=["line_no"])
+    return _with_text(marked.select(*lines.columns, _encoding(F.col("latin1"))))
 
 
-def route_lines(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
-    """Decode the lines as `decode_lines` does, and add each one's `role` and block.
+def outline_dumps(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
+    """One row per block, plus some without a block, so that every dump has at least one.
 
-    A block is given by `header_line_no`, `table_name` and the array `header_columns`; all are null outside blocks.
-    The lines are shuffled once.
+    A block has `header_line_no`, `table_name`, the array `header_columns`, the `last_line_no` that belongs to it, and
+    its `closing_line_no` unless it is unclosed. All rows have their dump's `encoding` and last `commit_line_no`.
     """
-    segmented = lines.withColumn("_segment", F.floor(F.col("line_no") / segment_lines))
-    in_segment = earlier_rows(Window.partitionBy("dump_id", "_segment").orderBy("line_no"))
-    placed = (
-        segmented.repartition("dump_id", "_segment")
-        .join(_segment_context(segmented), ["dump_id", "_segment"])
-        .withColumn("_marker", _marker())
-        .withColumn("_previous", F.coalesce(F.last("_marker", ignorenulls=True).over(in_segment), "_inherited"))
+    line, line_no = F.col("line"), F.col("line_no")
+    is_marker = (line == copy_text.BLOCK_END) | copy_text.is_header(line)
+    segments = (
+        _structural_lines(lines)
+        .groupBy("dump_id", F.floor(line_no / segment_lines).alias("segment"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_marker, F.struct(line_no, line)))).alias("marker"),
+            F.bool_or(line == copy_text.LATIN1_DECLARATION).alias("latin1"),
+            F.max(F.when(line == copy_text.COMMIT, line_no)).alias("commit_line_no"),
+            F.max(line_no).alias("final_line_no"),
+        )
     )
-    marker, previous = F.col("_marker"), F.col("_previous")
-    opens, inside = marker["table_name"].isNotNull(), previous["table_name"].isNotNull()
-    role = (
-        F.when(opens, HEADER)
-        .when(inside, F.when(marker.isNull(), DATA).otherwise(BLOCK_END))
-        .when(_bytes() == copy_text.COMMIT, COMMIT)
+    backwards = Window.partitionBy("dump_id").orderBy(F.desc("segment"))
+    in_later_segments = F.min(F.get("marker", 0)).over(earlier_rows(backwards))
+    in_context = segments.select(
+        "dump_id",
+        _encoding(F.bool_or("latin1").over(all_rows(backwards))),
+        F.max("commit_line_no").over(all_rows(backwards)).alias("commit_line_no"),
+        F.max("final_line_no").over(all_rows(backwards)).alias("final_line_no"),
+        "marker",
+        F.array_append(F.slice("marker", 2, segment_lines), in_later_segments).alias("next"),
     )
-    block = F.when(opens, marker).when(inside, previous)
-    return _decoded(
-        placed.select(
-            *lines.columns,
-            "_latin1",
-            role.alias("role"),
-            block["line_no"].alias("header_line_no"),
-            block["table_name"].alias("table_name"),
-            block["columns"].alias("header_columns"),
-        )
+    header = F.when(F.col("marker.line") != copy_text.BLOCK_END, F.col("marker"))
+    per_dump = ["dump_id", "encoding", "commit_line_no"]
+    return in_context.select(*per_dump, "final_line_no", F.inline(F.arrays_zip("marker", "next"))).select(
+        *per_dump,
+        header["line_no"].alias("header_line_no"),
+        copy_text.header_table(header["line"]).alias("table_name"),
+        copy_text.header_columns(header["line"]).alias("header_columns"),
+        F.coalesce(F.col("next.line_no") - 1, "final_line_no").alias("last_line_no"),
+        F.when(F.col("next.line") == copy_text.BLOCK_END, F.col("next.line_no")).alias("closing_line_no"),
     )
 
 
-def data_lines(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col("role") == DATA)
+def completeness(outline: DataFrame) -> DataFrame:
+    """Per dump: whether it is `complete`, with every block closed and a commit after the last."""
+    commit = F.col("commit_line_no")
+    in_order = commit.isNotNull() & (F.isnull("header_line_no") | (F.col("closing_line_no") < commit))
+    return outline.groupBy("dump_id").agg(F.bool_and(in_order.eqNullSafe(True)).alias("complete"))
 
 
-def list_blocks(routed: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, outline: DataFrame) -> DataFrame:
+    """The lines inside the outline's blocks, each with its block's columns and its decoded `text`."""
+    return _with_text(_lines_by_block(lines, outline).where(_is_data()))
+
+
+def list_blocks(lines: DataFrame) -> DataFrame:
     """One row per block: where it ends, its size, and how many of its lines have the wrong number of fields."""
-    is_data = F.col("role") == DATA
     n_fields = count_occurrences(F.col("raw"), "\t") + 1
     return (
-        routed.where(F.isnotnull("header_line_no"))
-        .withColumn("n_columns", F.size("header_columns"))
-        .groupBy("dump_id", "header_line_no", "table_name", "n_columns")
+        _lines_by_block(lines, outline_dumps(lines).withColumn("n_columns", F.size("header_columns")))
+        .groupBy("dump_id", "header_line_no", "table_name", "n_columns", "closing_line_no")
         .agg(
-            _last_line_with(BLOCK_END).alias("closing_line_no"),
-            F.count_if(is_data).alias("n_lines"),
-            sum_or_zero(F.when(is_data, F.octet_length("raw"))).alias("n_bytes"),
-            F.count_if(is_data & (n_fields != F.col("n_columns"))).alias("n_misshapen"),
+            F.count_if(_is_data()).alias("n_lines"),
+            sum_or_zero(F.when(_is_data(), F.octet_length("raw"))).alias("n_bytes"),
+            F.count_if(_is_data() & (n_fields != F.col("n_columns"))).alias("n_misshapen"),
         )
     )
 
 
-def is_complete() -> Column:
-    """An aggregate over a dump's routed lines: whether every block is closed and a commit follows the last."""
-    all_closed = F.count_if(F.col("role") == HEADER) == F.count_if(F.col("role") == BLOCK_END)
-    commit, block_end = _last_line_with(COMMIT), _last_line_with(BLOCK_END)
-    return all_closed & commit.isNotNull() & (block_end.isNull() | (commit > block_end))
+def _structural_lines(lines: DataFrame) -> DataFrame:
+    """The lines that may shape a dump, and with a null `line` the last of all its others."""
+    line = _undecoded()
+    matters = line.startswith("COPY ") | line.isin(copy_text.BLOCK_END, copy_text.COMMIT, copy_text.LATIN1_DECLARATION)
+    groups = lines.groupBy("dump_id", F.when(matters, line).alias("line"), F.when(matters, F.col("line_no")))
+    return groups.agg(F.max("line_no").alias("line_no")).select("dump_id", "line_no", "line")
 
 
-def _last_line_with(role: str) -> Column:
-    return F.max(F.when(F.col("role") == role, F.col("line_no")))
+def _lines_by_block(lines: DataFrame, outline: DataFrame) -> DataFrame:
+    """Each block's header and data lines, with the block's columns."""
 
+    def cell(line_no: str) -> Column:
+        return F.floor(F.col(line_no) / CELL_LINES)
 
-def _bytes() -> Column:
-    """The undecoded line. Markers are ASCII, so they look the same in both encodings."""
-    return F.col("raw").cast("string")
+    covered = F.explode(F.sequence(cell("header_line_no"), cell("last_line_no")))
+    near = lines.withColumn("_cell", cell("line_no")).join(outline.withColumn("_cell", covered), ["dump_id", "_cell"])
+    return near.where(F.col("line_no").between(F.col("header_line_no"), F.col("last_line_no"))).drop("_cell")
 
 
-def _marker() -> Column:
-    """What a header or closing line says; a closing line has no table. Null for all other lines."""
-    line, line_no = _bytes(), F.col("line_no")
-    header = record(line_no=line_no, table_name=copy_text.header_table(line), columns=copy_text.header_columns(line))
-    closing = record(line_no=line_no, table_name=None, columns=None)
-    return F.when(copy_text.is_header(line), header).when(line == copy_text.BLOCK_END, closing)
+def _is_data() -> Column:
+    return F.col("line_no") > F.col("header_line_no")
 
 
-def _segment_context(segmented: DataFrame) -> DataFrame:
-    """Per segment: the last marker of the segments before it, and whether its dump declares LATIN1."""
-    declares_latin1 = _bytes() == copy_text.LATIN1_DECLARATION
-    summaries = (
-        segmented.select("dump_id", "_segment", _marker().alias("_marker"), declares_latin1.alias("_latin1"))
-        .groupBy("dump_id", "_segment")
-        .agg(F.max("_marker").alias("_marker"), F.max("_latin1").alias("_latin1"))
-    )
-    in_dump = Window.partitionBy("dump_id").orderBy("_segment")
-    return summaries.select(
-        "dump_id",
-        "_segment",
-        F.last("_marker", ignorenulls=True).over(earlier_rows(in_dump)).alias("_inherited"),
-        F.max("_latin1").over(all_rows(in_dump)).alias("_latin1"),
-    )
+def _undecoded() -> Column:
+    """The line's bytes as text. Lines that shape a dump are ASCII, so they look the same in both encodings."""
+    return F.col("raw").cast("string")
+
+
+def _encoding(declares_latin1: Column) -> Column:
+    return F.when(declares_latin1, LATIN1).otherwise(UTF8).alias("encoding")
 
 
-def _decoded(lines: DataFrame) -> DataFrame:
-    encoded = lines.withColumn("encoding", F.when(F.col("_latin1"), LATIN1).otherwise(UTF8)).drop("_latin1")
-    return encoded.withColumn("text", decode(F.col("raw"), F.col("encoding")))
+def _with_text(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("text", decode(F.col("raw"), F.col("encoding")))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tablewarden.functions.display import count_label
 from tablewarden.functions.logic import all_of, sum_or_zero
 from tablewarden.operators.constraints import references_to
-from tablewarden.operators.frames import Frames
+from tablewarden.operators.frames import Frames, union_all
 from tablewarden.operators.joins import lookup_join
 from tablewarden.spec import DatabaseSpec, Field, TableSpec
+from tablewarden.workspace import materialize
 
 
 class UnknownKeyError(LookupError):
@@ -65,20 +66,22 @@ def upsert(rows: DataFrame, saves: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The columns of `saves` overwrite those of a known row, even with nulls (`updated`, or `unchanged` if all were
     equal). Other columns keep their values, and are null in a new row (`inserted`). A row without a save is `kept`.
+
+    A full outer join would always shuffle the table. Taken in two halves, it doesn't when the saves are few.
     """
+    key, saves = list(key), materialize(saves)
     mapped = [column for column in saves.columns if column not in key]
-    merged = rows.withColumn("_known", F.lit(True)).join(
-        saves.select(*key, F.struct(*mapped).alias("_saved")), list(key), "full"
-    )
     saved = F.col("_saved")
     action = (
         F.when(saved.isNull(), "kept")
-        .when(F.isnull("_known"), "inserted")
         .when(all_of(saved[column].eqNullSafe(F.col(column)) for column in mapped), "unchanged")
         .otherwise("updated")
     )
     values = {column: F.when(saved.isNull(), F.col(column)).otherwise(saved[column]) for column in mapped}
-    return merged.withColumns({"action": action, **values}).select(*rows.columns, "action")
+    matched = rows.join(saves.select(*key, F.struct(*mapped).alias("_saved")), key, "left")
+    known = matched.withColumns({"action": action, **values}).select(*rows.columns, "action")
+    new = saves.join(rows.select(*key).join(saves.select(*key), key), key, "left_anti")
+    return union_all([known, new.withColumn("action", F.lit("inserted"))])
 
 
 def delete_by_id(table: TableSpec, frames: Frames, database: DatabaseSpec, *key: Any) -> DataFrame:
@@ -95,7 +98,7 @@ def delete_rows(table: TableSpec, frames: Frames, database: DatabaseSpec, ids: D
     """The table without the rows in `ids`. Those that others refer to stay, marked `delete_refused`."""
     key = list(table.key)
     referenced = references_to(table, frames, database).select(*key).distinct()
-    requests = exists_by_id(referenced, table, ids.select(*key).dropna().distinct())
+    requests = materialize(exists_by_id(referenced, table, ids.select(*key).dropna().distinct()))
     judged = frames[table.name].join(requests.withColumnRenamed("found", "delete_refused"), key, "left")
     refused = F.col("delete_refused")
     return judged.where(refused.isNull() | refused).withColumn("delete_refused", refused.isNotNull())

@@ -85,6 +85,7 @@ class OrderedGroups:
     """Rows that are cut into slices along `by`, then `order`. No two rows of a group may tie in `order`."""
 
     sliced: DataFrame
+    n_slices: int
     by: Sequence[str]
     order: Sequence[str]
 
@@ -94,8 +95,8 @@ class OrderedGroups:
 
         Spark picks the cuts from a random sample, so the result is stored: every later pass must see the same ones.
         """
-        sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(sliced), by, order)
+        sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+        return cls(sliced, max(1, len(sliced.inputFiles())), by, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -109,7 +110,9 @@ class OrderedGroups:
         """Add one column per scan, named by its keyword."""
         rows = self.sliced.withColumn("_group", F.struct(F.lit(0), *self.by))
         inside = Window.partitionBy("_slice", *self.by).orderBy(*self.order)
-        scanned = rows.withColumns({name: scan.over(scan.value, inside) for name, scan in scans.items()})
+        scanned = rows.repartitionById(self.n_slices, "_slice").withColumns(
+            {name: scan.over(scan.value, inside) for name, scan in scans.items()}
+        )
         # Only the first and the last group of a slice can straddle a cut, so this is at most two rows per slice.
         mended = scanned.join(F.broadcast(self._from_other_slices(rows, scans)), ["_slice", "_group"], "left")
         combined = [scan.combine(F.col(name), F.col(f"_outside_{name}")).alias(name) for name, scan in scans.items()]

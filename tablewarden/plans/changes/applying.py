@@ -25,8 +25,8 @@ def judged_city_changes(data: DataFolder) -> DataFrame:
 def publish_changes(
     frames: Frames, changes: DataFrame, store: Store, table: TableSpec = CITY, database: DatabaseSpec = GAZETTEER
 ) -> Store:
-    """Publish the table after its valid changes, and in the same version the refused ones as `quarantine`."""
-    return _publish(frames[table.name], change_log.judge_changes(changes, table, frames, database), store, table)
+    """Publish `frames` with the valid changes applied to one table, and the refused changes as `quarantine`."""
+    return _publish(frames, change_log.judge_changes(changes, table, frames, database), store, table)
 
 
 def refuse_whole_batches(judged: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def commit_change_batches(spark: SparkSession, data_dir: str, output: str | None
     """
     data = DataFolder(spark, data_dir)
     judged = materialize(judged_city_changes(data).distinct())
-    store = _publish(data.read("city"), refuse_whole_batches(judged), open_output(spark, output), CITY)
+    store = _publish(data.published(), refuse_whole_batches(judged), open_output(spark, output), CITY)
     deciding = store.read("city").where(F.isnotnull("last_change_id")).select("last_change_id")
     invalid = F.when(F.isnotnull("refusal"), F.col("change_id"))
     return (
@@ -66,6 +66,8 @@ def commit_change_batches(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
-def _publish(rows: DataFrame, judged: DataFrame, store: Store, table: TableSpec) -> Store:
-    changed = change_log.apply_changes(rows, change_log.accepted(judged), table)
-    return store.publish({table.name: changed, QUARANTINE: change_log.refused(judged)})
+def _publish(frames: Frames, judged: DataFrame, store: Store, table: TableSpec) -> Store:
+    """A new store also gets the tables that don't change, so that the next log can be applied to it alone."""
+    missing = {name: rows for name, rows in frames.items() if name not in store}
+    changed = change_log.apply_changes(frames[table.name], change_log.accepted(judged), table)
+    return store.publish({**missing, table.name: changed, QUARANTINE: change_log.refused(judged)})

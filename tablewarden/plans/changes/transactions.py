@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.conform import conform
 from tablewarden.functions.display import key_as_text
-from tablewarden.functions.logic import first_that_applies
 from tablewarden.gazetteer import API_COUNTRY, CITY, COUNTRY, GAZETTEER, DataFolder
 from tablewarden.operators import change_log, keyed
 from tablewarden.operators.change_log import is_delete, is_save
@@ -118,7 +117,7 @@ def _judge_city_log(log: DataFrame, countries: DataFrame) -> DataFrame:
     is_capital = F.col("always_capital") | (F.col("moment") < F.col("capital_until"))
     refusal = F.coalesce(
         change_log.invalid_by_itself(CITY),
-        first_that_applies([("unknown_country", is_save() & ~_country_exists()), ("blocked", is_delete() & is_capital)]),
+        F.when(is_save() & ~_country_exists(), "unknown_country").when(is_delete() & is_capital, "blocked"),
     )
     return refuse_whole_batches(joined.select(*log.columns, refusal.alias("refusal")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.gazetteer import GAZETTEER, DataFolder
-from tablewarden.operators.dump_blocks import data_lines, route_lines
+from tablewarden.operators.dump_blocks import data_lines, outline_dumps
 from tablewarden.plans.output import open_output
 from tablewarden.sources.dump_files import DUMP, read_dump_files, write_dump_files
 
@@ -14,7 +14,7 @@ from tablewarden.sources.dump_files import DUMP, read_dump_files, write_dump_fil
 def write_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the three tables as dump files that parse back without loss, and return the city lines found in them."""
     store = write_dump_files(open_output(spark, output), DataFolder(spark, data_dir).published(), GAZETTEER)
-    lines = data_lines(route_lines(read_dump_files(spark, store.paths(DUMP), dump_id=store.version)))
-    return lines.where(F.col("table_name") == "city").select(
+    lines = read_dump_files(spark, store.paths(DUMP), dump_id=store.version)
+    return data_lines(lines, outline_dumps(lines).where(F.col("table_name") == "city")).select(
         F.substring_index("text", "\t", 1).cast("bigint").alias("id"), F.col("text").alias("line")
     )

@@ -3,7 +3,8 @@ WITH kept AS (
 ),
 compared AS (
     SELECT load_id, c.id IS NOT NULL AS known, known AND k.name IS DISTINCT FROM c.name AS renamed,
-           known AND (k.country_code IS DISTINCT FROM c.country_code OR k.district IS DISTINCT FROM c.district) AS moved,
+           known AND (k.country_code IS DISTINCT FROM c.country_code
+                      OR k.district IS DISTINCT FROM c.district) AS moved,
            known AND k.population IS DISTINCT FROM c.population AS recounted, renamed OR moved OR recounted AS changed
     FROM kept k LEFT JOIN city c ON c.id = k.id
 ),

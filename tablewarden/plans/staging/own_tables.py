@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ def validate_order_tables(
     The file `rules` declares the tables, which are read from `<data_dir>/<name>.parquet`. By default they are
     customers, their orders and the orders' line items.
     """
-    database = DatabaseSpec.from_dict(json.loads(Path(rules).read_text(encoding="utf-8")))
+    database = DatabaseSpec.from_file(rules)
     frames = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in database.names}
     before = open_output(spark, output)
     after, counts = publish_if_valid(before, frames, database)

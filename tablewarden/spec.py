@@ -6,8 +6,10 @@ Spark does not enforce constraints on files, so the rules live here as plain val
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -133,5 +135,7 @@ class DatabaseSpec:
         return [(table, key) for table in self for key in table.foreign_keys if key.parent == parent]
 
     @classmethod
-    def from_dict(cls, declared: Mapping[str, Any]) -> DatabaseSpec:
+    def from_file(cls, path: str | Path) -> DatabaseSpec:
+        """Read a JSON file whose member `tables` lists tables in the form of `TableSpec.from_dict`."""
+        declared = json.loads(Path(path).read_text(encoding="utf-8"))
         return cls(tuple(TableSpec.from_dict(table) for table in declared["tables"]))

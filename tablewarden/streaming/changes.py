@@ -30,7 +30,7 @@ def _add_up_hours(rows: DataFrame) -> DataFrame:
 
 
 class CurrentCities(StreamJob):
-    """Keeps the table `city` current. A deleted id stays as a marked row, so that a late older save cannot revive it."""
+    """Keeps the table `city` current. A deleted id stays as a marked row, so a late older save cannot revive it."""
 
     source = "city_changes"
     tables = (LiveTable("city", CITY.key, _last_change),)
