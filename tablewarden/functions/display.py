@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import Formatter
 
 from pyspark.sql import Column
@@ -38,6 +39,10 @@ def card_columns(flag_url: str = FLAG_URL) -> list[Column]:
     return [fill_template(template).alias(name) for name, template in templates.items()]
 
 
+def comma_joined(columns: Sequence[str]) -> Column:
+    return F.concat_ws(",", *(F.col(column).cast("string") for column in columns))
+
+
 def key_as_text(table: TableSpec, parts: int = 2, filler: str | None = None) -> list[Column]:
     """A row's key as the texts `key_1` to `key_<parts>`, so that rows of several tables fit one report."""
     values = [*map(F.col, table.key), *[F.lit(filler)] * (parts - len(table.key))]

@@ -32,16 +32,20 @@ JOBS: dict[str, Job] = {
         inspection.dump_block_inventory,
         inspection.transcode_dump,
         inspection.read_copy_cities,
+        inspection.read_copy_languages,
         inspection.conform_country_types,
         inspection.quarantine_dump_lines,
+        inspection.dump_key_violations,
         loading.load_dumps,
         loading.load_dumps_restart,
         loading.dumps_to_cards,
         writing.write_dump,
+        writing.verify_dump,
         checks.check_not_null,
         checks.check_continent,
         checks.check_primary_keys,
         checks.check_foreign_keys,
+        checks.validate_published_tables,
         publishing.publish_staged_loads,
         publishing.prune_loads_to_valid,
         own_tables.validate_order_tables,
@@ -67,6 +71,7 @@ JOBS: dict[str, Job] = {
         applying.commit_change_batches,
         history.city_change_outcomes,
         history.city_history,
+        history.country_history,
         history.lookups_as_of,
         history.daily_country_totals,
         transactions.replay_transactions,

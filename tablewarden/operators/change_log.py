@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.logic import any_null, first_that_applies
 from tablewarden.operators import constraints
 from tablewarden.operators.frames import Frames, record, union_all
-from tablewarden.operators.joins import mark_matches
+from tablewarden.operators.joins import lookup_join, mark_matches
 from tablewarden.operators.ordering import OrderedGroups, last_before, latest_per_key, next_value, sum_before
 from tablewarden.spec import DatabaseSpec, TableSpec
 from tablewarden.workspace import materialize
@@ -87,7 +87,7 @@ def net_effect(rows: DataFrame, changes: DataFrame, table: TableSpec) -> DataFra
     """The fewest writes that have the effect of valid `changes`, in the form that `differences` gives."""
     key = list(table.key)
     deciding = latest_per_key(changes.select(*key, *ORDER, _row_after(table).alias("_after")), key, ORDER)
-    return _as_writes(deciding.join(rows.select(*key, _row(table).alias("_before")), key, "left"), table)
+    return _as_writes(_with_stored_row(deciding, rows, table, "_before"), table)
 
 
 def differences(before: DataFrame, after: DataFrame, table: TableSpec) -> DataFrame:
@@ -158,9 +158,7 @@ def daily_transitions(rows: DataFrame, changes: DataFrame, table: TableSpec) ->
     """
     key = list(table.key)
     dated = changes.select(*key, *ORDER, F.to_date("made_at").alias("day"), _row_after(table).alias("after"))
-    day_ends = latest_per_key(dated, [*key, "day"], ORDER).join(
-        rows.select(*key, _row(table).alias("_first")), key, "left"
-    )
+    day_ends = _with_stored_row(latest_per_key(dated, [*key, "day"], ORDER), rows, table, "_first")
     by_day = Window.partitionBy(*key).orderBy("day")
     before = F.when(F.row_number().over(by_day) == 1, F.col("_first")).otherwise(F.lag("after").over(by_day))
     return day_ends.select(*key, "day", before.alias("before"), "after")
@@ -174,6 +172,12 @@ def _row_after(table: TableSpec) -> Column:
     return F.when(is_save(), _row(table))
 
 
+def _with_stored_row(reduced: DataFrame, rows: DataFrame, table: TableSpec, name: str) -> DataFrame:
+    """Add each key's row from `rows` to a log that is reduced to few changes per key."""
+    stored = rows.select(*table.key, _row(table).alias(name))
+    return lookup_join(materialize(reduced), stored, table.key, "left", spread_by=())
+
+
 def _state(row: Column) -> Column:
     """A row in a wrapper, so that "the row is now absent" differs from the null of an event that changes nothing."""
     return record(row=row)

@@ -16,6 +16,7 @@ from tablewarden.functions.logic import any_null, any_of, first_that_applies, su
 from tablewarden.operators.frames import Frames, one_row_each, record, union_all
 from tablewarden.operators.joins import lookup_join
 from tablewarden.spec import INTEGER_TYPES, Check, DatabaseSpec, ForeignKey, TableSpec
+from tablewarden.workspace import materialize
 
 
 def fails(check: Check) -> Column:
@@ -63,6 +64,14 @@ def broken_keys(rows: DataFrame, key: Sequence[str], scope: Sequence[str] = (),
     return groups.withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
+def mark_repeats(rows: DataFrame, key: Sequence[str], scope: Sequence[str], position: str, name: str) -> DataFrame:
+    """Add the column `name`: the `position` of the first row with the same key, or null for that row itself."""
+    on = [*scope, *key]
+    repeated = materialize(broken_keys(rows, key, scope, F.min(position).alias(name)).select(*on, name))
+    marked = lookup_join(rows, repeated, on, "left", spread_by=[position])
+    return marked.select(*rows.columns, F.nullif(name, position).alias(name))
+
+
 def parent_keys(
     foreign_key: ForeignKey, frames: Frames, database: DatabaseSpec, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -99,11 +108,11 @@ def references_to(table: TableSpec, frames: Frames, database: DatabaseSpec) -> D
 
 
 def row_rules(database: DatabaseSpec) -> list[str]:
-    return [name for table in database for name in (f"{table.name}_not_null", *(check.name for check in table.checks))]
+    return [name for table in database for name in (table.not_null_rule, *(check.name for check in table.checks))]
 
 
 def primary_key_rules(database: DatabaseSpec) -> list[str]:
-    return [f"{table.name}_pkey" for table in database]
+    return [table.key_rule for table in database]
 
 
 def foreign_key_rules(database: DatabaseSpec) -> list[str]:
@@ -140,14 +149,14 @@ def violations_by_rule(counts: DataFrame, database: DatabaseSpec, scope: Sequenc
 
 def _count_broken_rows(rows: DataFrame, table: TableSpec, scope: Sequence[str]) -> DataFrame:
     return rows.groupBy(*scope).agg(
-        F.count_if(any_null(table.required_columns)).alias(f"{table.name}_not_null"),
+        F.count_if(any_null(table.required_columns)).alias(table.not_null_rule),
         *(F.count_if(fails(check)).alias(check.name) for check in table.checks),
     )
 
 
 def _count_broken_keys(table: TableSpec, frames: Frames, database: DatabaseSpec, scope: Sequence[str]) -> DataFrame:
     """Check the table's primary key and all foreign keys to it, by counting each use of each key value."""
-    primary = f"{table.name}_pkey"
+    primary = table.key_rule
     uses = [(primary, table.name, table.key)]
     uses += [(key.name, child.name, key.columns) for child, key in database.referrers(table.name)]
     stacked = union_all(

@@ -23,17 +23,34 @@ def lookup_join(
 ) -> DataFrame:
     """`rows.join(lookup, on, how)`, where `lookup` has few rows per key and `rows` may have any number.
 
-    If either side is within Spark's broadcast threshold, the join is left to Spark. Otherwise one narrow pass over
-    `rows` finds the hot keys. Their rows are dealt out by a hash of `spread_by`, columns that tell the rows of a key
-    apart, and the matching rows of `lookup` are repeated for each piece. The salt depends on the row alone, so a
-    retried task sends every row to the same place.
+    `spread_by` names columns that tell the rows of a key apart; it is empty if `rows` has few rows per key too.
+
+    If one side is within Spark's broadcast threshold, the other is not shuffled. Otherwise hot keys are salted.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     on = list(on)
-    if _within_broadcast_threshold(lookup) or _within_broadcast_threshold(rows):
+    if _within_broadcast_threshold(lookup):
         return rows.join(lookup, on, how)
+    if _within_broadcast_threshold(rows):
+        # Spark cannot broadcast the side that a left join keeps, but its keys can filter the other side first.
+        return rows.join(lookup if how == "inner" else lookup.join(rows.select(*on), on, "left_semi"), on, how)
+    return _salted_join(rows, lookup, on, how, spread_by) if spread_by else rows.join(lookup, on, how)
+
+
+def mark_matches(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], name: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add the boolean column `name`: whether the row's `on` columns occur in `keys`. It is never null."""
+    marks = keys.select(*on).dropna().distinct().withColumn(name, F.lit(True))
+    return lookup_join(rows, marks, on, "left", spread_by=spread_by).withColumn(name, F.isnotnull(name))
+
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    """Find the hot keys in one narrow pass, deal their rows out in pieces, and repeat their lookup rows for each piece.
+
+    The salt depends on the row alone, so a retried task sends every row to the same place.
+    """
     bucket = F.pmod(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on)), KEY_BUCKETS)
     hot_buckets = _hot_buckets(rows.select(bucket.alias("_bucket")))
 
@@ -46,14 +63,6 @@ def lookup_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_bucket", "_pieces", "_salt")
 
 
-def mark_matches(
-    rows: DataFrame, keys: DataFrame, on: Sequence[str], name: str, *, spread_by: Sequence[str]
-) -> DataFrame:
-    """Add the boolean column `name`: whether the row's `on` columns occur in `keys`. It is never null."""
-    marks = keys.select(*on).dropna().distinct().withColumn(name, F.lit(True))
-    return lookup_join(rows, marks, on, "left", spread_by=spread_by).withColumn(name, F.isnotnull(name))
-
-
 def _hot_buckets(buckets: DataFrame) -> DataFrame:
     """The buckets that hold more than their share of the rows, with the number of pieces to cut each into."""
     sizes = materialize(buckets.groupBy("_bucket").count())

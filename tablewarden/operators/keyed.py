@@ -52,13 +52,13 @@ def find_by_id(rows: DataFrame, table: TableSpec, *key: Any) -> DataFrame:
 def exists_by_id(rows: DataFrame, table: TableSpec, ids: DataFrame) -> DataFrame:
     """`ids`, which has one row per key, with the column `found`."""
     known = rows.select(*table.key, F.lit(True).alias("found"))
-    return ids.join(known, list(table.key), "left").withColumn("found", F.isnotnull("found"))
+    return lookup_join(ids, known, table.key, "left", spread_by=()).withColumn("found", F.isnotnull("found"))
 
 
 def find_all_by_id(rows: DataFrame, table: TableSpec, ids: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The rows that `ids` asks for, once `per` request. Null and unknown ids are skipped."""
     asked = ids.select(*per, *table.key).dropna(subset=list(table.key)).distinct()
-    return lookup_join(asked, rows, table.key, spread_by=asked.columns).select(*per, *rows.columns)
+    return lookup_join(asked, rows, table.key, spread_by=per).select(*per, *rows.columns)
 
 
 def upsert(rows: DataFrame, saves: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -80,7 +80,7 @@ def upsert(rows: DataFrame, saves: DataFrame, key: Sequence[str]) -> DataFrame:
     values = {column: F.when(saved.isNull(), F.col(column)).otherwise(saved[column]) for column in mapped}
     matched = rows.join(saves.select(*key, F.struct(*mapped).alias("_saved")), key, "left")
     known = matched.withColumns({"action": action, **values}).select(*rows.columns, "action")
-    new = saves.join(rows.select(*key).join(saves.select(*key), key), key, "left_anti")
+    new = lookup_join(saves, rows.select(*key), key, "left_anti", spread_by=())
     return union_all([known, new.withColumn("action", F.lit("inserted"))])
 
 

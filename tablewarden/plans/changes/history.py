@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewarden.gazetteer import CITY, DataFolder
+from tablewarden.gazetteer import API_COUNTRY, CITY, COUNTRY, DataFolder
 from tablewarden.operators import change_log
+from tablewarden.operators.constraints import storage_refusal
 from tablewarden.operators.frames import one_row_each, record, union_all
+from tablewarden.operators.joins import lookup_join
+from tablewarden.operators.keyed import project
 from tablewarden.plans.changes.applying import judged_city_changes
 from tablewarden.plans.output import open_output
 
-HISTORY = "city_history"
-
 
 def city_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log and tell for each change what it did or why it was refused, and the population that it met."""
@@ -25,7 +26,22 @@ def city_history(spark: SparkSession, data_dir: str, output: str | None = None)
     """Publish every version of every city, with the time from which and until which it held."""
     data = DataFolder(spark, data_dir)
     history = change_log.version_history(data.read("city"), change_log.accepted(judged_city_changes(data)), CITY)
-    return open_output(spark, output).publish({HISTORY: history}).read(HISTORY)
+    return open_output(spark, output).publish({"city_history": history}).read("city_history")
+
+
+def country_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish every version of every published country's entity, under the saves that its table could store.
+
+    Deletes take no part: whether one goes through depends on the other tables, which `replay_transactions` settles.
+    """
+    data = DataFolder(spark, data_dir)
+    countries = project(data.read("country"), API_COUNTRY)
+    storable = data.read("country_changes").where(
+        change_log.is_save() & storage_refusal(COUNTRY, API_COUNTRY.columns).isNull()
+    )
+    saves = lookup_join(storable, countries.select("code"), ["code"], "left_semi", spread_by=["change_id"])
+    history = change_log.version_history(countries, saves, API_COUNTRY)
+    return open_output(spark, output).publish({"country_history": history}).read("country_history")
 
 
 def lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,15 @@ A batch of city changes is one transaction, at the time of its last change, and
 At equal times city batches come first. Deleting an absent row does nothing and is no error.
 
 The result equals that of running the transactions one by one, yet it is computed in parallel. Languages never change,
-and a saved country entity lacks required columns, so it can update a country but never add one. The only way for one
-transaction to sway another is therefore the removal of a country: it bars later cities from that country and frees its
-capital. Given the moments of these removals, all city batches can be judged at once; given the committed batches, the
-moments follow. The two steps alternate until they agree. Every pass corrects at least the earliest wrong moment, since
-that depends on the past alone, so the passes needed are as many as there are removals that hinge on one another.
+and a saved country entity lacks required columns, so it can update a country but never add one. That leaves two kinds
+of turning point at which the verdict on later city batches changes:
+
+* a country is removed, which bars cities from it and frees its capital;
+* a capital that the city table lacked is saved, after which it can no longer be deleted.
+
+Given the moments of the turning points, all batches can be judged at once; given the committed batches, the moments
+follow. The two steps alternate until they agree. Every pass corrects at least the earliest wrong moment, since that
+depends on the past alone, so further passes are needed only where turning points hinge on one another.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from tablewarden.operators import change_log, keyed
 from tablewarden.operators.change_log import is_delete, is_save
 from tablewarden.operators.constraints import storage_refusal
 from tablewarden.operators.frames import Frames, one_row_each, record, union_all
-from tablewarden.operators.joins import lookup_join
+from tablewarden.operators.joins import lookup_join, mark_matches
 from tablewarden.operators.ordering import OrderedGroups, last_before, latest_per_key, sum_before
 from tablewarden.plans.changes.applying import refuse_whole_batches
 from tablewarden.plans.output import QUARANTINE, open_output
@@ -32,14 +36,14 @@ from tablewarden.sources.store import Store
 from tablewarden.workspace import materialize
 
 _CITY_LOG, _COUNTRY_LOG = 0, 1
-_CITY_ORDER = ["moment", "change_id"]
+_CITY_ORDER = ["moment", *change_log.ORDER]
 
 
 def replay_logs(tables: Frames, city_changes: DataFrame, country_changes: DataFrame, store: Store) -> Store:
     """Publish the three tables as they end up, and each log's refused changes under `quarantine/`."""
-    city_log = _with_batch_moments(city_changes)
+    city_log = _prepare_city_log(city_changes, tables)
     country_log = materialize(country_changes.distinct().withColumn("moment", _moment(_COUNTRY_LOG)))
-    countries, judged_cities = _settle_removals(tables, city_log, country_log)
+    countries, judged_cities = _settle(tables, city_log, country_log)
     judged_countries = _judge_country_log(country_log, countries)
     city = change_log.apply_changes(tables["city"], change_log.accepted(judged_cities), CITY, _CITY_ORDER)
     return store.publish(
@@ -47,8 +51,8 @@ def replay_logs(tables: Frames, city_changes: DataFrame, country_changes: DataFr
             "city": keyed.project(city, CITY),
             "country": _final_countries(countries, change_log.accepted(judged_countries)),
             "country_language": tables["country_language"],
-            f"{QUARANTINE}/city_changes": judged_cities.where(F.isnotnull("refusal")).drop("moment"),
-            f"{QUARANTINE}/country_changes": judged_countries.where(F.isnotnull("refusal")).drop("moment"),
+            f"{QUARANTINE}/city_changes": change_log.refused(judged_cities.select(*city_changes.columns, "refusal")),
+            f"{QUARANTINE}/country_changes": change_log.refused(judged_countries.drop("moment")),
         }
     )
 
@@ -80,41 +84,56 @@ def _country_exists() -> Column:
     return F.isnotnull("known") & (F.isnull("removed_at") | (F.col("moment") <= F.col("removed_at")))
 
 
-def _with_batch_moments(changes: DataFrame) -> DataFrame:
+def _prepare_city_log(changes: DataFrame, tables: Frames) -> DataFrame:
+    """Each change once, with what no verdict can alter.
+
+    That is its batch's `moment`, whether it is about a `missing_capital`, and if so whether its own batch has
+    `saved_it_already`.
+    """
+    capitals = tables["country"].select(F.col("capital").alias("id")).dropna().distinct()
+    missing = materialize(lookup_join(capitals, tables["city"], ["id"], "left_anti", spread_by=()))
+    log = mark_matches(changes.distinct(), missing, ["id"], "missing_capital", spread_by=["change_id"])
+    order = F.struct(*change_log.ORDER)
+    saves = log.where(F.col("missing_capital") & is_save()).groupBy("batch_id", "id").agg(F.min(order).alias("saved"))
     moments = changes.groupBy("batch_id").agg(F.max(_moment(_CITY_LOG)).alias("moment"))
-    timed = lookup_join(changes.distinct(), moments, ["batch_id"], spread_by=["change_id"])
-    return materialize(timed.select(*changes.columns, "moment"))
+    log = lookup_join(log, materialize(saves), ["batch_id", "id"], "left", spread_by=["change_id"])
+    log = lookup_join(log, moments, ["batch_id"], spread_by=["change_id"])
+    saved_it_already = (F.col("saved") < order).alias("saved_it_already")
+    return materialize(log.select(*changes.columns, "moment", "missing_capital", saved_it_already))
 
 
-def _settle_removals(tables: Frames, city_log: DataFrame, country_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The countries with the moment each is `removed_at`, if ever, and the city log as judged under these moments."""
+def _settle(tables: Frames, city_log: DataFrame, country_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The countries with the moment each is `removed_at`, if ever, and the city log with its final verdicts."""
     spoken = tables["country_language"].select(F.col("country_code").alias("code")).distinct()
     removable = tables["country"].select("code").join(spoken, "code", "left_anti")
     deletes = country_log.where(is_delete())
     requests = materialize(lookup_join(deletes, removable, ["code"], spread_by=["change_id"]).select("code", "moment"))
 
-    def judge_under(removals: DataFrame) -> tuple[DataFrame, DataFrame]:
-        countries = tables["country"].join(removals.toDF("code", "removed_at"), "code", "left")
-        return countries, materialize(_judge_city_log(city_log, countries))
+    def judge_after(committed: DataFrame, removals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        countries = materialize(tables["country"].join(removals.toDF("code", "removed_at"), "code", "left"))
+        return countries, materialize(_judge_city_log(city_log, countries, committed))
 
-    countries, judged = judge_under(requests.where(F.lit(False)))
-    settled = requests.isEmpty()
-    while not settled:
+    countries, judged = judge_after(city_log.where(F.lit(False)), requests.where(F.lit(False)))
+    while True:
         assumed = change_log.accepted(judged)
-        countries, judged = judge_under(materialize(_first_allowed(requests, tables["city"], assumed)))
+        countries, judged = judge_after(assumed, materialize(_first_allowed(requests, tables["city"], assumed)))
         either = assumed.union(change_log.accepted(judged)).groupBy("change_id").count()
-        settled = either.where("count = 1").isEmpty()
-    return countries, judged
+        if either.where("count = 1").isEmpty():
+            return countries, judged
 
 
-def _judge_city_log(log: DataFrame, countries: DataFrame) -> DataFrame:
+def _judge_city_log(log: DataFrame, countries: DataFrame, committed: DataFrame) -> DataFrame:
+    """Add each change's `refusal`, supposing that `countries` go when they say and that `committed` are committed."""
     parents = countries.select(F.col("code").alias("country_code"), F.lit(True).alias("known"), "removed_at")
-    capitals = countries.groupBy(F.col("capital").alias("id")).agg(
+    tenures = countries.groupBy(F.col("capital").alias("id")).agg(
         F.bool_or(F.isnull("removed_at")).alias("always_capital"), F.max("removed_at").alias("capital_until")
     )
+    foundings = committed.where(F.col("missing_capital") & is_save()).groupBy("id")
+    capitals = materialize(tenures.join(foundings.agg(F.min("moment").alias("founded")), "id", "left"))
     joined = lookup_join(log, parents, ["country_code"], "left", spread_by=["change_id"])
     joined = lookup_join(joined, capitals, ["id"], "left", spread_by=["change_id"])
-    is_capital = F.col("always_capital") | (F.col("moment") < F.col("capital_until"))
+    city_exists = ~F.col("missing_capital") | F.col("saved_it_already") | (F.col("founded") < F.col("moment"))
+    is_capital = city_exists & (F.col("always_capital") | (F.col("moment") < F.col("capital_until")))
     refusal = F.coalesce(
         change_log.invalid_by_itself(CITY),
         F.when(is_save() & ~_country_exists(), "unknown_country").when(is_delete() & is_capital, "blocked"),

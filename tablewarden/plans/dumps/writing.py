@@ -5,16 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.functions.logic import sum_or_zero
 from tablewarden.gazetteer import GAZETTEER, DataFolder
 from tablewarden.operators.dump_blocks import data_lines, outline_dumps
+from tablewarden.operators.dump_rows import parse_lines, table_rows
+from tablewarden.operators.frames import Frames, union_all
 from tablewarden.plans.output import open_output
 from tablewarden.sources.dump_files import DUMP, read_dump_files, write_dump_files
+from tablewarden.sources.store import Store
+from tablewarden.spec import TableSpec
+from tablewarden.workspace import materialize
 
 
 def write_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the three tables as dump files that parse back without loss, and return the city lines found in them."""
-    store = write_dump_files(open_output(spark, output), DataFolder(spark, data_dir).published(), GAZETTEER)
-    lines = read_dump_files(spark, store.paths(DUMP), dump_id=store.version)
+    lines = _dump_and_reread(DataFolder(spark, data_dir).published(), open_output(spark, output))
     return data_lines(lines, outline_dumps(lines).where(F.col("table_name") == "city")).select(
         F.substring_index("text", "\t", 1).cast("bigint").alias("id"), F.col("text").alias("line")
     )
+
+
+def verify_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a dump and parse it again, to learn before it is needed whether it restores every row.
+
+    Per table, `n_lost` counts the rows that don't come back as they were. Of these, `n_faulty` would be rejected, as a
+    NaN or an overlong code is; the others come back altered, as a short code does.
+    """
+    tables = DataFolder(spark, data_dir).published()
+    lines = _dump_and_reread(tables, open_output(spark, output))
+    parsed = materialize(parse_lines(lines, outline_dumps(lines), GAZETTEER).drop("raw"))
+
+    def compare(table: TableSpec) -> DataFrame:
+        restored = table_rows(parsed, table, ["fault"]).withColumn("is_restored", F.isnull("fault"))
+        per_row = (
+            union_all([tables[table.name].withColumn("is_source", F.lit(True)), restored])
+            .groupBy(table.columns)
+            .agg(
+                F.count("is_source").alias("n_rows"),
+                F.count("fault").alias("n_faulty"),
+                F.greatest(F.count("is_source") - F.count_if("is_restored"), F.lit(0)).alias("n_lost"),
+            )
+        )
+        totals = [sum_or_zero(name).alias(name) for name in ("n_rows", "n_faulty", "n_lost")]
+        return per_row.agg(F.lit(table.name).alias("table_name"), *totals)
+
+    return union_all(map(compare, GAZETTEER))
+
+
+def _dump_and_reread(tables: Frames, store: Store) -> DataFrame:
+    store = write_dump_files(store, tables, GAZETTEER)
+    return read_dump_files(store.spark, store.paths(DUMP), dump_id=store.version)

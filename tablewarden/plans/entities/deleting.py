@@ -95,7 +95,7 @@ def cascade_delete_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = {name: rows.withColumn("requested", F.lit(False)) for name, rows in tables.items()}
     for name, ids in requested_deletes(data).items():
         requests = materialize(ids.distinct())
-        marked[name] = mark_matches(tables[name], requests, ids.columns, "requested", spread_by=ids.columns)
+        marked[name] = mark_matches(tables[name], requests, ids.columns, "requested", spread_by=())
     return union_all(
         rows.where(F.isnotnull("depth")).select(
             F.lit(name).alias("table_name"), *key_as_text(GAZETTEER[name], filler=""), "depth"

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.functions.display import key_as_text
+from tablewarden.functions.display import comma_joined, key_as_text
 from tablewarden.gazetteer import CONTINENT_CHECK, GAZETTEER, DataFolder
 from tablewarden.operators import constraints
 from tablewarden.operators.frames import labels, union_all
 from tablewarden.spec import Check
 
 
+def validate_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the violations of every rule in the published tables themselves, which files cannot enforce."""
+    counts = constraints.count_violations(DataFolder(spark, data_dir).published(), GAZETTEER)
+    return constraints.violations_by_rule(counts, GAZETTEER)
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every required column of the staged tables, and the loads that they come from."""
     staged = DataFolder(spark, data_dir).staged()
@@ -54,10 +60,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = DataFolder(spark, data_dir).staged()
     return union_all(
         constraints.orphans(staged[table.name], key, staged, GAZETTEER, ["load_id"], spread_by=["row_id"]).select(
-            F.lit(key.name).alias("rule_name"),
-            "row_id",
-            "load_id",
-            F.concat_ws(",", *(F.col(column).cast("string") for column in key.columns)).alias("missing_key"),
+            F.lit(key.name).alias("rule_name"), "row_id", "load_id", comma_joined(key.columns).alias("missing_key")
         )
         for table in GAZETTEER
         for key in table.foreign_keys

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.functions.logic import first_that_applies
 from tablewarden.gazetteer import GAZETTEER, DataFolder
 from tablewarden.operators import constraints
 from tablewarden.operators.chains import depth_below_missing
 from tablewarden.operators.frames import Frames, union_all
 from tablewarden.operators.gate import LEDGER, Gate
-from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.keyed import project
 from tablewarden.plans.output import QUARANTINE, open_output
 from tablewarden.sources.store import Store
@@ -75,8 +73,6 @@ def prune_loads_to_valid(spark: SparkSession, data_dir: str, output: str | None
 def _screen(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Add `verdict`: `bad_row`, `duplicate`, or null for a row that is neither."""
     is_bad = constraints.first_broken_rule(table).isNotNull()
-    key = [*LOAD, *table.key]
-    repeated = constraints.broken_keys(rows.where(~is_bad), table.key, LOAD, F.min("row_id").alias("_earliest"))
-    marked = lookup_join(rows, materialize(repeated.select(*key, "_earliest")), key, "left", spread_by=["row_id"])
-    verdict = first_that_applies([("bad_row", is_bad), ("duplicate", F.col("row_id") > F.col("_earliest"))])
-    return marked.select(*rows.columns, verdict.alias("verdict"))
+    marked = constraints.mark_repeats(rows.where(~is_bad), table.key, LOAD, "row_id", "_original")
+    good = marked.withColumn("verdict", F.when(F.isnotnull("_original"), "duplicate")).drop("_original")
+    return good.unionByName(rows.where(is_bad).withColumn("verdict", F.lit("bad_row")))

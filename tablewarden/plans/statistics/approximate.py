@@ -46,7 +46,7 @@ def approx_id_filter(spark: SparkSession, data_dir: str, output: str | None = No
     """Store a filter of two bytes per city id, and screen the lookups with it alone. No existing id is turned away."""
     data = DataFolder(spark, data_dir)
     store = KeyFilter.build(data.read("city"), CITY.key).save(open_output(spark, output))
-    store = store.publish(notes={"filter_bytes": store.size(key_filter.TABLE)})
+    store = store.publish(notes={"filter_bytes": sum(store.sizes(key_filter.TABLE))})
     logger.info("the id filter in %s takes %d bytes", store.folder, store.notes["filter_bytes"])
     return KeyFilter.load(store).screen(data.read("city_lookups"))
 

@@ -2,20 +2,23 @@
 
 Every Spark task commits on its own, and a task that is retried after its commit writes its rows twice. So Spark never
 writes to a live table: it fills a work table of its own, the row count is verified, and one transaction in the
-database then makes the change.
+database then makes the change. These statements run in the application's own JVM, which therefore needs the database's
+JDBC jar on its class path too.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.conform import finite
@@ -65,18 +68,17 @@ class SqlDatabase:
     def read(self, table: TableSpec, range_column: str | None = None, ranges: int | None = None) -> DataFrame:
         """Read a table's declared columns; with an integer `range_column`, in that many ranges of it at once.
 
-        The outer ranges are open-ended and nulls go to the first, so every row is read exactly once.
+        The ranges are equally full rather than equally wide, since one gap in the values would otherwise leave nearly
+        all rows to one task. The outer ranges are open and the first takes the nulls, so every row is read once.
         """
-        name = _checked(table.name)
-        reader = self._reader().option("dbtable", name)
+        name, conditions = _checked(table.name), None
         if range_column is not None:
             column = _quoted(range_column)
-            extent = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}"
-            low, high = self._reader().option("query", extent).load().first()
-            if low is not None:
-                count = ranges or self.max_connections
-                reader = reader.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=count)
-        return project(reader.load(), table)
+            if cuts := self._even_cuts(name, column, ranges or self.max_connections):
+                between = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
+                conditions = [f"{column} <= {cuts[0]} OR {column} IS NULL", *between, f"{column} > {cuts[-1]}"]
+        properties = {"fetchsize": str(BATCH_ROWS), **self.properties}
+        return project(self.spark.read.jdbc(self.url, name, predicates=conditions, properties=properties), table)
 
     def replace(self, table: TableSpec, rows: DataFrame) -> None:
         """Make `rows` the table's content in one transaction. A missing table is created, with an index on its key."""
@@ -139,7 +141,7 @@ class SqlDatabase:
             name = f"work_{uuid.uuid4().hex[:16]}"
             try:
                 self._write(name, rows, table)
-                if self._reader().option("query", f"SELECT COUNT(*) AS n FROM {name}").load().first()[0] == expected:
+                if self._number(f"SELECT COUNT(*) FROM {name}") == expected:
                     self.execute(f"CREATE INDEX {name}_key ON {name} ({_listed(table.key)})")
                     yield name
                     return
@@ -154,8 +156,26 @@ class SqlDatabase:
             writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
         writer.jdbc(self.url, name, properties=dict(self.properties))
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(url=self.url, fetchsize=BATCH_ROWS).options(**self.properties)
+    def _even_cuts(self, name: str, column: str, ranges: int) -> list[int]:
+        """The last value of each range but the final one. Together the queries walk the column's index once."""
+        step = math.ceil(self._number(f"SELECT COUNT({column}) FROM {name}") / ranges)
+        cuts: list[int] = []
+        while step and len(cuts) < ranges - 1:
+            remaining = f"{column} > {cuts[-1]}" if cuts else f"{column} IS NOT NULL"
+            cut = self._number(
+                f"SELECT {column} FROM {name} WHERE {remaining} "
+                f"ORDER BY {column} OFFSET {step - 1} ROWS FETCH FIRST 1 ROW ONLY"
+            )
+            if cut is None:
+                break
+            cuts.append(cut)
+        return cuts
+
+    def _number(self, query: str) -> int | None:
+        """The integer that a query of one column gives in its first row, if it has one."""
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            answer = runner.executeQuery(query)
+            return answer.getLong(1) if answer.next() else None
 
     def _connect(self) -> closing[JavaObject]:
         java = self.spark._jvm.java

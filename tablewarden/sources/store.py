@@ -78,9 +78,14 @@ class Store:
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self.tables[table].schema)
 
-    def size(self, table: str) -> int:
-        """The bytes that the table's files take."""
-        return sum(Folder(self.spark, path).size() for path in self.paths(table))
+    def sizes(self, table: str) -> list[int]:
+        """The bytes that each of the table's parts takes."""
+        return [Folder(self.spark, path).size() for path in self.paths(table)]
+
+    def rewrite(self, table: str, first_part: int, rows: DataFrame) -> Store:
+        """Publish a version in which `rows` take the place of the table's parts from `first_part` on."""
+        shortened = dataclasses.replace(self.tables[table], parts=self.tables[table].parts[:first_part])
+        return dataclasses.replace(self, tables={**self.tables, table: shortened}).publish(append={table: rows})
 
     def publish(
         self,

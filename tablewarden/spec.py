@@ -81,6 +81,16 @@ class TableSpec:
         """The columns outside the primary key."""
         return [column for column in self.columns if column not in self.key]
 
+    @property
+    def key_rule(self) -> str:
+        """The name under which reports list the primary key."""
+        return f"{self.name}_pkey"
+
+    @property
+    def not_null_rule(self) -> str:
+        """The name under which reports list the required columns, taken together."""
+        return f"{self.name}_not_null"
+
     @property
     def ddl(self) -> str:
         """The columns and their types, in the form that Spark's readers take as a schema."""

@@ -12,13 +12,13 @@ from tablewarden.operators.constraints import storage_refusal
 from tablewarden.operators.frames import Frames, one_row_each, record, union_all
 from tablewarden.operators.ordering import latest_per_key
 from tablewarden.sources.store import Store
-from tablewarden.streaming.runner import LiveTable, StreamJob, backfill
+from tablewarden.streaming.runner import LiveTable, StreamJob, backfill, first_sightings
 from tablewarden.workspace import materialize
 
 ACCEPTED = "accepted"
 LATE_AFTER_SECONDS = 600
 
-_HOURLY_COUNTS = ("n_saves", "n_deletes", "n_other", "n_cities", "n_late")
+_FACT_COUNTS = ("n_saves", "n_deletes", "n_other", "n_cities")
 
 
 def _last_change(rows: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def _last_change(rows: DataFrame) -> DataFrame:
 
 
 def _add_up_hours(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _HOURLY_COUNTS))
+    return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in (*_FACT_COUNTS, "n_late")))
 
 
 class CurrentCities(StreamJob):
@@ -64,7 +64,7 @@ class CountryChangeScreen(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         unstorable = F.when(is_save(), storage_refusal(COUNTRY, API_COUNTRY.columns))
         verdict = F.coalesce(change_log.malformed(COUNTRY), unstorable, F.lit(ACCEPTED))
-        return stream.dropDuplicates(["change_id"]).withColumn("verdict", verdict)
+        return first_sightings(stream).withColumn("verdict", verdict)
 
     def updates(self, batch: DataFrame, store: Store) -> dict[str, DataFrame]:
         judged, passes = materialize(batch), F.col("verdict") == ACCEPTED
@@ -88,20 +88,16 @@ class HourlyChangeCounts(StreamJob):
         # Plain arithmetic on zoneless timestamps; date_trunc would pass through the session's time zone.
         hour_start = F.to_date("made_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("made_at"))
         is_late = F.expr(f"received_at > made_at + INTERVAL {LATE_AFTER_SECONDS} SECONDS")
-        facts = one_row_each(
-            [record(is_change=True, subject=F.col("change_id")), record(is_change=False, subject=F.col("id"))]
-        )
-        stated = stream.select(hour_start.alias("hour_start"), "op", is_late.alias("is_late"), facts)
-        return stated.where(F.isnotnull("subject")).dropDuplicates(["hour_start", "is_change", "subject"])
+        kind = F.when(is_save(), "n_saves").when(is_delete(), "n_deletes").otherwise("n_other")
+        happened = record(counts_in=kind, subject=F.col("change_id"), is_late=is_late)
+        touched = record(counts_in="n_cities", subject=F.col("id"), is_late=False)
+        facts = stream.select(hour_start.alias("hour_start"), one_row_each([happened, touched]))
+        return first_sightings(facts.where(F.isnotnull("subject")))
 
     def updates(self, batch: DataFrame, store: Store) -> dict[str, DataFrame]:
-        is_change = F.col("is_change")
         counts = batch.groupBy("hour_start").agg(
-            F.count_if(is_change & is_save()).alias("n_saves"),
-            F.count_if(is_change & is_delete()).alias("n_deletes"),
-            F.count_if(is_change & ~is_save() & ~is_delete()).alias("n_other"),
-            F.count_if(~is_change).alias("n_cities"),
-            F.count_if(is_change & F.col("is_late")).alias("n_late"),
+            *(F.count_if(F.col("counts_in") == name).alias(name) for name in _FACT_COUNTS),
+            F.count_if("is_late").alias("n_late"),
         )
         return {"hourly_counts": counts}
 

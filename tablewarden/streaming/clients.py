@@ -12,7 +12,7 @@ from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.json_records import read_records
 from tablewarden.operators.ordering import latest_per_key
 from tablewarden.sources.store import Store
-from tablewarden.streaming.runner import LiveTable, StreamJob, backfill
+from tablewarden.streaming.runner import LiveTable, StreamJob, backfill, first_sightings
 from tablewarden.workspace import materialize
 
 
@@ -55,7 +55,7 @@ class LookupAnswers(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.isnotnull("id")).select("request_id", "id").dropDuplicates()
+        return first_sightings(stream.where(F.isnotnull("id")).select("request_id", "id"))
 
     def updates(self, batch: DataFrame, store: Store) -> dict[str, DataFrame]:
         answers = lookup_join(materialize(batch), self.cities, ["id"], "left", spread_by=["request_id"])

@@ -11,7 +11,7 @@ from tablewarden.operators.frames import one_row_each, record
 from tablewarden.operators.gate import LEDGER, Gate
 from tablewarden.operators.ordering import latest_per_key, top_per_group
 from tablewarden.sources.store import Store
-from tablewarden.streaming.runner import LiveTable, StreamJob, backfill
+from tablewarden.streaming.runner import LiveTable, StreamJob, backfill, first_sightings
 from tablewarden.workspace import materialize
 
 _SIGHTING_COUNTS = ("n_rows", "n_variants", "n_loads")
@@ -65,15 +65,9 @@ class KeyConflicts(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         keyed, variant = stream.where(F.isnotnull("id")), F.struct(*CITY.value_columns)
         rows = keyed.select("id", F.lit("n_rows").alias("counts_in"), "row_id", variant.alias("variant"))
-        novelties = keyed.select(
-            "id",
-            one_row_each(
-                [
-                    record(counts_in="n_variants", variant=variant, load_id=None),
-                    record(counts_in="n_loads", variant=None, load_id=F.col("load_id")),
-                ]
-            ),
-        ).dropDuplicates()
+        has_variant = record(counts_in="n_variants", variant=variant, load_id=None)
+        is_in_load = record(counts_in="n_loads", variant=None, load_id=F.col("load_id"))
+        novelties = first_sightings(keyed.select("id", one_row_each([has_variant, is_in_load])))
         return rows.unionByName(novelties.select("id", "counts_in"), allowMissingColumns=True)
 
     def updates(self, batch: DataFrame, store: Store) -> dict[str, DataFrame]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewarden.gazetteer import SCHEMAS, DataFolder
+from tablewarden.session import runs_in_one_process, session_settings
 from tablewarden.sources.files import Folder
 from tablewarden.sources.store import Store
 from tablewarden.workspace import scratch_folder, short_lived_scratch
@@ -31,7 +32,7 @@ class LiveTable:
     """A stored table to which each batch only appends, so that a batch costs what it holds, not what the table holds.
 
     If rows of later batches update earlier ones, `merge` reduces any rows to one per `key`. It must not depend on their
-    order or grouping. Reading applies it to the updated keys, and after `max_parts` batches the table is compacted.
+    order or grouping. Reading applies it to the updated keys only.
     """
 
     name: str
@@ -48,8 +49,28 @@ class LiveTable:
         merged = self.merge(base.join(updated, key, "left_semi").unionByName(updates))
         return base.join(updated, key, "left_anti").unionByName(merged).select(*base.columns)
 
-    def needs_compaction(self, store: Store) -> bool:
-        return self.name in store and len(store.paths(self.name)) > self.max_parts
+    def compact(self, store: Store) -> Store:
+        """Once there are over `max_parts` parts, fold the newest into one.
+
+        A part that outweighs all later ones is left alone, so a large table is not rewritten for a few small batches.
+        """
+        if len(store.paths(self.name)) <= self.max_parts:
+            return store
+        sizes = store.sizes(self.name)
+        first = next((part for part, size in enumerate(sizes) if size <= sum(sizes[part + 1 :])), len(sizes) - 2)
+        rows = store.read(self.name, parts=slice(first, None))
+        return store.rewrite(self.name, first, self.merge(rows) if self.merge else rows)
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first appears.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregation collapses them before the shuffle; the
+    batch time, which Spark fixes in its checkpoint, then tells a new row from one that was seen again.
+    """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 class StreamJob(ABC):
@@ -92,13 +113,15 @@ class StreamJob(ABC):
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # By default Spark ignores files that are a week older than the newest one it has seen.
         stream = reader.option("maxFileAge", "36500d").parquet(inbox)
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(lambda batch, number: self.commit_batch(batch, number, output))
+            .outputMode("update")
             .option("checkpointLocation", f"{output}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}):
+            return writer.start()
 
     def commit_batch(self, batch: DataFrame, number: int, output: str) -> None:
         store = Store.open(batch.sparkSession, output)
@@ -108,8 +131,8 @@ class StreamJob(ABC):
             return
         with short_lived_scratch(batch.sparkSession):
             store = store.publish(append=self.updates(batch, store), notes={LAST_BATCH: number})
-        if compacted := {table.name: table.read(store) for table in self.tables if table.needs_compaction(store)}:
-            store.publish(compacted)
+        for table in self.tables:
+            store = table.compact(store)
 
 
 def backfill(
@@ -137,3 +160,9 @@ def backfill(
             folder.move(f"backlog/arrival={arrival}", f"inbox/arrival-{arrival}")
         job.start(spark, inbox.path, folder.path).awaitTermination()
     return job.result(Store.open(spark, folder.path))
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """Every partition writes state files in every batch, so a single machine gets no more of them than it has cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if runs_in_one_process(spark) else configured

@@ -173,7 +173,7 @@ def _staged(rng: random.Random, published: dict[str, list[Row]]) -> dict[str, li
                 case 4:
                     load[name].remove(row)
                 case 5:
-                    load["city"] += rng.sample(published["city"], 5) + [city(7777, rng.choice(UNKNOWN_CODES))]
+                    load["city"] += [*map(dict, rng.sample(published["city"], 5)), city(7777, "x00")]
         if load_id == 1:
             load["country"].pop(0)
             load["city"] += [_odd_city(rng, 1, "X00") for _ in range(150)]

@@ -38,6 +38,12 @@ def test_every_row_is_read_once_however_the_ranges_fall(spark, hostile_dir, data
         assert (copy.dtypes, rows_of(copy)) == (city.dtypes, rows_of(city))
 
 
+def test_ranges_are_evenly_filled_despite_gaps_and_take_the_nulls(spark, database):
+    ids = [None, *range(97), 2**40, 2**50, 2**60]
+    database.replace(NOTE, notes(spark, *((number, "") for number in ids)))
+    assert database.read(NOTE, "id", ranges=4).rdd.glom().map(len).collect() == [26, 25, 25, 25]
+
+
 def test_replacing_leaves_only_the_new_rows_and_no_work_table(spark, database):
     database.replace(NOTE, notes(spark, (1, "old"), (2, "old")))
     database.replace(NOTE, notes(spark, (2, None), (3, "")))

@@ -9,11 +9,11 @@ from tablewarden.operators.dump_blocks import completeness, data_lines, outline_
 from tablewarden.operators.dump_rows import parse_lines, table_rows
 from tablewarden.operators.gate import LEDGER
 from tablewarden.plans.dumps import loading
+from tablewarden.session import session_settings
 from tablewarden.sources.dump_files import DUMP, read_dump_files, write_dump_files
 from tablewarden.sources.jdbc import storable
 from tablewarden.sources.store import Store
 from tests.comparing import assert_matches_sql, in_order, rows_of
-from tests.conftest import session_settings
 
 
 def as_lines(spark, *dumps):

@@ -15,8 +15,8 @@ from tablewarden.functions.encoding import LATIN1, UTF8, count_occurrences, deco
 from tablewarden.functions.hashing import length_prefixed
 from tablewarden.gazetteer import API_COUNTRY
 from tablewarden.operators.json_records import records
+from tablewarden.session import session_settings
 from tablewarden.spec import Field
-from tests.conftest import session_settings
 from tests.made_up import ODD_BODIES
 
 # Every example costs a Spark job, so each holds many values and none is shrunk.

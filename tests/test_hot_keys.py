@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from tablewarden.operators import ordering
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.ordering import OrderedGroups
+from tablewarden.session import session_settings
 from tests.comparing import rows_of
-from tests.conftest import session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

@@ -3,8 +3,9 @@
 import pytest
 
 from tablewarden.jobs import JOBS, sql_for
+from tablewarden.session import session_settings
 from tests.comparing import assert_matches_sql
-from tests.conftest import AS_IF_LARGE, session_settings
+from tests.conftest import AS_IF_LARGE
 
 WITH_SQL = [name for name, job in JOBS.items() if sql_for(job)]
 ON_GAZETTEER = [name for name in WITH_SQL if name != "validate_order_tables"]

@@ -14,7 +14,7 @@ from tablewarden.sources.store import Draft, Store
 from tablewarden.streaming.changes import CountryChangeScreen, CurrentCities, HourlyChangeCounts
 from tablewarden.streaming.clients import LatestCards, LookupAnswers
 from tablewarden.streaming.deliveries import DumpedCities
-from tablewarden.streaming.runner import LAST_BATCH, backfill
+from tablewarden.streaming.runner import LAST_BATCH, LiveTable, backfill
 from tests.comparing import assert_matches_sql
 
 
@@ -71,7 +71,16 @@ def test_compaction_keeps_the_result_and_bounds_the_parts(data, output):
     job.tables = [dataclasses.replace(table, max_parts=2) for table in job.tables]
     result = backfill(job, data, output, arrivals=3, arrive_together=["change_id"])
     assert_matches_sql(result, sql_for(JOBS["stream_city_changes"]), data.path)
-    assert len(Store.open(data.spark, output).paths("city")) == 2
+    assert len(Store.open(data.spark, output).paths("city")) <= 2
+
+
+def test_compaction_leaves_a_large_part_alone(spark, store):
+    store = store.publish({"log": spark.range(100_000)})
+    for number in range(3):
+        store = store.publish(append={"log": spark.range(number, number + 1, numPartitions=1)})
+    compacted = LiveTable("log", max_parts=3).compact(store)
+    assert compacted.paths("log")[:-1] == store.paths("log")[:1]
+    assert compacted.read("log").count() == 100_003
 
 
 def test_a_running_stream_picks_up_new_files(data, tmp_path, output):

@@ -118,3 +118,20 @@ def test_removals_that_hinge_on_one_another(spark, tmp_path, output):
     final = assert_replays_like_a_database(spark, write_tables(tables, tmp_path), output)
     assert [row[0] for row in final["country"]] == ["DDD", "EEE"]
     assert [row[:3] for row in final["city"]] == [(4, "Alder", "EEE")]
+
+
+def test_a_missing_capital_blocks_deletes_only_once_it_is_saved(spark, tmp_path, output):
+    """Each made-up batch also saves a city of its own, which shows whether it was committed."""
+    batches = {10: ["delete"], 20: ["save", "delete"], 30: ["delete", "save"], 40: ["delete"]}
+    changes = []
+    for batch, ops in batches.items():
+        changes += [change(batch + place, city(1), op, batch) for place, op in enumerate(ops)]
+        changes.append(change(batch + 9, city(batch), batch_id=batch))
+    data_dir = write_tables({"country": [country("AAA", capital=1)], "city_changes": changes}, tmp_path)
+    assert [row[0] for row in assert_replays_like_a_database(spark, data_dir, output)["city"]] == [1, 10, 30]
+
+
+def test_changes_within_a_batch_run_in_the_order_they_were_made(spark, tmp_path, output):
+    made_first = change(1, city(1, name="first"), batch_id=1) | {"change_id": 3}
+    tables = {"country": [country("AAA")], "city_changes": [made_first, change(2, city(1, name="last"), batch_id=1)]}
+    assert assert_replays_like_a_database(spark, write_tables(tables, tmp_path), output)["city"][0][1] == "last"
