@@ -1,6 +1,7 @@
 """Load, validate, change, profile and publish related tables with Spark."""
 
+from tablewarden.repository import Repository, RuleViolationError
 from tablewarden.sources.store import Store
 from tablewarden.spec import Check, DatabaseSpec, Field, ForeignKey, TableSpec
 
-__all__ = ["Check", "DatabaseSpec", "Field", "ForeignKey", "Store", "TableSpec"]
+__all__ = ["Check", "DatabaseSpec", "Field", "ForeignKey", "Repository", "RuleViolationError", "Store", "TableSpec"]

@@ -99,6 +99,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("output", help=_OUTPUT_HELP)
     command.add_argument("--tables", help=f"the published tables, for {' and '.join(STREAMS_ON_PUBLISHED_TABLES)}")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default catch up once")
+    command.add_argument("--batch-bytes", type=int, help="cut a backlog into batches of about this size")
     command.add_argument("--save", metavar="PATH", help=_SAVE_HELP)
 
     command = add("show", show, show)
@@ -151,7 +152,7 @@ def follow(spark: SparkSession, options: Namespace) -> None:
         job = STREAMS_ON_PUBLISHED_TABLES[options.stream](_published(spark, options.tables))
     else:
         raise SystemExit(f"the stream {options.stream} needs --tables")
-    job.start(spark, options.inbox, options.output, options.every).awaitTermination()
+    job.start(spark, options.inbox, options.output, options.every, options.batch_bytes).awaitTermination()
     _deliver(job.result(Store.open(spark, options.output)), options.save)
 
 

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.functions.conform import conform
 from tablewarden.functions.display import count_label
 from tablewarden.functions.logic import all_of, sum_or_zero
 from tablewarden.operators.constraints import references_to
@@ -39,6 +40,12 @@ def project(rows: DataFrame, entity: TableSpec, keep: Sequence[str] = ()) -> Dat
     return rows.select(*keep, *(declared_column(field) for field in entity.fields))
 
 
+def pad_to_widths(rows: DataFrame, table: TableSpec, columns: Sequence[str]) -> DataFrame:
+    """The rows with the fixed-width text in `columns` as the table stores it. Text that is too wide becomes null."""
+    fields = [field for field in table.fields if field.width and field.name in columns]
+    return rows.withColumns({field.name: conform(F.col(field.name), field) for field in fields})
+
+
 def count_rows(rows: DataFrame, unit: str) -> DataFrame:
     """One row: the count `n`, and its `label` in words."""
     return rows.agg(F.count("*").alias("n")).withColumn("label", count_label(F.col("n"), unit))

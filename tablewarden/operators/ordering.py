@@ -95,12 +95,15 @@ class OrderedGroups:
 
         Spark picks the cuts from a random sample, so the result is stored: every later pass must see the same ones.
         """
-        sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-        return cls(sliced, max(1, len(sliced.inputFiles())), by, order)
+        sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+        if not by:
+            sliced, by = sliced.withColumn("_all", F.lit(True)), ["_all"]
+        stored = materialize(sliced)
+        return cls(stored, max(1, len(stored.inputFiles())), by, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_slice")
+        return self.sliced.drop("_slice", "_all")
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows for a further scan, without cutting them anew."""
@@ -108,7 +111,8 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column per scan, named by its keyword."""
-        rows = self.sliced.withColumn("_group", F.struct(F.lit(0), *self.by))
+        # As one struct, group keys match even where they hold a null.
+        rows = self.sliced.withColumn("_group", F.struct(*self.by))
         inside = Window.partitionBy("_slice", *self.by).orderBy(*self.order)
         scanned = rows.repartitionById(self.n_slices, "_slice").withColumns(
             {name: scan.over(scan.value, inside) for name, scan in scans.items()}

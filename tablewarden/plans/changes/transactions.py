@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.functions.conform import conform
 from tablewarden.functions.display import key_as_text
 from tablewarden.gazetteer import API_COUNTRY, CITY, COUNTRY, GAZETTEER, DataFolder
 from tablewarden.operators import change_log, keyed
@@ -178,6 +177,6 @@ def _judge_country_log(log: DataFrame, countries: DataFrame) -> DataFrame:
 def _final_countries(countries: DataFrame, accepted: DataFrame) -> DataFrame:
     remaining = countries.where(F.isnull("removed_at")).drop("removed_at")
     saves = latest_per_key(accepted.where(is_save()).select("moment", *API_COUNTRY.columns), ["code"], ["moment"])
-    padded = saves.drop("moment").withColumn("code2", conform(F.col("code2"), COUNTRY.field("code2")))
+    padded = keyed.pad_to_widths(saves.drop("moment"), COUNTRY, ["code2"])
     updated = keyed.upsert(remaining, padded, COUNTRY.key).where(F.col("action") != "inserted")
     return keyed.project(updated, COUNTRY)

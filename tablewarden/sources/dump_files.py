@@ -28,13 +28,16 @@ def read_dump_files(spark: SparkSession, paths: str | list[str], dump_id: int |
     # The ids are consecutive within a split but may differ between runs, so they are fixed before they are used twice.
     lines = materialize(
         text.select(
+            F.lit(dump_id).cast("bigint").alias("dump_id"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").cast("binary").alias("raw"),
         )
     )
-    splits = lines.groupBy("file", "split").agg(F.min("position").alias("first"), F.count("*").alias("n_lines"))
+    splits = lines.groupBy("dump_id", "file", "split").agg(
+        F.min("position").alias("first"), F.count("*").alias("n_lines")
+    )
     in_dump = Window.partitionBy("dump_id").orderBy(F.length("file"), "file", "split")
     offset = F.coalesce(F.sum("n_lines").over(earlier_rows(in_dump)), F.lit(0)) + 1 - F.col("first")
     if dump_id is None:
@@ -42,12 +45,9 @@ def read_dump_files(spark: SparkSession, paths: str | list[str], dump_id: int |
         first_file = F.first("file").over(all_rows(in_dump))
         clash = F.raise_error(F.concat_ws(" ", F.lit("two files have the same dump id:"), first_file, "file"))
         offset = F.when(first_file == F.col("file"), offset).otherwise(clash)
-    else:
-        splits = splits.withColumn("dump_id", F.lit(dump_id).cast("bigint"))
     offsets = splits.select("file", "split", "dump_id", offset.alias("offset"))
-    return lines.join(materialize(offsets), ["file", "split"]).select(
-        "dump_id", (F.col("position") + F.col("offset")).alias("line_no"), "raw"
-    )
+    numbered = lines.drop("dump_id").join(materialize(offsets), ["file", "split"])
+    return numbered.select("dump_id", (F.col("position") + F.col("offset")).alias("line_no"), "raw")
 
 
 def dump_id_of(path: Column) -> Column:

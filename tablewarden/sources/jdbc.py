@@ -91,6 +91,12 @@ class SqlDatabase:
             else:
                 self.execute(f"ALTER TABLE {work} RENAME TO {name}")
 
+    def append(self, table: TableSpec, rows: DataFrame) -> None:
+        """Add `rows` to an existing table in one transaction."""
+        name, columns = _checked(table.name), _listed(table.columns)
+        with self._work_table(storable(rows, table), table) as work:
+            self.execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {work}")
+
     def apply(self, table: TableSpec, writes: DataFrame) -> None:
         """Carry out `writes`, one row per key with an `action`, in one transaction. Doing so twice is harmless."""
         name, columns = _checked(table.name), _listed(table.columns)

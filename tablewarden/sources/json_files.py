@@ -1,11 +1,13 @@
-"""JSON exports: one object per line, in UTF-8, written by all tasks at once."""
+"""JSON files. Exports have one object per line, in UTF-8, so that all tasks can write and read them at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.operators.json_records import records
 from tablewarden.sources.store import Store
+from tablewarden.spec import TableSpec
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -21,3 +23,13 @@ def read_export(store: Store, name: str, text_column: str) -> DataFrame:
     # As the argument of a generator, the line is parsed once rather than once per column.
     values = F.inline(F.array(F.from_json("value", store.schema(name))))
     return lines.select(values, F.col("value").alias(text_column))
+
+
+def read_json_files(spark: SparkSession, path: str, entity: TableSpec, arrays: bool = False) -> DataFrame:
+    """Read entities from others' files: an object per line or, with `arrays`, one array per file, as an API sends it.
+
+    Members are optional, as in `json_records`. Lines or files that are not readable give no rows.
+    """
+    texts = spark.read.text(path, wholetext=arrays)
+    bodies = texts if arrays else texts.withColumn("value", F.concat(F.lit("["), "value", F.lit("]")))
+    return bodies.select(F.inline(records("value", entity)))

@@ -44,10 +44,12 @@ def test_ranges_are_evenly_filled_despite_gaps_and_take_the_nulls(spark, databas
     assert database.read(NOTE, "id", ranges=4).rdd.glom().map(len).collect() == [26, 25, 25, 25]
 
 
-def test_replacing_leaves_only_the_new_rows_and_no_work_table(spark, database):
+def test_replacing_and_appending_leave_no_work_table(spark, database):
     database.replace(NOTE, notes(spark, (1, "old"), (2, "old")))
     database.replace(NOTE, notes(spark, (2, None), (3, "")))
     assert rows_of(database.read(NOTE, "id")) == [(2, None), (3, "")]
+    database.append(NOTE, notes(spark, (4, "more")))
+    assert rows_of(database.read(NOTE)) == [(2, None), (3, ""), (4, "more")]
     assert table_names(database) == ["note"]
 
 

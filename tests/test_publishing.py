@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden import Check, DatabaseSpec, Field, ForeignKey, Store, TableSpec
-from tablewarden.gazetteer import CITY, COUNTRY, GAZETTEER, DataFolder
+from tablewarden.gazetteer import API_COUNTRY, CITY, COUNTRY, GAZETTEER, DataFolder
 from tablewarden.jobs import JOBS
 from tablewarden.operators import constraints
 from tablewarden.operators.gate import LEDGER, publish_if_valid
 from tablewarden.operators.keyed import ReferencedKeyError, UnknownKeyError
 from tablewarden.plans.changes.applying import publish_changes
 from tablewarden.plans.staging.publishing import publish_loads
+from tablewarden.sources.json_files import read_json_files
 from tests.comparing import rows_of
 from tests.made_up import change, city, country, write_tables
 
@@ -123,6 +124,13 @@ def test_a_new_export_takes_the_place_of_the_last(spark, small_dir, tmp_path, ou
     assert objects == [{"code": "AAA", "code2": "NA", "name": 'É "x"\n', "continent": "Asia", "population": 0}]
 
 
+@pytest.mark.parametrize(("arrays", "layout"), [(False, "{}\n\n{}\n<html>\n"), (True, "[\n {},\n {}\n]")])
+def test_json_files_are_read_as_lines_or_as_arrays(spark, tmp_path, arrays, layout):
+    (tmp_path / "countries.json").write_text(layout.format('{"code": "AAA", "population": "7"}', '{"population": 7}'))
+    found = read_json_files(spark, str(tmp_path), API_COUNTRY, arrays)
+    assert rows_of(found.select("code", "population")) == [("AAA", None), (None, 7)]
+
+
 def test_rejected_lines_are_quarantined_with_their_bytes(spark, hostile_dir, output):
     JOBS["quarantine_dump_lines"](spark, hostile_dir, output)
     quarantine = Store.open(spark, output).read("quarantine")
