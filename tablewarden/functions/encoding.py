@@ -9,7 +9,7 @@ UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 
 # What a converter leaves in place of a character that it could not read.
-REPLACEMENT = "�"
+REPLACEMENT = "\ufffd"
 
 
 def decode(raw: Column, encoding: Column) -> Column:

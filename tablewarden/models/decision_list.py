@@ -39,7 +39,7 @@ class DecisionList:
         seen = rows.select(_shown(clues), F.col(label).alias("label"), F.lit(1).alias("n_rows")).dropna()
         unseen = known_labels.toDF("label").select(_shown({}), "label", F.lit(0).alias("n_rows"))
         counts = seen.unionByName(unseen).groupBy("clue", "value", "label").agg(F.sum("n_rows").alias("n_rows"))
-        best = latest_per_key(counts, ["clue", "value"], ["n_rows", "label"], F.sum("n_rows").alias("n_shown"))
+        best = latest_per_key(counts, ["clue", "value"], ["n_rows", "label"], n_shown=F.sum("n_rows"))
         confidence = F.col("n_rows") / (F.col("n_shown") + PRIOR_MISSES)
         return cls(clues, best.select("clue", "value", "label", confidence.alias("confidence")))
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.operators.sizing import within_broadcast_threshold
 from tablewarden.workspace import materialize
 
 # Keys are counted in this many hash buckets, which bounds the broadcast table of hot buckets.
@@ -30,9 +31,9 @@ def lookup_join(
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     on = list(on)
-    if _within_broadcast_threshold(lookup):
+    if within_broadcast_threshold(lookup):
         return rows.join(lookup, on, how)
-    if _within_broadcast_threshold(rows):
+    if within_broadcast_threshold(rows):
         # Spark cannot broadcast the side that a left join keeps, but its keys can filter the other side first.
         return rows.join(lookup if how == "inner" else lookup.join(rows.select(*on), on, "left_semi"), on, how)
     return _salted_join(rows, lookup, on, how, spread_by) if spread_by else rows.join(lookup, on, how)
@@ -70,8 +71,3 @@ def _hot_buckets(buckets: DataFrame) -> DataFrame:
     partitions = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows_per_piece = max(1, total // min(partitions * PIECES_PER_PARTITION, KEY_BUCKETS // 4))
     return sizes.select("_bucket", F.ceil(F.col("count") / rows_per_piece).alias("_pieces")).where("_pieces > 1")
-
-
-def _within_broadcast_threshold(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

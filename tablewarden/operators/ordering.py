@@ -134,16 +134,18 @@ class OrderedGroups:
         return summaries.select("_slice", "_group", *outside)
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The last row of each key by `order`, with any further `aggregates` over all rows of the key.
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """The last row of each key by `order`, with any `aggregates` over all rows of the key, named by keyword.
 
     Each task reduces its own rows first, so a hot key costs one shuffled row per task.
     """
-    others = [column for column in rows.columns if column not in key and column not in order]
-    latest = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_latest"), *aggregates)
-    added = latest.columns[len(key) + 1 :]
-    kept = [column if column in key else F.col("_latest")[column].alias(column) for column in rows.columns]
-    return latest.select(*(value for name, value in zip(rows.columns, kept) if name not in added), *added)
+    others = [column for column in rows.columns if column not in (*key, *order, *aggregates)]
+    latest = rows.groupBy(*key).agg(
+        F.max(F.struct(*order, *others)).alias("_latest"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    added = [name for name in aggregates if name not in rows.columns]
+    return latest.select("*", "_latest.*").select(*rows.columns, *added)
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

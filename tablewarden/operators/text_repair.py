@@ -1,8 +1,17 @@
-"""Recovering characters that were lost as U+FFFD, from intact spellings in the same table."""
+"""Recovering characters that were lost as U+FFFD, from intact spellings in the same table.
+
+A value is taken apart into its *shape*, the text with all non-ASCII characters lost, and its *accents*, those
+characters in order. A damaged value has the shape of its candidates, so only accents remain to be matched.
+
+Values are never compared in pairs. Each intact value is instead damaged in the ways that occur among the damaged values
+of its shape, and the result is looked up by equality. As n accents can be damaged in 2^n ways, this is done a few
+accents at a time, and only beginnings that some damaged value has are pursued.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,30 +20,36 @@ from tablewarden.functions.encoding import REPLACEMENT
 from tablewarden.operators.joins import lookup_join
 from tablewarden.workspace import materialize
 
+# Where the accents are cut into steps. The last step takes all that remain.
+_CUTS = (0, 3, 6, 12, 2**31 - 1)
+
+# With no more kinds of damage per shape than this, trying them all at once is cheaper than taking steps.
+_FEW_MASKS = 16
+
 
 def repair_text(rows: DataFrame, key: str, columns: Sequence[str], within: Sequence[str]) -> DataFrame:
     """One row per damaged value: `key`, `column_name`, `damaged`, `n_candidates` and `repaired`.
 
     A candidate is an intact value of the same column, in a row that agrees in `within`, which has a non-ASCII
     character wherever the damaged one has U+FFFD and equals it elsewhere. Only a sole candidate counts as a repair.
-
-    Values are never compared in pairs. Each intact value is instead damaged in the ways that occur among values of
-    its shape, and the result is looked up by equality.
     """
-    group = [*within, "column_name"]
-    value = F.col("value")
-    cells = rows.unpivot([key, *within], list(columns), "column_name", "value")
+    group, value = [*within, "column_name", "shape"], F.col("value")
+    cells = (
+        rows.unpivot([key, *within], list(columns), "column_name", "value")
+        .where(F.octet_length(value) > F.length(value))
+        .withColumn("shape", F.regexp_replace(value, r"\P{ASCII}", REPLACEMENT))
+        .withColumn("accents", F.regexp_replace(value, r"\p{ASCII}", ""))
+    )
     damaged = materialize(cells.where(value.contains(REPLACEMENT)))
-    intact = cells.where((F.octet_length(value) > F.length(value)) & ~value.contains(REPLACEMENT))
+    shapes = damaged.select(group).distinct()
+    intact = lookup_join(cells.where(~value.contains(REPLACEMENT)), shapes, group, "left_semi", spread_by=[key])
 
-    masks = damaged.select(*group, _shape(value), F.regexp_replace(value, f"[^{REPLACEMENT}]", ".").alias("mask"))
-    spellings = intact.select(*group, "value").distinct().select("*", _shape(value))
-    tried = lookup_join(spellings, masks.distinct(), [*group, "shape"], spread_by=["value"])
-    candidates = tried.groupBy(*group, _damage(value, F.col("mask")).alias("value")).agg(
+    imitations = _imitate_damage(materialize(intact.drop(key).distinct()), damaged, group)
+    candidates = imitations.groupBy(*group, F.col("imitated").alias("accents")).agg(
         F.count("*").alias("n_candidates"), F.min(value).alias("candidate")
     )
     found = F.coalesce("n_candidates", F.lit(0))
-    return lookup_join(damaged, candidates, [*group, "value"], "left", spread_by=[key]).select(
+    return lookup_join(damaged, candidates, [*group, "accents"], "left", spread_by=[key]).select(
         key,
         "column_name",
         value.alias("damaged"),
@@ -43,13 +58,26 @@ def repair_text(rows: DataFrame, key: str, columns: Sequence[str], within: Seque
     )
 
 
-def _shape(value: Column) -> Column:
-    """The value with all its non-ASCII characters lost, which a damaged value shares with its candidates."""
-    return F.regexp_replace(value, r"\P{ASCII}", REPLACEMENT).alias("shape")
+def _imitate_damage(intact: DataFrame, damaged: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each intact value with the `imitated` accents that it would have under each promising kind of damage."""
+    variety = damaged.groupBy(*group).agg(F.count_distinct(_mask(F.col("accents"))).alias("n_masks"))
+    cuts = (_CUTS[0], _CUTS[-1]) if variety.where(F.col("n_masks") > _FEW_MASKS).isEmpty() else _CUTS
+    imitations = intact.withColumn("imitated", F.lit(""))
+    for start, end in pairwise(cuts):
+        piece = F.substring("accents", start + 1, end - start)
+        beginning = F.substring("accents", 1, start).alias("imitated")
+        masks = damaged.select(*group, beginning, _mask(piece).alias("mask"))
+        tried = lookup_join(imitations, masks.distinct(), [*group, "imitated"], spread_by=["accents"])
+        imitations = tried.withColumn("imitated", F.concat("imitated", _damage(piece, F.col("mask")))).drop("mask")
+    return imitations
+
+
+def _mask(text: Column) -> Column:
+    return F.regexp_replace(text, f"[^{REPLACEMENT}]", ".")
 
 
-def _damage(value: Column, mask: Column) -> Column:
+def _damage(text: Column, mask: Column) -> Column:
     def pick(own: Column, masked: Column) -> Column:
         return F.when(masked == REPLACEMENT, masked).otherwise(own)
 
-    return F.array_join(F.zip_with(F.split(value, ""), F.split(mask, ""), pick), "")
+    return F.array_join(F.zip_with(F.split(text, ""), F.split(mask, ""), pick), "")

@@ -14,26 +14,27 @@ from tablewarden.gazetteer import API_COUNTRY, DataFolder
 from tablewarden.operators import json_records
 from tablewarden.operators.frames import with_costly_column
 from tablewarden.operators.joins import lookup_join
+from tablewarden.operators.sizing import on_all_cores
 from tablewarden.plans.output import QUARANTINE, open_output
 
 
 def read_api_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the responses into typed country records, and set the unreadable ones aside as `quarantine`."""
-    responses = DataFolder(spark, data_dir).read("api_responses")
-    open_output(spark, output).publish({QUARANTINE: json_records.unreadable(responses, "body").distinct()})
-    records = json_records.read_records(responses.distinct(), "body", API_COUNTRY)
+    responses = _responses(DataFolder(spark, data_dir))
+    open_output(spark, output).publish({QUARANTINE: json_records.unreadable(responses, "body")})
+    records = json_records.read_records(responses, "body", API_COUNTRY)
     return records.select("response_id", "item_no", "fetched_at", *API_COUNTRY.columns)
 
 
 def render_country_cards(spark: SparkSession, data_dir: str, flag_url: str = FLAG_URL) -> DataFrame:
     """Turn every country that a response lists into the texts of its card on the web page."""
-    records = json_records.read_records(_bodies(DataFolder(spark, data_dir)), "body", API_COUNTRY)
+    records = json_records.read_records(_responses(DataFolder(spark, data_dir)), "body", API_COUNTRY)
     return records.select("response_id", "item_no", *card_columns(flag_url))
 
 
 def audit_response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every member how often it is absent, null or wrongly typed, and show those that are undeclared."""
-    return json_records.audit_members(_bodies(DataFolder(spark, data_dir)), "body", API_COUNTRY)
+    return json_records.audit_members(_responses(DataFolder(spark, data_dir)), "body", API_COUNTRY)
 
 
 def reconcile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def reconcile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = DataFolder(spark, data_dir)
     country = data.read("country")
-    parsed = with_costly_column(_bodies(data), "records", json_records.records("body", API_COUNTRY))
+    parsed = with_costly_column(_responses(data), "records", json_records.records("body", API_COUNTRY))
     listed = parsed.select(
         "response_id", F.isnotnull("records").alias("readable"), F.posexplode_outer("records").alias("item", "record")
     ).select("response_id", "readable", "item", "record.*")
@@ -69,5 +70,5 @@ def reconcile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("n_missing", country.agg(F.count("*")).scalar() - F.col("n_covered")).drop("n_covered")
 
 
-def _bodies(data: DataFolder) -> DataFrame:
-    return data.read("api_responses").select("response_id", "body").distinct()
+def _responses(data: DataFolder) -> DataFrame:
+    return on_all_cores(data.read("api_responses"), ["response_id"]).distinct()

@@ -97,7 +97,7 @@ def diff_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = DataFolder(spark, data_dir)
     city = data.read("city")
-    delivered = latest_per_key(data.read("staged_city"), ["load_id", "id"], ["row_id"], F.count("*").alias("n_rows"))
+    delivered = latest_per_key(data.read("staged_city"), ["load_id", "id"], ["row_id"], n_rows=F.count("*"))
     published = city.select("id", F.struct(*CITY.value_columns).alias("published"))
     has_key, known = F.isnotnull("id"), F.isnotnull("published")
 

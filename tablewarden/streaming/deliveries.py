@@ -18,7 +18,7 @@ _SIGHTING_COUNTS = ("n_rows", "n_variants", "n_loads")
 
 
 def _newest_dump(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, CITY.key, ["dump_id"], F.sum("n_dumps").alias("n_dumps"))
+    return latest_per_key(rows, CITY.key, ["dump_id"], n_dumps=F.sum("n_dumps"))
 
 
 def _add_up_sightings(rows: DataFrame) -> DataFrame:

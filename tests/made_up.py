@@ -26,8 +26,9 @@ NAN, INFINITY = float("nan"), float("inf")
 
 TEXTS = [
     "", " ", "NULL", "NA", "\\N", "\\.", "\\", "a\\tb", "tab\there", "two\nlines", "cr\r", "\b\f\v", "nul\0", '"q"',
-    "Alder", "alder", "Alder ", " Alder", "Alders", "Older", "Aldér", "Aldèr", "Ald�r", "�ld�r", "Äldér", "Aldér",
-    "Ольха", "Ол�ха", "😀x", "�x", "￿", " ", "﻿mark", "100", "20", "COMMIT;", "long" * 700,
+    "Alder", "alder", "Alder ", " Alder", "Alders", "Older", "Aldér", "Aldèr", "Ald\ufffdr", "\ufffdld\ufffdr",
+    "Äldér", "Alde\u0301r", "Ольха", "Ол\ufffdха", "😀x", "\ufffdx", "\uffff", "\u2028", "\ufeffmark", "100", "20",
+    "COMMIT;", "long" * 700,
 ]
 POPULATIONS = [0, 1, -1, 7, 7, 20, 100, 100, 699, 700, 701, 5000, 70_000, INT_MAX, -INT_MAX - 1]
 FLOATS = [0.0, -0.0, 0.1, 45.9, 45.9, 71.5, 120.0, -3.0, 1e-40, 3e38, NAN, INFINITY, -INFINITY]

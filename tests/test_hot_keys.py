@@ -74,5 +74,5 @@ def test_top_rows_per_group(spark, skewed, group_limit_threshold):
 
 def test_the_latest_row_keeps_its_nulls(spark):
     rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, None), ("b", None, "only")], "key string, at int, v string")
-    latest = ordering.latest_per_key(rows, ["key"], ["at"], F.count("*").alias("n"))
+    latest = ordering.latest_per_key(rows, ["key"], ["at"], n=F.count("*"))
     assert rows_of(latest) == [("a", 2, None, 2), ("b", None, "only", 1)]

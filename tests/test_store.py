@@ -1,6 +1,7 @@
 """Tables in a store appear together or not at all, and scratch space stays where it belongs."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -68,6 +69,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert workspace.scratch_folder(spark, "x").startswith(shared)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.scratch_folder(cluster, "x")
+
+
 def test_short_lived_scratch_frees_only_its_own_files(spark):
     lasting = workspace.materialize(spark.range(3))
     with workspace.short_lived_scratch(spark):
