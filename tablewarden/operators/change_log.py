@@ -3,6 +3,9 @@
 A change has `change_id`, `made_at`, `op` and the table's columns. Changes take effect in the order of `made_at`, then
 `change_id`, however they arrived. A save carries the whole row and a delete leaves none, so the state after a change
 never depends on the state before it. That is what lets a log be replayed in parallel.
+
+A raw log may hold a change many times. `judge_changes` takes such a log; the functions that replay one need each change
+once, as it returns them.
 """
 
 from __future__ import annotations
@@ -45,12 +48,13 @@ def invalid_by_itself(table: TableSpec) -> Column:
 
 
 def judge_changes(changes: DataFrame, table: TableSpec, frames: Frames, database: DatabaseSpec) -> DataFrame:
-    """Add `refusal`, which is null for a valid change.
+    """Each change once, stored with its `refusal`, which is null for a valid change.
 
     It is the reason from `invalid_by_itself`, or else `unknown_<parent table>` for a save whose parent is not in
     `frames`, or `blocked` for a delete of a key that a row in `frames` refers to.
     """
-    judged, cases = changes, []
+    # Copies go first, since no salt could tell them apart in the joins.
+    judged, cases = changes.distinct(), []
     for foreign_key in table.foreign_keys:
         parents = constraints.parent_keys(foreign_key, frames, database)
         judged = mark_matches(judged, parents, foreign_key.columns, foreign_key.name, spread_by=["change_id"])
@@ -60,7 +64,7 @@ def judge_changes(changes: DataFrame, table: TableSpec, frames: Frames, database
     judged = mark_matches(judged, references, table.key, "_referenced", spread_by=["change_id"])
     cases.append(("blocked", is_delete() & F.col("_referenced")))
     refusal = F.coalesce(invalid_by_itself(table), first_that_applies(cases))
-    return judged.select(*changes.columns, refusal.alias("refusal"))
+    return materialize(judged.select(*changes.columns, refusal.alias("refusal")))
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -68,8 +72,7 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 
 def refused(judged: DataFrame) -> DataFrame:
-    """The refused changes, each once."""
-    return judged.where(F.isnotnull("refusal")).distinct()
+    return judged.where(F.isnotnull("refusal"))
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, table: TableSpec, order: Sequence[str] = ORDER) -> DataFrame:
@@ -144,7 +147,7 @@ def rows_as_of(rows: DataFrame, changes: DataFrame, table: TableSpec, lookups: D
     Lookups and changes are sorted into one timeline per key, so no lookup is ever paired with all changes of its key.
     """
     extra = [column for column in lookups.columns if column not in (*table.key, time)]
-    questions = lookups.dropna(subset=list(table.key)).withColumnRenamed(time, "made_at")
+    questions = lookups.dropna(subset=list(table.key)).distinct().withColumnRenamed(time, "made_at")
     events = union_all([_events(changes, table), questions.withColumn("_is_lookup", F.lit(True))])
     timeline = _timeline(rows, events, table, order=["made_at", "_is_lookup", "change_id", *extra])
     answered = timeline.rows.where("_is_lookup").withColumnRenamed("made_at", time)
@@ -188,10 +191,10 @@ def _events(changes: DataFrame, table: TableSpec) -> DataFrame:
 
 
 def _timeline(rows: DataFrame, events: DataFrame, table: TableSpec, order: Sequence[str] = ORDER) -> OrderedGroups:
-    """Each event once, with the state `_before` it. A key's stored row is its first event, since null sorts first."""
+    """The events, each with the state `_before` it. A key's stored row is its first event, since null sorts first."""
     key = list(table.key)
     touched = rows.join(events.select(*key).distinct(), key, "left_semi")
-    stacked = union_all([events.distinct(), touched.select(*key, _state(_row(table)).alias("_state"))])
+    stacked = union_all([events, touched.select(*key, _state(_row(table)).alias("_state"))])
     return OrderedGroups.of(stacked, key, order).scan(_before=last_before(F.col("_state")))
 
 

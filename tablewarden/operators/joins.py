@@ -25,6 +25,7 @@ def lookup_join(
     """`rows.join(lookup, on, how)`, where `lookup` has few rows per key and `rows` may have any number.
 
     `spread_by` names columns that tell the rows of a key apart; it is empty if `rows` has few rows per key too.
+    Exact copies cannot be told apart, so they should be collapsed beforehand.
 
     If one side is within Spark's broadcast threshold, the other is not shuffled. Otherwise hot keys are salted.
     """

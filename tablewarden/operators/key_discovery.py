@@ -19,7 +19,7 @@ def uniqueness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How close each non-empty subset of `columns` comes to being a key, from one scan of the table."""
     subsets = [subset for size in range(1, len(columns) + 1) for subset in combinations(columns, size)]
     name = F.concat_ws(",", *(F.when(F.grouping(column) == 0, column) for column in columns))
-    combined = on_all_cores(rows, columns).groupingSets(subsets, *columns)
+    combined = on_all_cores(rows, rows.columns).groupingSets(subsets, *columns)
     groups = combined.agg(name.alias("column_names"), F.count("*").alias("size"))
     every_subset = labels(rows.sparkSession, "column_names", [",".join(subset) for subset in subsets])
     size = F.col("size")

@@ -71,4 +71,4 @@ def reconcile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(data: DataFolder) -> DataFrame:
-    return on_all_cores(data.read("api_responses"), ["response_id"]).distinct()
+    return on_all_cores(data.read("api_responses").distinct(), ["response_id"])

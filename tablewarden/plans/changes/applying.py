@@ -15,7 +15,6 @@ from tablewarden.operators.joins import mark_matches
 from tablewarden.plans.output import QUARANTINE, open_output
 from tablewarden.sources.store import Store
 from tablewarden.spec import DatabaseSpec, TableSpec
-from tablewarden.workspace import materialize
 
 
 def judged_city_changes(data: DataFolder) -> DataFrame:
@@ -49,7 +48,7 @@ def commit_change_batches(spark: SparkSession, data_dir: str, output: str | None
     `n_rows_written` counts the rows of the new table that the batch was the last to save.
     """
     data = DataFolder(spark, data_dir)
-    judged = materialize(judged_city_changes(data).distinct())
+    judged = judged_city_changes(data)
     store = _publish(data.published(), refuse_whole_batches(judged), open_output(spark, output), CITY)
     deciding = store.read("city").where(F.isnotnull("last_change_id")).select("last_change_id")
     invalid = F.when(F.isnotnull("refusal"), F.col("change_id"))

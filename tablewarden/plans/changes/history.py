@@ -36,9 +36,8 @@ def country_history(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     data = DataFolder(spark, data_dir)
     countries = project(data.read("country"), API_COUNTRY)
-    storable = data.read("country_changes").where(
-        change_log.is_save() & storage_refusal(COUNTRY, API_COUNTRY.columns).isNull()
-    )
+    is_storable = change_log.is_save() & storage_refusal(COUNTRY, API_COUNTRY.columns).isNull()
+    storable = data.read("country_changes").where(is_storable).distinct()
     saves = lookup_join(storable, countries.select("code"), ["code"], "left_semi", spread_by=["change_id"])
     history = change_log.version_history(countries, saves, API_COUNTRY)
     return open_output(spark, output).publish({"country_history": history}).read("country_history")

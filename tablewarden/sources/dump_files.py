@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions import copy_text
 from tablewarden.operators.frames import Frames, labels, union_all
+from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.ordering import all_rows, earlier_rows
 from tablewarden.sources.store import Store
 from tablewarden.spec import DatabaseSpec, TableSpec
@@ -46,7 +47,7 @@ def read_dump_files(spark: SparkSession, paths: str | list[str], dump_id: int |
         clash = F.raise_error(F.concat_ws(" ", F.lit("two files have the same dump id:"), first_file, "file"))
         offset = F.when(first_file == F.col("file"), offset).otherwise(clash)
     offsets = splits.select("file", "split", "dump_id", offset.alias("offset"))
-    numbered = lines.drop("dump_id").join(materialize(offsets), ["file", "split"])
+    numbered = lookup_join(lines.drop("dump_id"), materialize(offsets), ["file", "split"], spread_by=["position"])
     return numbered.select("dump_id", (F.col("position") + F.col("offset")).alias("line_no"), "raw")
 
 

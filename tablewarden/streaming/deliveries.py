@@ -39,7 +39,7 @@ class DumpedCities(StreamJob):
     """Judges each dump as it arrives, and merges the cities of valid ones into one table where later dumps win.
 
     A dump must arrive whole: in one file or, unless batches are limited in size, in one folder that is moved into the
-    inbox. The ledger holds the status of every dump, and makes one that is sent again count once.
+    inbox. The ledger holds the status of every dump, so one that comes again in a later batch is ignored.
     """
 
     source = "dump_lines"
