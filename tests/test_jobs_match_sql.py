@@ -1,51 +1,59 @@
-"""Every job whose result SQL can state gives that result, on ordinary, hostile and empty tables."""
+"""Every job whose result SQL can state gives that result, on ordinary, hostile and empty tables.
+
+The hostile tables are run with the plans for large inputs, and in a time zone that skips one of their hours.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tablewarden.jobs import JOBS, sql_for
-from tablewarden.session import session_settings
 from tests.comparing import assert_matches_sql
 from tests.conftest import AS_IF_LARGE
 
 WITH_SQL = [name for name, job in JOBS.items() if sql_for(job)]
 ON_GAZETTEER = [name for name in WITH_SQL if name != "validate_order_tables"]
-
-
-def check(spark, name, data_dir):
+AT_RISK_WHEN_EMPTY = [
+    "analyze_tables",
+    "audit_response_fields",
+    "candidate_keys",
+    "cascade_delete_plan",
+    "check_not_null",
+    "continent_rollup",
+    "count_entities",
+    "daily_country_totals",
+    "delete_all_rows",
+    "delete_city_by_id",
+    "find_city_by_id",
+    "histogram_bounds",
+    "load_dumps",
+    "seed_database",
+    "stream_change_counts",
+    "verify_dump",
+    "write_dump",
+]
+NAMES = {"small_dir": WITH_SQL, "hostile_dir": ON_GAZETTEER, "empty_dir": AT_RISK_WHEN_EMPTY}
+
+
+def check(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), sql_for(JOBS[name]), data_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", ON_GAZETTEER)
-def test_on_hostile_tables_with_the_plans_for_large_ones(spark, hostile_dir, name):
-    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}):
-        check(spark, name, hostile_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "analyze_tables",
-        "audit_response_fields",
-        "candidate_keys",
-        "cascade_delete_plan",
-        "check_not_null",
-        "continent_rollup",
-        "count_entities",
-        "daily_country_totals",
-        "delete_all_rows",
-        "delete_city_by_id",
-        "find_city_by_id",
-        "histogram_bounds",
-        "load_dumps",
-        "seed_database",
-        "stream_change_counts",
-        "write_dump",
-    ],
-)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.fixture(scope="module")
+def running_checks(request, spark):
+    """The selected cases, run a few at a time, since one small job leaves most cores idle."""
+    sessions = dict.fromkeys(NAMES, spark) | {"hostile_dir": spark.newSession()}
+    for setting, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}.items():
+        sessions["hostile_dir"].conf.set(setting, value)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (tables, name): pool.submit(check, sessions[tables], request.getfixturevalue(tables), name)
+            for tables, name in ((case["tables"], case["name"]) for case in selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), [(tables, name) for tables, names in NAMES.items() for name in names])
+def test_job_matches_its_sql(running_checks, tables, name):
+    running_checks[tables, name].result()
