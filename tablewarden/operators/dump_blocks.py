@@ -7,7 +7,7 @@ their block by a join on their position, which spreads even one huge dump over a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions import copy_text
@@ -16,7 +16,7 @@ from tablewarden.functions.logic import sum_or_zero
 from tablewarden.operators.joins import mark_matches
 from tablewarden.operators.ordering import all_rows, earlier_rows
 
-# Headers and closing lines are sorted in segments of this many lines, so a dump may have any number of blocks.
+# Dumps are outlined in segments of this many lines, so a dump may have any number of blocks of any length.
 SEGMENT_LINES = 65536
 
 # Lines meet their blocks in cells of this many lines, which bounds the blocks that a line is compared with.
@@ -31,42 +31,32 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 
 def outline_dumps(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
-    """One row per block, plus some without a block, so that every dump has at least one.
+    """One row per block and segment that it reaches into, plus some without a block, so that every dump has a row.
 
-    A block has `header_line_no`, `table_name`, the array `header_columns`, the `last_line_no` that belongs to it, and
-    its `closing_line_no` unless it is unclosed. All rows have their dump's `encoding` and last `commit_line_no`.
+    A block has `header_line_no`, `table_name`, the array `header_columns`, and a `closing_line_no` unless it is
+    unclosed. Its lines in the segment go from `first_line_no` to `last_line_no`. All rows have their dump's `encoding`
+    and last `commit_line_no`.
     """
-    line, line_no = F.col("line"), F.col("line_no")
-    is_marker = (line == copy_text.BLOCK_END) | copy_text.is_header(line)
-    segments = (
-        _structural_lines(lines)
-        .groupBy("dump_id", F.floor(line_no / segment_lines).alias("segment"))
-        .agg(
-            F.sort_array(F.collect_list(F.when(is_marker, F.struct(line_no, line)))).alias("marker"),
-            F.bool_or(line == copy_text.LATIN1_DECLARATION).alias("latin1"),
-            F.max(F.when(line == copy_text.COMMIT, line_no)).alias("commit_line_no"),
-            F.max(line_no).alias("final_line_no"),
-        )
-    )
-    backwards = Window.partitionBy("dump_id").orderBy(F.desc("segment"))
-    in_later_segments = F.min(F.get("marker", 0)).over(earlier_rows(backwards))
-    in_context = segments.select(
-        "dump_id",
-        _encoding(F.bool_or("latin1").over(all_rows(backwards))),
-        F.max("commit_line_no").over(all_rows(backwards)).alias("commit_line_no"),
-        F.max("final_line_no").over(all_rows(backwards)).alias("final_line_no"),
-        "marker",
-        F.array_append(F.slice("marker", 2, segment_lines), in_later_segments).alias("next"),
+    # The join implies this filter on one side only. Stating it for both lets them share one scan of the lines.
+    structure = _structural_lines(lines, segment_lines).where("dump_id IS NOT NULL AND segment IS NOT NULL")
+    segments = structure.groupBy("dump_id", "segment")
+    own = segments.agg(F.sort_array(F.collect_list(_marker())).alias("markers"))
+    per_dump = ["dump_id", "encoding", "commit_line_no"]
+    stretches = (
+        own.join(_segment_context(segments), ["dump_id", "segment"])
+        .withColumn("marker", F.array_prepend("markers", F.col("marker_before")))
+        .withColumn("next", F.array_append("markers", F.col("marker_after")))
+        .select(*per_dump, "segment", "final_line_no", F.inline(F.arrays_zip("marker", "next")))
     )
     header = F.when(F.col("marker.line") != copy_text.BLOCK_END, F.col("marker"))
-    per_dump = ["dump_id", "encoding", "commit_line_no"]
-    return in_context.select(*per_dump, "final_line_no", F.inline(F.arrays_zip("marker", "next"))).select(
+    return stretches.select(
         *per_dump,
         header["line_no"].alias("header_line_no"),
         copy_text.header_table(header["line"]).alias("table_name"),
         copy_text.header_columns(header["line"]).alias("header_columns"),
-        F.coalesce(F.col("next.line_no") - 1, "final_line_no").alias("last_line_no"),
         F.when(F.col("next.line") == copy_text.BLOCK_END, F.col("next.line_no")).alias("closing_line_no"),
+        F.greatest("marker.line_no", F.col("segment") * segment_lines).alias("first_line_no"),
+        F.least(F.col("next.line_no") - 1, "final_line_no").alias("last_line_no"),
     )
 
 
@@ -96,23 +86,55 @@ def list_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _structural_lines(lines: DataFrame) -> DataFrame:
-    """The lines that may shape a dump, and with a null `line` the last of all its others."""
-    line = _undecoded()
+def _structural_lines(lines: DataFrame, segment_lines: int) -> DataFrame:
+    """The lines that may shape a dump, and with a null `line` the last of each segment's other lines."""
+    line, line_no = _undecoded(), F.col("line_no")
     matters = line.startswith("COPY ") | line.isin(copy_text.BLOCK_END, copy_text.COMMIT, copy_text.LATIN1_DECLARATION)
-    groups = lines.groupBy("dump_id", F.when(matters, line).alias("line"), F.when(matters, F.col("line_no")))
-    return groups.agg(F.max("line_no").alias("line_no")).select("dump_id", "line_no", "line")
+    segment = F.expr(f"line_no DIV {segment_lines:d}").alias("segment")
+    groups = lines.groupBy("dump_id", segment, F.when(matters, line).alias("line"), F.when(matters, line_no))
+    return groups.agg(F.max(line_no).alias("line_no")).select("dump_id", "segment", "line_no", "line")
+
+
+def _marker() -> Column:
+    """A header or closing line with its position; null for other structural lines."""
+    line = F.col("line")
+    return F.when((line == copy_text.BLOCK_END) | copy_text.is_header(line), F.struct("line_no", line))
+
+
+def _segment_context(segments: GroupedData) -> DataFrame:
+    """What each segment needs to know of the rest of its dump, worked out from one small row per segment."""
+    line, line_no = F.col("line"), F.col("line_no")
+    summaries = segments.agg(
+        F.min(_marker()).alias("first_marker"),
+        F.max(_marker()).alias("last_marker"),
+        F.bool_or(line == copy_text.LATIN1_DECLARATION).alias("latin1"),
+        F.max(F.when(line == copy_text.COMMIT, line_no)).alias("commit_line_no"),
+        F.max(line_no).alias("final_line_no"),
+    )
+    dump = Window.partitionBy("dump_id")
+    forwards, backwards = dump.orderBy("segment"), dump.orderBy(F.desc("segment"))
+    return summaries.select(
+        "dump_id",
+        "segment",
+        "final_line_no",
+        F.max("last_marker").over(earlier_rows(forwards)).alias("marker_before"),
+        F.min("first_marker").over(earlier_rows(backwards)).alias("marker_after"),
+        F.max("commit_line_no").over(all_rows(forwards)).alias("commit_line_no"),
+        _encoding(F.bool_or("latin1").over(all_rows(forwards))),
+    )
 
 
 def _lines_by_block(lines: DataFrame, outline: DataFrame) -> DataFrame:
     """Each block's header and data lines, with the block's columns."""
 
     def cell(line_no: str) -> Column:
-        return F.floor(F.col(line_no) / CELL_LINES)
+        return F.expr(f"{line_no} DIV {CELL_LINES}")
 
-    covered = F.explode(F.sequence(cell("header_line_no"), cell("last_line_no")))
-    near = lines.withColumn("_cell", cell("line_no")).join(outline.withColumn("_cell", covered), ["dump_id", "_cell"])
-    return near.where(F.col("line_no").between(F.col("header_line_no"), F.col("last_line_no"))).drop("_cell")
+    covered = F.explode(F.sequence(cell("first_line_no"), cell("last_line_no")))
+    cells = outline.where(F.isnotnull("header_line_no")).withColumn("_cell", covered)
+    # The cells grow with the lines, but Spark would judge their size by the outline's and might broadcast them.
+    near = lines.withColumn("_cell", cell("line_no")).join(cells.hint("shuffle_hash"), ["dump_id", "_cell"])
+    return near.where("line_no BETWEEN first_line_no AND last_line_no").drop("_cell", "first_line_no", "last_line_no")
 
 
 def _is_data() -> Column:

@@ -36,8 +36,8 @@ def publish_loads(staged: Frames, store: Store, database: DatabaseSpec = GAZETTE
 def salvage_loads(staged: Frames, store: Store, database: DatabaseSpec = GAZETTEER) -> Store:
     """Publish the largest valid part of each load, and the other rows in the tables `quarantine/<table>`.
 
-    Bad rows go first, then all but the earliest row of each key. Orphans follow in rounds, as each removal may orphan
-    further rows. An orphan's round is its distance from a missing parent, so the rounds need not be played out.
+    Bad rows go first, then all but the earliest row of each key. Orphans follow, and each removal may orphan further
+    rows. An orphan's `removed_in_round` is its distance from a missing parent, so this need not be played out.
     """
     screened = {table.name: _screen(staged[table.name], table) for table in database}
     passed = {name: rows.where(F.isnull("verdict")) for name, rows in screened.items()}

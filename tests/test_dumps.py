@@ -46,6 +46,11 @@ def test_blocks_are_found_across_segments(spark, hostile_dir, segment_lines):
     assert rows_of(completeness(cut)) == rows_of(completeness(whole))
 
 
+def test_gaps_in_the_line_numbers_cost_nothing(spark):
+    lines = as_lines(spark, "COPY t (a) FROM stdin;\nx\ny").withColumn("line_no", F.col("line_no") * 2**60 - 1)
+    assert rows_of(data_lines(lines, outline_dumps(lines)).select("table_name", "text")) == [("t", "x"), ("t", "y")]
+
+
 def test_a_dump_is_complete_only_with_a_commit_after_its_closed_blocks(spark):
     header = "COPY t (a) FROM stdin;"
     expected = {

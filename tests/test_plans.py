@@ -7,6 +7,8 @@ import pytest
 from tablewarden.gazetteer import CITY, DataFolder
 from tablewarden.jobs import JOBS
 from tablewarden.operators import change_log
+from tablewarden.operators.dump_blocks import data_lines, outline_dumps
+from tablewarden.workspace import materialize
 
 
 @pytest.fixture
@@ -32,6 +34,11 @@ def test_top_values_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"row_number\(\), 100, Partial", plan_of(JOBS["most_common_values"](spark, small_dir)))
 
 
+def test_the_cells_of_a_small_outline_are_not_broadcast(spark, small_dir, plan_of):
+    lines = DataFolder(spark, small_dir).read("dump_lines")
+    assert "Broadcast" not in plan_of(data_lines(lines, materialize(outline_dumps(lines))))
+
+
 def test_a_short_change_log_does_not_shuffle_the_table(spark, small_dir, plan_of):
     data = DataFolder(spark, small_dir)
     changed = change_log.apply_changes(data.read("city"), data.read("city_changes"), CITY)
