@@ -32,17 +32,26 @@ class Folder:
     def make(self) -> None:
         self._system.mkdirs(self._root)
 
+    def make_empty(self) -> None:
+        """Create the folder. Raises `FileExistsError` if it is there already and holds anything."""
+        if self._system.exists(self._root) and self._system.listStatusIterator(self._root).hasNext():
+            raise FileExistsError(f"{self.path} is not empty")
+        self.make()
+
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. Raises `FileExistsError` if the name is taken."""
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")
         hidden = f"_{uuid.uuid4().hex}.partial"
         with closing(self._system.create(self._child(hidden), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(hidden, name)
 
     def move(self, name: str, new_name: str) -> None:

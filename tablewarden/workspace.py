@@ -6,11 +6,15 @@ Unlike a cache it survives the loss of executors, and it gives the optimizer a t
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +23,8 @@ from tablewarden.sources.files import Folder
 
 _RUN_FOLDER = f"tablewarden-{uuid.uuid4().hex}"
 _made_by_application: set[tuple[str, str]] = set()
+_shipped_to_application: set[str] = set()
+_shipping = threading.Lock()
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -47,6 +53,23 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package where it isn't installed. A package that runs from a zip is sent already."""
+    package = Path(__file__).parent
+    with _shipping:
+        if spark.sparkContext.applicationId in _shipped_to_application or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, _run_folder(spark))
+        name = f"{package.name}-{uuid.uuid4().hex[:12]}.zip"
+        folder.add_bytes(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+        _shipped_to_application.add(spark.sparkContext.applicationId)
+
+
 def _run_folder(spark: SparkSession) -> str:
     path = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
     made = (spark.sparkContext.applicationId, path)
