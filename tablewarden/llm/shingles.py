@@ -1,0 +1,33 @@
+"""Words and word shingles as DataFrame functions. Case, punctuation and spacing make no difference."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+
+
+def words_of(text: str) -> Column:
+    """The runs of letters and digits, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), F.lit(0))
+
+
+def shingle_set(words: str, width: Column) -> Column:
+    """The distinct runs of `width` words, each joined by blanks. Null if there are fewer words."""
+    shingles = F.transform(_starts(words, width), lambda start: F.array_join(F.slice(words, start + 1, width), " "))
+    return F.array_distinct(shingles)
+
+
+def one_row_per_shingle(rows: DataFrame, width: int) -> DataFrame:
+    """Replace the column `words` by `value`, the hash of a run of `width` words, with a row for every such run.
+
+    Unlike a lambda over the array, this stays within generated code, and builds no text per shingle.
+    """
+    placed = rows.withColumn("start", F.explode(_starts("words", F.lit(width))))
+    value = F.xxhash64(*(F.get("words", F.col("start") + offset) for offset in range(width)))
+    return placed.withColumn("value", value).drop("words", "start")
+
+
+def _starts(words: str, width: Column) -> Column:
+    return F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
