@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tablewarden.llm.tasks import offsets_of, ranges, values_of
+from tablewarden.llm.tasks import offsets_of, ranges, word_hashes
 
 
 @dataclass(frozen=True)
@@ -54,15 +54,8 @@ class Similarity:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Words are split at ASCII white space, with A-Z lower-cased. Fewer than `width` of them make one shingle."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = pieces.flatten().cast(pa.large_binary())
-    filled = pc.binary_length(words).to_numpy() > 0
-    coded = words.dictionary_encode()
-    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, values_of(coded.dictionary)), np.uint64)
-    hashes = vocabulary.view(np.int64)[coded.indices.to_numpy()[filled]]
-    bounds = offsets_of(filled)[pieces.offsets.to_numpy()].tolist()
-
+    """The shingles of each text with A-Z lower-cased. Fewer than `width` words make one shingle."""
+    hashes, bounds = word_hashes(pc.ascii_lower(texts))
     # Word hashes are random already, so an odd factor per place is enough to hash a run of them.
     factors = np.array([xxhash.xxh3_64_intdigest(b"", place) | 1 for place in range(width)], np.uint64).view(np.int64)
     n_runs = max(0, len(hashes) - width + 1)

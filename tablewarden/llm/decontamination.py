@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm.bloom import sparse_join
 from tablewarden.llm.corpus import ROW_KEY, keyed_texts, spread, text_or_empty, without_rows
-from tablewarden.llm.shingles import one_row_per_shingle, shingle_set, words_of
 from tablewarden.operators.frames import union_all, with_costly_column
 from tablewarden.operators.joins import lookup_join
 from tablewarden.workspace import materialize
@@ -25,13 +24,15 @@ from tablewarden.workspace import materialize
 # The hashes that a sketch holds beyond those that may be missing; a candidate matches at least so many.
 _SPARE_HASHES = 3
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The pairs of a document and an item (`item_id`, `text`) of whose shingles it has a share of `threshold` or more.
 
     Returns `doc_id`, `item_id`, `n_shared`, `n_shingles` (of the item) and `containment`. Shingles have `width` words;
-    a shorter item must occur whole. Texts without words, as null and empty ones, match nothing. Repeated rows of either
-    table count once, and ids are only carried along, so they may be null or shared.
+    a shorter item must occur whole. Case, punctuation and spacing make no difference. Texts without words, as null and
+    empty ones, match nothing. Repeated rows of either table count once, and ids may be null or shared.
     """
     return _contained(docs, items, threshold, width).drop(*ROW_KEY)
 
@@ -49,8 +50,8 @@ def _contained(docs: DataFrame, items: DataFrame, threshold: float, width: int)
     candidates = materialize(_candidates(spread(texts), shingled, share))
 
     pairs = lookup_join(candidates, shingled.drop("words"), ["item"], spread_by=ROW_KEY)
-    pairs = sparse_join(texts, materialize(pairs), ROW_KEY).withColumn("words", words_of("text"))
-    shared = F.size(F.array_intersect(shingle_set("words", F.col("width")), "shingles")).cast("bigint")
+    pairs = sparse_join(texts, materialize(pairs), ROW_KEY).withColumn("words", _words_of("text"))
+    shared = F.size(F.array_intersect(_shingle_set("words", F.col("width")), "shingles")).cast("bigint")
     verified = with_costly_column(pairs, "n_shared", shared).where(F.col("n_shared") >= _needed("n_shingles", share))
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
     return verified.select(*ROW_KEY, "doc_id", "item_id", "n_shared", "n_shingles", containment).distinct()
@@ -60,10 +61,10 @@ def _shingled(items: DataFrame, width: int) -> DataFrame:
     """Each distinct item that has words, under the key `item`."""
     items = items.select("item_id", text_or_empty().alias("text")).distinct()
     key = F.unhex(F.md5(F.to_json(F.struct("item_id", "text"))))
-    worded = items.select(key.alias("item"), "item_id", words_of("text").alias("words")).where("size(words) > 0")
+    worded = items.select(key.alias("item"), "item_id", _words_of("text").alias("words")).where("size(words) > 0")
     return (
         worded.withColumn("width", F.least(F.size("words"), F.lit(width)))
-        .withColumn("shingles", shingle_set("words", F.col("width")))
+        .withColumn("shingles", _shingle_set("words", F.col("width")))
         .withColumn("n_shingles", F.size("shingles").cast("bigint"))
     )
 
@@ -71,8 +72,8 @@ def _shingled(items: DataFrame, width: int) -> DataFrame:
 def _candidates(texts: DataFrame, shingled: DataFrame, share: Fraction) -> DataFrame:
     """Documents are shingled once for each width that an item has, which is usually just the full one."""
     widths = [row.width for row in shingled.select("width").distinct().collect()] or [1]
-    worded = texts.select(*ROW_KEY, words_of("text").alias("words"))
-    probes = union_all(one_row_per_shingle(worded, width) for width in widths)
+    worded = texts.select(*ROW_KEY, _words_of("text").alias("words"))
+    probes = union_all(_one_row_per_shingle(worded, width) for width in widths)
     index = materialize(_sketch_index(shingled, widths, share))
     hits = sparse_join(probes, index, ["value"], spread_by=ROW_KEY).distinct()
     return hits.groupBy(*ROW_KEY, "item", "min_hits").count().where("count >= min_hits").select(*ROW_KEY, "item")
@@ -81,7 +82,7 @@ def _candidates(texts: DataFrame, shingled: DataFrame, share: Fraction) -> DataF
 def _sketch_index(shingled: DataFrame, widths: list[int], share: Fraction) -> DataFrame:
     """A row per `value` in an `item`'s sketch, with the number of them that a containing document must have."""
     worded = shingled.select("item", "n_shingles", "width", "words")
-    hashes = union_all(one_row_per_shingle(worded.where(F.col("width") == width), width) for width in widths)
+    hashes = union_all(_one_row_per_shingle(worded.where(F.col("width") == width), width) for width in widths)
     sorted_hashes = hashes.groupBy("item", "n_shingles").agg(F.sort_array(F.collect_set("value")).alias("values"))
     partitioned = sorted_hashes.withColumn("largest", F.pow(F.lit(2), F.ceil(F.log2("n_shingles"))).cast("bigint"))
     sketch = F.slice("values", 1, (F.col("largest") - _needed("largest", share) + _SPARE_HASHES).cast("int"))
@@ -92,3 +93,28 @@ def _sketch_index(shingled: DataFrame, widths: list[int], share: Fraction) -> Da
 def _needed(size: str, share: Fraction) -> Column:
     """`share` of `size`, rounded up, in integers."""
     return F.call_function("div", F.col(size) * share.numerator + share.denominator - 1, F.lit(share.denominator))
+
+
+def _words_of(text: str) -> Column:
+    """The runs of letters and digits, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
+
+
+def _shingle_set(words: str, width: Column) -> Column:
+    """The distinct runs of `width` words, each joined by blanks. Null if there are fewer words."""
+    shingles = F.transform(_starts(words, width), lambda start: F.array_join(F.slice(words, start + 1, width), " "))
+    return F.array_distinct(shingles)
+
+
+def _one_row_per_shingle(rows: DataFrame, width: int) -> DataFrame:
+    """Replace the column `words` by `value`, the hash of a run of `width` words, with a row for every such run.
+
+    Unlike a lambda over the array, this stays within generated code, and builds no text per shingle.
+    """
+    placed = rows.withColumn("start", F.explode(_starts("words", F.lit(width))))
+    value = F.xxhash64(*(F.get("words", F.col("start") + offset) for offset in range(width)))
+    return placed.withColumn("value", value).drop("words", "start")
+
+
+def _starts(words: str, width: Column) -> Column:
+    return F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))

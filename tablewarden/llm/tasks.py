@@ -12,6 +12,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -52,7 +53,7 @@ def flat_bytes(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     """The inverse of `flat_bytes`."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
@@ -76,6 +77,17 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, list[int]]:
+    """A 64-bit hash of every word, as ASCII white space separates them, and where each text's words begin and end."""
+    pieces = pc.ascii_split_whitespace(texts)
+    words = pieces.flatten().cast(pa.large_binary())
+    filled = pc.binary_length(words).to_numpy() > 0
+    coded = words.dictionary_encode()
+    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, values_of(coded.dictionary)), np.uint64)
+    hashes = vocabulary.view(np.int64)[coded.indices.to_numpy()[filled]]
+    return hashes, offsets_of(filled)[pieces.offsets.to_numpy()].tolist()
+
+
 def task_file(folder: str, suffix: str) -> str:
     """The path of the running task's file. Every attempt at the task gets the same, so a retry leaves no second one."""
     return f"{folder}/part-{TaskContext.get().partitionId():06d}{suffix}"

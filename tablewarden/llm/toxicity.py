@@ -2,47 +2,44 @@
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document is compressed
 with both, and its *gain* is the number of bytes that the toxic dictionary saves over the other. A calibration turns
-the gains of a document's best windows into a probability, with a threshold that rises with the document's length.
+the gains of a document's best windows into a probability, with a threshold that depends on the document's length.
 
-Zstandard's own trainer picks what is frequent, which is much the same in both classes and drowns the few toxic words
-of a document. So the dictionaries are trained by contrast: each holds the words that set its class apart, and the
-ordinary one also holds the harmless words that would match a part of a toxic one.
+A toxic document may differ from an ordinary one in a few words only, so two sources of noise are kept out:
+
+* Texts are compressed as a code of eight bytes per word. A harmless word then can't match a part of a toxic one.
+* The dictionaries are trained by contrast. Both hold the most frequent words, and each adds those that set its class
+  apart. Zstandard's own trainer picks by frequency alone, and the chance differences of its picks drown the signal.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm.bloom import BloomFilter
 from tablewarden.llm.corpus import spread, texts_of
-from tablewarden.llm.shingles import one_row_per_shingle, words_of
-from tablewarden.llm.tasks import Batches, map_batches, slices, values_of
+from tablewarden.llm.tasks import Batches, binary_array, flat_bytes, list_array, map_batches, slices, word_hashes
 from tablewarden.llm.training import clean_labels, labelled_sample
 from tablewarden.workspace import materialize
 
-# Words stand between double blanks. With matches of at least seven bytes, a whole word of three letters then counts,
-# while a part of a word needs five.
-_GAP = "  "
-_MIN_MATCH = 7
+_CODE_BYTES = 8
+_BEST_WINDOWS = 3
+_MIN_RATE_RATIO = 20
+_SLICE_BYTES = 4 << 20
 _PUNCTUATION_TO_BLANKS = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
 
 # A run that always shrinks. Zstandard would store a window as it is if it gained only a few bytes.
-_WINDOW_TAIL = b"\0" * 32
-_DICTIONARY_FILLER = b"\1"
-
-_WINDOW_OVERLAP = 16
-_BEST_WINDOWS = 3
-_MIN_RATE_RATIO = 20
-_SLICE_BYTES = 1 << 20
+_WINDOW_TAIL = b"\1" * 32
 
 
 @dataclass(frozen=True)
@@ -51,38 +48,43 @@ class Dictionaries:
 
     toxic: bytes
     ordinary: bytes
-    window_bytes: int
+    window_words: int
 
     @classmethod
-    def train(cls, sample: DataFrame, dictionary_bytes: int, window_bytes: int) -> Dictionaries:
-        """Train on a stored table of `doc_id`, `text` and `label`."""
-        uses = map_batches(spread(_independent(sample)), _distinct_words, "label int, words array<string>")
-        counts = uses.select("label", F.explode("words").alias("word")).groupBy("word")
-        counts = materialize(counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
+    def train(cls, sample: DataFrame, dictionary_words: int, window_words: int) -> Dictionaries:
+        """Train on a `labelled_sample`. A word is counted once for each text that uses it."""
+        schema = "doc_id bigint, label int, words array<bigint>, claims array<bigint>"
+        texts = _without_copies(materialize(map_batches(sample, _describe, schema)))
+        uses = texts.select("label", F.explode("words").alias("word")).groupBy("word")
+        counts = materialize(uses.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
         n_words, n_toxic, n_ordinary = counts.agg(F.count("*"), F.sum("toxic"), F.sum("ordinary")).first()
         toxic_share = ((n_toxic or 0) + 1) / ((n_toxic or 0) + (n_ordinary or 0) + 2)
+        is_toxic = _sets_apart("toxic", "ordinary", toxic_share, n_words)
+        is_ordinary = _sets_apart("ordinary", "toxic", 1 - toxic_share, n_words)
 
-        def most_used(condition: Column, column: str) -> list[str]:
-            chosen = counts.where(condition).orderBy(F.desc(column), "word").limit(dictionary_bytes // _MIN_MATCH)
-            return [row.word for row in chosen.where(F.octet_length("word") < window_bytes).collect()]
+        def most_used(condition: Column, count: int) -> bytes:
+            """The most used go last, where matches cost least. Parts have a fixed size, to keep offsets comparable."""
+            chosen = counts.where(condition).orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "word").limit(count)
+            codes = np.array([row.word for row in reversed(chosen.collect())], "<i8")
+            return codes.tobytes().rjust(count * _CODE_BYTES, b"\0") + bytes(_CODE_BYTES)
 
-        toxic = _content(most_used(_sets_apart("toxic", "ordinary", toxic_share, n_words), "toxic"), dictionary_bytes)
-        harmless = F.col("toxic") < F.col("ordinary")
-        ordinary = _sets_apart("ordinary", "toxic", 1 - toxic_share, n_words) | harmless & _matches_part_of(toxic)
-        return cls(toxic, _content(most_used(ordinary, "ordinary"), dictionary_bytes), window_bytes)
+        n_common = dictionary_words // 8
+        common = most_used(~is_toxic & ~is_ordinary, n_common)
+        toxic, ordinary = (most_used(own, dictionary_words - n_common) + common for own in (is_toxic, is_ordinary))
+        return cls(toxic, ordinary, window_words)
 
     def measure(self, texts: DataFrame) -> DataFrame:
         """`doc_id`, the summed `gain` of the text's best windows, and `size`: the bit length of its window count."""
-        valid = spread(texts).select("doc_id", F.make_valid_utf8("text").alias("text"))
+        valid = texts.select("doc_id", F.make_valid_utf8("text").alias("text"))
         return map_batches(valid, self._measure, "doc_id bigint, gain bigint, size bigint")
 
     def _measure(self, batches: Batches) -> Batches:
         as_toxic, as_ordinary = _compressor(self.toxic), _compressor(self.ordinary)
+        step = self.window_words * _CODE_BYTES
         for texts in slices(batches, "text", _SLICE_BYTES):
             best_gains, sizes = [], []
-            for text in map(_normalised, values_of(texts["text"])):
-                starts = range(0, max(1, len(text) - _WINDOW_OVERLAP), self.window_bytes - _WINDOW_OVERLAP)
-                windows = (text[start : start + self.window_bytes] + _WINDOW_TAIL for start in starts)
+            for codes in map(np.ndarray.tobytes, _word_codes(texts["text"])):
+                windows = (codes[start : start + step] + _WINDOW_TAIL for start in range(0, len(codes), step))
                 gains = [len(as_ordinary(window)) - len(as_toxic(window)) for window in windows]
                 best_gains.append(sum(max(0, gain) for gain in heapq.nlargest(_BEST_WINDOWS, gains)))
                 sizes.append(len(gains).bit_length())
@@ -102,8 +104,8 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_rows: int = 30_000,
-        dictionary_bytes: int = 64 << 10,
-        window_bytes: int = 256,
+        dictionary_words: int = 8192,
+        window_words: int = 32,
     ) -> ToxicityModel:
         """Learn from the documents that `labels` (`doc_id`, `label`) marks as toxic (1) or ordinary (0).
 
@@ -111,12 +113,9 @@ class ToxicityModel:
         thresholds. If no word sets the classes apart, scores stay near the share of toxic examples; without any
         example they are 0.5.
         """
-        if window_bytes <= 2 * _WINDOW_OVERLAP:
-            raise ValueError(f"a window needs more than {2 * _WINDOW_OVERLAP} bytes, not {window_bytes}")
-        labels = clean_labels(labels)
-        sample = materialize(labelled_sample(docs, labels, max_rows))
-        dictionaries = Dictionaries.train(sample, dictionary_bytes, window_bytes)
-        _, labelled = BloomFilter.of(labels, F.xxhash64("doc_id")).split(texts_of(docs), F.xxhash64("doc_id"))
+        labels, hashed_id = clean_labels(labels), F.xxhash64("doc_id")
+        dictionaries = Dictionaries.train(labelled_sample(docs, labels, max_rows), dictionary_words, window_words)
+        _, labelled = BloomFilter.of(labels, hashed_id).split(spread(texts_of(docs)), hashed_id)
         # Gains are bounded by the window size, so this table has a few thousand cells at most.
         cells = dictionaries.measure(labelled).join(labels, "doc_id").groupBy("gain", "size", "label").count()
         return cls(dictionaries, _calibrate(np.array(sorted(cells.collect()), float).reshape(-1, 4)))
@@ -124,34 +123,36 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `score` (the probability of being toxic) and `gain` for every row, from its whole text alone.
 
-        Null and empty texts have no gain.
+        Case and ASCII punctuation make no difference. Null and empty texts have no gain.
         """
         base, per_byte, per_size = self.calibration
         log_odds = base + per_byte * F.col("gain") + per_size * F.col("size")
-        measured = self.dictionaries.measure(texts_of(docs))
+        measured = self.dictionaries.measure(spread(texts_of(docs)))
         return measured.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "gain")
 
 
-def _independent(sample: DataFrame) -> DataFrame:
-    """Thin out copies, or every word of a much copied toxic text would look toxic.
-
-    A text claims the passages whose hashes are its four smallest, and stays if no text with a lower id claims any.
-    """
-    hashes = one_row_per_shingle(spread(sample).select("doc_id", words_of("text").alias("words")), 8)
-    claims = hashes.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_set("value")), 1, 4).alias("values"))
-    claimants = claims.select("doc_id", F.explode("values").alias("value")).groupBy("value")
-    later = F.explode(F.array_remove(F.collect_list("doc_id"), F.min("doc_id")))
-    return sample.join(F.broadcast(materialize(claimants.agg(later.alias("doc_id")).drop("value"))), "doc_id", "anti")
+def _word_codes(texts: pa.Array) -> Iterator[np.ndarray]:
+    data, offsets = flat_bytes(pc.utf8_lower(texts))
+    plain = binary_array(data.tobytes().translate(_PUNCTUATION_TO_BLANKS), offsets)
+    hashes, bounds = word_hashes(plain.view(pa.large_string()))
+    return (hashes[start:end].astype("<i8", copy=False) for start, end in itertools.pairwise(bounds))
 
 
-def _normalised(text: str) -> bytes:
-    return f" {text} ".lower().encode().translate(_PUNCTUATION_TO_BLANKS).replace(b" ", _GAP.encode())
+def _describe(batches: Batches) -> Batches:
+    """Each text's distinct `words`, and its `claims`: the four smallest hashes of its passages of eight words."""
+    for texts in slices(batches, "text", _SLICE_BYTES):
+        codes = list(_word_codes(texts["text"]))
+        claims = [np.sort(sums[8:] - sums[:-8])[:4] for sums in map(np.cumsum, codes)]
+        words = [np.unique_counts(each).values for each in codes]
+        described = {"words": list_array(words, np.int64), "claims": list_array(claims, np.int64)}
+        yield pa.record_batch({"doc_id": texts["doc_id"], "label": texts["label"], **described})
 
 
-def _distinct_words(batches: Batches) -> Batches:
-    for texts in slices(batches, "text", _SLICE_BYTES):
-        words = [list(set(_normalised(text).split())) for text in values_of(texts["text"])]
-        yield pa.record_batch({"label": texts["label"], "words": pa.array(words, pa.list_(pa.string()))})
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Drop the texts that share a claim with an earlier one, or every word of a much copied text would look typical."""
+    claimants = sample.select("doc_id", F.explode("claims").alias("claim")).groupBy("claim")
+    later = claimants.agg(F.explode(F.array_remove(F.collect_set("doc_id"), F.min("doc_id"))).alias("doc_id"))
+    return sample.join(F.broadcast(later), "doc_id", "left_anti")
 
 
 def _sets_apart(own: str, other: str, own_share: float, n_words: int) -> Column:
@@ -165,26 +166,13 @@ def _sets_apart(own: str, other: str, own_share: float, n_words: int) -> Column:
     return far_more_common & (surprise(own, own_share) + surprise(other, 1 - own_share) > math.log1p(n_words))
 
 
-def _matches_part_of(content: bytes) -> Column:
-    """Whether a dictionary with this content would shorten `word`."""
-    parts = {content[start : start + _MIN_MATCH].hex().upper() for start in range(len(content))}
-    part = f"hex(substring(binary('{_GAP}' || word || '{_GAP}'), start, {_MIN_MATCH}))"
-    return F.expr(f"exists(sequence(1, octet_length(word)), start -> {part} IN {tuple(sorted(parts))})")
-
-
-def _content(words: Sequence[str], size: int) -> bytes:
-    """The first words go last, where matches cost least. Both dictionaries get one size, to make them comparable."""
-    entries = (f"{_GAP}{word}{_GAP}".encode() + _DICTIONARY_FILLER for word in reversed(words))
-    return (b"".join(entries) + _DICTIONARY_FILLER * 8)[-size:].rjust(size, _DICTIONARY_FILLER)
-
-
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     """With a target length, the fast strategy stores literals as they are, so that only matches change the length."""
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST,
         target_length=1,
-        min_match=_MIN_MATCH,
-        hash_log=len(content).bit_length(),
+        min_match=5,
+        hash_log=len(content).bit_length() + 1,
         window_log=len(content).bit_length() + 4,
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
