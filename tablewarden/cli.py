@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.gazetteer import API_COUNTRY, COUNT_UNITS, GAZETTEER, SCHEMAS, DataFolder
 from tablewarden.jobs import JOBS, Job
-from tablewarden.operators.gate import LEDGER
+from tablewarden.operators.gate import LEDGER, current_rows
 from tablewarden.operators.keyed import ReferencedKeyError, UnknownKeyError, count_rows
 from tablewarden.plans.api.exports import export_countries
 from tablewarden.plans.changes.applying import publish_changes
+from tablewarden.plans.dumps.backup import back_up
 from tablewarden.plans.dumps.loading import publish_dumps, refresh_statistics
+from tablewarden.plans.dumps.promotion import promote_lines, promote_load
 from tablewarden.plans.output import QUARANTINE
 from tablewarden.session import build_session
 from tablewarden.sources.dump_files import read_dump_files
@@ -27,6 +29,7 @@ from tablewarden.spec import DatabaseSpec, TableSpec
 from tablewarden.streaming.changes import CountryChangeScreen, CurrentCities, HourlyChangeCounts
 from tablewarden.streaming.clients import LatestCards, LookupAnswers
 from tablewarden.streaming.deliveries import DumpedCities, KeyConflicts
+from tablewarden.streaming.runner import ChangedSourceError
 
 SELF_CONTAINED_STREAMS = {
     "change-counts": HourlyChangeCounts,
@@ -37,9 +40,10 @@ SELF_CONTAINED_STREAMS = {
 }
 STREAMS_ON_PUBLISHED_TABLES = {"city-changes": CurrentCities, "lookup-answers": LookupAnswers}
 
-_OPTION_TYPES = {"int": int, "float": float, "str": str}
+_OPTION_TYPES = {"int": int, "float": float, "str": str, "bool": bool}
 _DATA_HELP = "folder that holds the input tables as <name>.parquet"
 _OUTPUT_HELP = "store folder to publish in"
+_RULES_HELP = "JSON file that declares the tables; by default the gazetteer's"
 _SAVE_HELP = "write the result there as Parquet instead of showing its first rows"
 _SOURCE_HELP = "a Parquet path, a store folder, or `database` for the one in spark.tablewarden.jdbc.url"
 
@@ -51,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(master=options.master, settings=dict(options.conf))
     try:
         options.command(spark, options)
-    except (UnknownKeyError, ReferencedKeyError, ConcurrentPublishError) as refusal:
+    except (UnknownKeyError, ReferencedKeyError, ConcurrentPublishError, ChangedSourceError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
     if getattr(options, "output", None):
@@ -73,12 +77,21 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     command = add("load", load, load)
-    command.add_argument("dumps", help="folder of dump files, one dump each")
+    command.add_argument("dumps", help="folder of dump files, or of a backup")
     command.add_argument("output", help=_OUTPUT_HELP)
-    command.add_argument("--rules", help="JSON file that declares the tables; by default the gazetteer's")
+    command.add_argument("--rules", help=_RULES_HELP)
     command.add_argument("--waves", type=int, default=1, help="commit progress this many times")
     command.add_argument("--dump-id", type=int, help="take the files as the parts of one dump with this id")
 
+    command = add("promote", promote, promote)
+    command.add_argument("source", help="folder of dump files, or the store to which a load has published them")
+    command.add_argument("output", help=_OUTPUT_HELP)
+    command.add_argument("--rules", help=_RULES_HELP)
+
+    command = add("backup", backup, backup)
+    command.add_argument("tables", help=f"store folder with the published tables, or {_DATA_HELP}")
+    command.add_argument("output", help=_OUTPUT_HELP)
+
     command = add("apply", apply, apply)
     command.add_argument("tables", help=f"store folder with the published tables, or {_DATA_HELP}")
     command.add_argument("changes", help="Parquet path of the city change log")
@@ -114,7 +127,8 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--save", metavar="PATH", help=_SAVE_HELP)
         for option, (kind, default) in _job_options(job).items():
             flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+            takes = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+            command.add_argument(flag, **takes, default=default, help="default: %(default)s")
     return parser
 
 
@@ -126,6 +140,21 @@ def load(spark: SparkSession, options: Namespace) -> None:
     refresh_statistics(store, database).read(LEDGER).groupBy("status").count().show()
 
 
+def promote(spark: SparkSession, options: Namespace) -> None:
+    """Merge valid dumps into served tables that hold each key once, from the dump with the highest id."""
+    database = DatabaseSpec.from_file(options.rules) if options.rules else GAZETTEER
+    loaded, served = Store.open(spark, options.source), Store.open(spark, options.output)
+    if LEDGER in loaded:
+        promote_load(loaded, served, database)
+    else:
+        promote_lines(read_dump_files(spark, options.source), served, database)
+
+
+def backup(spark: SparkSession, options: Namespace) -> None:
+    """Write the published tables as one dump, which `load` restores."""
+    back_up(_published(spark, options.tables), Store.open(spark, options.output))
+
+
 def apply(spark: SparkSession, options: Namespace) -> None:
     """Apply a change log to the city table, publish the result, and count the refused changes by reason."""
     changes = spark.read.schema(SCHEMAS["city_changes"]).parquet(options.changes)
@@ -198,13 +227,13 @@ def _read_source(spark: SparkSession, source: str, table: TableSpec) -> DataFram
     if source == "database":
         return SqlDatabase.from_session(spark).read(table)
     store = Store.open(spark, source)
-    return store.read(table.name) if store.version else spark.read.parquet(source)
+    return current_rows(store, table) if store.version else spark.read.parquet(source)
 
 
 def _published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     store = Store.open(spark, folder)
     if store.version:
-        return {table.name: store.read(table.name).select(table.columns) for table in GAZETTEER}
+        return {table.name: current_rows(store, table).select(table.columns) for table in GAZETTEER}
     return DataFolder(spark, folder).published()
 
 
@@ -212,3 +241,5 @@ def _print_contents(store: Store) -> None:
     print(f"version {store.version} of {store.folder}")
     for name in store.tables:
         print(f"  {name}: {' '.join(store.paths(name))}")
+    for name, view in store.views.items():
+        print(f"  {name}: merged from {view.updates} by {', '.join(view.key)}")

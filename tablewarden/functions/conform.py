@@ -33,6 +33,20 @@ def conform(text: Column, field: Field) -> Column:
     return text.try_cast(field.type)
 
 
+def conform_value(value: Column, value_type: str, field: Field) -> Column:
+    """As `conform`, for a value of any type. A fraction fits no integer, nor does a finite number become infinite."""
+    if "string" in (value_type, field.type):
+        return conform(value.cast("string"), field)
+    if value_type == field.type:
+        return value
+    converted = value.try_cast(field.type)
+    if field.type in INTEGER_TYPES:
+        return F.when(converted.try_cast(value_type) == value, converted)
+    if value_type == "double" and field.type == "float":
+        return F.when(finite(value).isNull() | finite(converted).isNotNull(), converted)
+    return converted
+
+
 def too_wide(text: Column, width: int) -> Column:
     """Whether text has more than `width` code points, not counting trailing blanks."""
     return F.length(F.rtrim(text)) > width

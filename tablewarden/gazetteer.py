@@ -90,14 +90,18 @@ COUNT_UNITS = {"country": "pays", "city": "villes", "country_language": "langues
 # Where rows wait, by load, before they may enter each published table.
 STAGED_NAMES = {"city": "staged_city", "country": "staged_country", "country_language": "staged_language"}
 
+# Each caller logs its own changes to the cities and to the countries. Change and batch ids are unique across callers.
+CITY_LOGS = ("city_changes", "city_moves")
+COUNTRY_LOGS = ("country_changes", "country_closures")
+
 _CHANGE = "made_at timestamp_ntz, received_at timestamp_ntz, op string"
 
 SCHEMAS = {
     **{table.name: table.ddl for table in GAZETTEER},
     **{STAGED_NAMES[table.name]: f"row_id bigint, load_id bigint, {table.ddl}" for table in GAZETTEER},
     "dump_lines": "dump_id bigint, line_no bigint, raw binary",
-    "city_changes": f"change_id bigint, batch_id bigint, {_CHANGE}, {CITY.ddl}",
-    "country_changes": f"change_id bigint, {_CHANGE}, {API_COUNTRY.ddl}",
+    **dict.fromkeys(CITY_LOGS, f"change_id bigint, batch_id bigint, {_CHANGE}, {CITY.ddl}"),
+    **dict.fromkeys(COUNTRY_LOGS, f"change_id bigint, {_CHANGE}, {API_COUNTRY.ddl}"),
     "city_lookups": "request_id bigint, asked_at timestamp_ntz, id bigint",
     "api_responses": "response_id bigint, fetched_at timestamp_ntz, body string",
 }

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tablewarden.plans.api import exports, responses
 from tablewarden.plans.changes import applying, history, transactions
-from tablewarden.plans.dumps import inspection, loading, writing
+from tablewarden.plans.dumps import backup, inspection, loading, promotion, writing
 from tablewarden.plans.entities import deleting, reading, saving
 from tablewarden.plans.quality import imputation, spellings
 from tablewarden.plans.staging import checks, own_tables, publishing, review
@@ -39,6 +39,8 @@ JOBS: dict[str, Job] = {
         loading.load_dumps,
         loading.load_dumps_restart,
         loading.dumps_to_cards,
+        promotion.promote_dumps,
+        backup.backup_and_restore,
         writing.write_dump,
         writing.verify_dump,
         checks.check_not_null,
@@ -75,6 +77,7 @@ JOBS: dict[str, Job] = {
         history.lookups_as_of,
         history.daily_country_totals,
         transactions.replay_transactions,
+        transactions.country_removals,
         exports.export_countries_json,
         exports.export_rows_json,
         exports.export_city_arrays,
@@ -90,6 +93,7 @@ JOBS: dict[str, Job] = {
         exact.foreign_key_candidates,
         exact.table_fingerprints,
         exact.continent_rollup,
+        exact.language_speakers,
         approximate.approx_distinct_counts,
         approximate.approx_histogram_bounds,
         approximate.approx_common_values,
@@ -103,6 +107,7 @@ JOBS: dict[str, Job] = {
         imputation.impute_life_expectancy,
         named_tables.create_typed_tables,
         database.seed_database,
+        database.dumps_to_database,
         extracts.extract_closed_subsets,
         changes.stream_city_changes,
         changes.stream_change_quarantine,

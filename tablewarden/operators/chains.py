@@ -16,7 +16,7 @@ from tablewarden.functions.hashing import length_prefixed
 from tablewarden.operators.frames import Frames, union_all
 from tablewarden.operators.joins import lookup_join
 from tablewarden.spec import DatabaseSpec, TableSpec
-from tablewarden.workspace import materialize
+from tablewarden.workspace import materialize, superseding
 
 
 def depth_below_marked(frames: Frames, database: DatabaseSpec, mark: str) -> dict[str, DataFrame]:
@@ -57,10 +57,10 @@ def close_subsets(frames: Frames, database: DatabaseSpec, label: str) -> dict[st
     stride, size_before = 1, 0
     while (size := reached.count()) > size_before:
         if size_before:
-            jumps, stride = materialize(_jump(jumps, jumps, "_target", spread_by=["_node"])), stride * 2
+            jumps, stride = superseding(jumps, _jump(jumps, jumps, "_target", spread_by=["_node"])), stride * 2
         further = _jump(reached, jumps, "_node", spread_by=[label]).withColumn("depth", F.col("depth") + stride)
-        reached = materialize(reached.unionByName(further).groupBy(label, "_node").agg(F.min("depth").alias("depth")))
-        size_before = size
+        nearest = reached.unionByName(further).groupBy(label, "_node").agg(F.min("depth").alias("depth"))
+        reached, size_before = superseding(reached, nearest), size
 
     def completed(rows: DataFrame) -> DataFrame:
         own = rows.where(F.isnotnull(label)).withColumn("depth", F.lit(0))
@@ -111,7 +111,7 @@ def _follow_to_ends(start: DataFrame, scope: Sequence[str]) -> DataFrame:
         ahead = state.toDF(*scope, "_target", "_beyond", "_more_hops")
         advanced = lookup_join(state.where(F.isnotnull("_target")), ahead, [*scope, "_target"], spread_by=["_node"])
         moved = advanced.select(*scope, "_node", "_beyond", F.col("_hops") + F.col("_more_hops"))
-        state, settled_before = materialize(settled.union(moved)), size - pending
+        state, settled_before = superseding(state, settled.union(moved)), size - pending
 
 
 def _attach_depth(linked: Frames, ends: DataFrame, scope: Sequence[str]) -> dict[str, DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.frames import one_row_each, record
 from tablewarden.operators.joins import lookup_join
-from tablewarden.workspace import materialize
+from tablewarden.workspace import materialize, superseding
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     oriented = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(oriented.where("high <> low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            edges = superseding(edges, step(edges))
     return edges.toDF("node", "root")
 
 

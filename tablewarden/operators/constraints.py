@@ -131,44 +131,58 @@ def breaks_any(rules: Sequence[str]) -> Column:
 def count_violations(frames: Frames, database: DatabaseSpec, scope: Sequence[str] = ()) -> DataFrame:
     """One row per delivery, with one column per rule that counts the rows which break it.
 
-    Foreign keys are checked against the delivery itself, so tables may refer to each other in a ring. The whole check
-    consists of aggregations that each task starts on its own rows; there is no join for a hot key to unbalance.
+    Foreign keys are checked against the delivery itself, so tables may refer to each other in a ring. Each table is
+    scanned once, and tasks count how their own rows use each key value; there is no join for a hot key to unbalance.
     """
-    counts = [_count_broken_rows(frames[table.name], table, scope) for table in database]
-    counts += [_count_broken_keys(table, frames, database, scope) for table in database]
-    return union_all(counts).groupBy(*scope).agg(*(sum_or_zero(rule).alias(rule) for rule in all_rules(database)))
+    rules = all_rules(database)
+    facts = union_all(frames[table.name].select(*scope, _facts_of_row(table, database)) for table in database)
+    n_uses = 1 + max(len(database.referrers(name)) for name in database.names)
+    per_value = (
+        facts.where(F.isnotnull("_rule"))
+        .groupBy(facts.drop("_use").columns)
+        .agg(*(F.count_if(F.col("_use") == use).alias(f"_n_{use}") for use in range(n_uses)))
+    )
 
+    n_own = F.col("_n_0")
+    broken = {rule: F.when(F.col("_rule") == rules.index(rule), n_own) for rule in row_rules(database)}
+    for table in database:
+        is_key, has_null = F.col("_rule") == rules.index(table.key_rule), any_null(_key_slots(table))
+        broken[table.key_rule] = F.when(is_key & (has_null | (n_own > 1)), n_own)
+        for use, (_, foreign_key) in enumerate(database.referrers(table.name), start=1):
+            broken[foreign_key.name] = F.when(is_key & ~has_null & (n_own == 0), F.col(f"_n_{use}"))
+    return per_value.groupBy(*scope).agg(*(sum_or_zero(broken[rule]).alias(rule) for rule in rules))
 
-def violations_by_rule(counts: DataFrame, database: DatabaseSpec, scope: Sequence[str] = ()) -> DataFrame:
+
+def violations_by_rule(counts: DataFrame, rules: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """The result of `count_violations` as one row per delivery and rule. Further columns are kept, at the end."""
-    rules = all_rules(database)
     others = [column for column in counts.columns if column not in rules and column not in scope]
     per_rule = one_row_each(record(rule_name=rule, violations=F.col(rule)) for rule in rules)
     return counts.select(*scope, per_rule, *others)
 
 
-def _count_broken_rows(rows: DataFrame, table: TableSpec, scope: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*scope).agg(
-        F.count_if(any_null(table.required_columns)).alias(table.not_null_rule),
-        *(F.count_if(fails(check)).alias(check.name) for check in table.checks),
-    )
+def _key_slots(table: TableSpec) -> list[str]:
+    """The columns in which a fact holds a value of the table's key."""
+    return [f"_{table.name}_key_{place}" for place in range(len(table.key))]
 
 
-def _count_broken_keys(table: TableSpec, frames: Frames, database: DatabaseSpec, scope: Sequence[str]) -> DataFrame:
-    """Check the table's primary key and all foreign keys to it, by counting each use of each key value."""
-    primary = table.key_rule
-    uses = [(primary, table.name, table.key)]
-    uses += [(key.name, child.name, key.columns) for child, key in database.referrers(table.name)]
-    stacked = union_all(
-        frames[user].select(*scope, *columns, F.lit(use)).toDF(*scope, *table.key, "_use")
-        for use, (_, user, columns) in enumerate(uses)
-    )
-    rules = [rule for rule, _, _ in uses]
-    per_value = stacked.groupBy(*scope, *table.key).agg(
-        *(F.count_if(F.col("_use") == use).alias(rule) for use, rule in enumerate(rules))
-    )
-    has_null, owners = any_null(table.key), F.col(primary)
-    return per_value.groupBy(*scope).agg(
-        F.sum(F.when(has_null | (owners > 1), owners)).alias(primary),
-        *(F.sum(F.when(~has_null & (owners == 0), F.col(rule))).alias(rule) for rule in rules[1:]),
-    )
+def _facts_of_row(table: TableSpec, database: DatabaseSpec) -> Column:
+    """For `select`: one fact for each row rule that the row breaks, and one for each key value that it uses.
+
+    `_rule` is the number of that row rule, or of the primary key that the value belongs to. `_use` is 0 for the row
+    itself, and otherwise numbers the foreign keys to that primary key. Rules that hold give a row of nulls.
+    """
+    rules = all_rules(database)
+    no_key = {slot: None for each in database for slot in _key_slots(each)}
+
+    def breach(rule: str, condition: Column) -> Column:
+        return F.when(condition, record(_rule=rules.index(rule), _use=0, **no_key))
+
+    def use_of(owner: TableSpec, use: int, columns: Sequence[str]) -> Column:
+        value = dict(zip(_key_slots(owner), map(F.col, columns)))
+        return record(_rule=rules.index(owner.key_rule), _use=use, **(no_key | value))
+
+    facts = [use_of(table, 0, table.key), breach(table.not_null_rule, any_null(table.required_columns))]
+    facts += [breach(check.name, fails(check)) for check in table.checks]
+    for key in table.foreign_keys:
+        facts.append(use_of(database[key.parent], 1 + database.referrers(key.parent).index((table, key)), key.columns))
+    return one_row_each(facts)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewarden.operators.frames import one_row_each, record
 from tablewarden.operators.joins import lookup_join
-from tablewarden.operators.ordering import OrderedGroups, group_sum, sum_before
+from tablewarden.operators.ordering import OrderedGroups, all_rows, earlier_rows, group_sum, sum_before
 from tablewarden.workspace import materialize
 
 
@@ -36,7 +36,8 @@ def medians(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 def equal_frequency_bounds(rows: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
     """The bounds 0 to `buckets` that cut each column's non-null values into equally full buckets.
 
-    Bound b is the value at position max(1, ceiling(b * n / buckets)), as text. All columns share one scan and one sort.
+    Bound b is the value at position max(1, ceiling(b * n / buckets)), as text. All columns share one scan. Their value
+    counts are cut into slices of the sort order, and only the slices that hold a bound are sorted.
     """
     cells = rows.select(
         one_row_each(
@@ -44,9 +45,21 @@ def equal_frequency_bounds(rows: DataFrame, columns: Sequence[str], buckets: int
             for name in columns
         )
     )
-    counted = cumulative_counts(cells.dropna(how="all", subset=list(columns)), columns, ["column_name"])
+    counts = cells.dropna(how="all", subset=list(columns)).groupBy(cells.columns).agg(F.count("*").alias("n_rows"))
+    sliced = OrderedGroups.of(counts, ["column_name"], columns).sliced
     first = F.expr(f"IF(n_below = 0, 0, n_below * {buckets:d} DIV n_total + 1)")
     last = F.expr(f"(n_below + n_rows) * {buckets:d} DIV n_total")
+
+    def rows_before(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("n_rows").over(earlier_rows(window)), F.lit(0))
+
+    on, across = ["column_name", "_slice"], Window.partitionBy("column_name").orderBy("_slice")
+    sizes = sliced.groupBy(on).agg(F.sum("n_rows").alias("n_rows"))
+    slices = sizes.withColumns({"n_below": rows_before(across), "n_total": F.sum("n_rows").over(all_rows(across))})
+    # At most one slice per column and bound is broadcast.
+    near_bounds = sliced.join(F.broadcast(slices.where(first <= last).drop("n_rows")), on)
+    within = Window.partitionBy(on).orderBy(*columns)
+    counted = near_bounds.withColumn("n_below", F.col("n_below") + rows_before(within))
     return counted.where(first <= last).select(
         "column_name",
         F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("bound_no"),

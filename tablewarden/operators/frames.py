@@ -9,6 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.functions.display import key_as_text
+from tablewarden.spec import DatabaseSpec
+
 Frames = Mapping[str, DataFrame]
 
 
@@ -17,6 +20,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def rows_of_all_tables(frames: Frames, database: DatabaseSpec) -> DataFrame:
+    """One report of all rows: `table_name`, the `key_as_text`, and every column that is not only part of keys."""
+    values = {column for table in database for column in table.value_columns}
+    return union_all(
+        frames[table.name]
+        .select(F.lit(table.name).alias("table_name"), *key_as_text(table, filler=""), "*")
+        .drop(*set(table.key) - values)
+        for table in database
+    )
+
+
 def record(**values: Any) -> Column:
     """A struct of named columns or constants."""
     return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))

@@ -5,12 +5,14 @@ A body is readable if it is one well-formed JSON array that holds only objects.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions import json_arrays
 from tablewarden.functions.logic import any_of, sum_or_zero
-from tablewarden.operators.frames import labels, union_all
+from tablewarden.operators.frames import labels, union_all, with_costly_column
 from tablewarden.spec import TableSpec
 from tablewarden.workspace import materialize
 
@@ -25,13 +27,15 @@ def records(body: str, entity: TableSpec) -> Column:
 
 def read_records(rows: DataFrame, body: str, entity: TableSpec) -> DataFrame:
     """One row per object: the other columns of `rows`, its place `item_no` from 1, and the entity's fields."""
-    others = [column for column in rows.columns if column != body]
-    items = rows.select(*others, F.posexplode(records(body, entity)).alias("_index", "_record"))
-    return items.select(*others, (F.col("_index") + 1).alias("item_no"), "_record.*")
+    return _one_row_per_record(rows, records(body, entity), rows.drop(body).columns)
 
 
-def unreadable(rows: DataFrame, body: str) -> DataFrame:
-    return rows.where(json_arrays.parse_objects(F.col(body), fields=()).isNull())
+def read_or_set_aside(rows: DataFrame, body: str, entity: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """The result of `read_records`, and the rows whose bodies are unreadable. Each body is parsed once for both."""
+    parsed, unreadable = with_costly_column(rows, "_records", records(body, entity)), F.isnull("_records")
+    stored = materialize(parsed.withColumn(body, F.when(unreadable, F.col(body))))
+    found = _one_row_per_record(stored, F.col("_records"), rows.drop(body).columns)
+    return found, stored.where(unreadable).drop("_records")
 
 
 def audit_members(rows: DataFrame, body: str, entity: TableSpec) -> DataFrame:
@@ -64,3 +68,8 @@ def audit_members(rows: DataFrame, body: str, entity: TableSpec) -> DataFrame:
         "n_wrong_type",
         F.expr("n_present - n_null - n_wrong_type").alias("n_ok"),
     )
+
+
+def _one_row_per_record(rows: DataFrame, parsed: Column, others: Sequence[str]) -> DataFrame:
+    items = rows.select(*others, F.posexplode(parsed).alias("_index", "_record"))
+    return items.select(*others, (F.col("_index") + 1).alias("item_no"), "_record.*")

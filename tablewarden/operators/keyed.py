@@ -40,6 +40,11 @@ def project(rows: DataFrame, entity: TableSpec, keep: Sequence[str] = ()) -> Dat
     return rows.select(*keep, *(declared_column(field) for field in entity.fields))
 
 
+def clustered(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Arranged for writing, such that the files hold key ranges that don't overlap and a lookup skips all but one."""
+    return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+
+
 def pad_to_widths(rows: DataFrame, table: TableSpec, columns: Sequence[str]) -> DataFrame:
     """The rows with the fixed-width text in `columns` as the table stores it. Text that is too wide becomes null."""
     fields = [field for field in table.fields if field.width and field.name in columns]

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tablewarden.functions.logic import sum_or_zero
+from tablewarden.operators.frames import Frames, record, union_all
 from tablewarden.operators.ordering import OrderedGroups, Scan, earlier_rows
-from tablewarden.operators.profile import cells_as_text
+from tablewarden.operators.profile import FLOAT_BYTES, cells_as_text
+from tablewarden.sources.store import MergedView, sums
 from tablewarden.workspace import materialize
 
 # 2^14 HyperLogLog registers take 16 KB and have a standard error of 0.8%.
@@ -18,6 +22,21 @@ REGISTER_BITS = 14
 # The tasks' summaries are merged in this many groups first, so that no task has to merge them all.
 MERGE_GROUPS = 64
 
+# The statistics of every column, from the `column_summaries` of its table's parts. Only `n_distinct` is an estimate.
+COLUMN_STATISTICS = MergedView(
+    "column_summaries",
+    key=["table_name", "column_name"],
+    aggregates={**sums("n_rows", "n_values", "n_bytes"), "sketch": "hll_union_agg(sketch, true)"},
+    columns=[
+        "table_name",
+        "column_name",
+        "n_rows",
+        "try_divide(n_rows - n_values, n_rows) AS null_frac",
+        "least(hll_sketch_estimate(sketch), n_values) AS n_distinct",
+        "try_divide(n_bytes, n_values) AS avg_width",
+    ],
+)
+
 
 def distinct_sketch(column: str) -> Column:
     """An aggregate: a mergeable summary of the column's distinct non-null values."""
@@ -25,38 +44,51 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), REGISTER_BITS)
 
 
+def column_summaries(frames: Frames) -> DataFrame:
+    """One row of fixed size per table and column, which `COLUMN_STATISTICS` merges with those of further rows."""
+
+    def of_table(name: str, rows: DataFrame) -> DataFrame:
+        def of_column(column: str, kind: str) -> Column:
+            width = F.lit(FLOAT_BYTES[kind]) if kind in FLOAT_BYTES else F.octet_length(F.col(column).cast("string"))
+            counts = {"n_values": F.count(column), "n_bytes": sum_or_zero(F.when(F.isnotnull(column), width))}
+            return record(column_name=column, n_rows=F.count("_is_row"), **counts, sketch=distinct_sketch(column))
+
+        # The row of nulls gives an empty table its summaries too.
+        padded = union_all([rows.withColumn("_is_row", F.lit(True)), rows.sparkSession.range(0, 1, 1, 1).select()])
+        summaries = F.array(*(of_column(column, kind) for column, kind in rows.dtypes)).alias("summaries")
+        partial = padded.groupBy(_merge_group()).agg(summaries)
+        return partial.select(F.lit(name).alias("table_name"), F.inline("summaries"))
+
+    return COLUMN_STATISTICS.merge(union_all(of_table(name, rows) for name, rows in frames.items()))
+
+
 def approx_distinct(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """`n_rows` and the estimated `n_distinct` of each column, per group and, where `is_total`, over all rows."""
-    partial = rows.groupBy(by, _merge_group()).agg(
-        F.count("*").alias("n_rows"), *(distinct_sketch(column).alias(column) for column in columns)
-    )
-    merged = partial.rollup(by).agg(
-        (F.grouping(by) == 1).alias("is_total"),
-        F.sum("n_rows").alias("n_rows"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(column)).alias(column) for column in columns),
-    )
-    estimates = merged.unpivot(["is_total", by, "n_rows"], list(columns), "column_name", "n_distinct")
-    plausible = F.least("n_distinct", "n_rows").alias("n_distinct")
-    return estimates.select("is_total", by, "column_name", "n_rows", plausible)
+    steps = {column: (distinct_sketch(column), F.hll_union_agg(column, True)) for column in columns}
+    merged = _per_group_and_in_total(rows, by, steps)
+    estimated = [F.least(F.hll_sketch_estimate(column), "n_rows").alias(column) for column in columns]
+    estimates = merged.unpivot(["is_total", by, "n_rows"], estimated, "column_name", "n_distinct")
+    return estimates.select("is_total", by, "column_name", "n_rows", "n_distinct")
 
 
 def approx_bounds(rows: DataFrame, column: str, by: str, buckets: int, rank_error: float) -> DataFrame:
-    """Equal-frequency bounds of the non-null values, per group and, where `is_total`, over all rows.
+    """Equal-frequency bounds of the non-null integers, per group and, where `is_total`, over all rows.
 
-    The outer bounds are the exact extremes. Each other one is off by at most `rank_error` of the group's rows.
+    The outer bounds are the exact extremes. Each other one is a value of the group, whose rank is off by more than
+    `rank_error` of the group's rows with a chance of less than one in a million.
     """
+    # A KLL sketch of size k stays within 2.296 / k^0.9723 in 99 of 100 cases. Twice that is five standard deviations.
+    size = max(8, math.ceil((2 * 2.296 / rank_error) ** (1 / 0.9723)))
+    steps = {
+        "least": (F.min(column), F.min("least")),
+        "greatest": (F.max(column), F.max("greatest")),
+        "sketch": (F.kll_sketch_agg_bigint(column, size), F.kll_merge_agg_bigint("sketch", size)),
+    }
+    merged = _per_group_and_in_total(rows.where(F.isnotnull(column)), by, steps).where("n_rows > 0")
     shares = [number / buckets for number in range(1, buckets)]
-    inner = [F.percentile_approx(column, shares, math.ceil(1 / rank_error))] if shares else []
-    summarized = (
-        rows.where(F.isnotnull(column))
-        .rollup(by)
-        .agg(
-            (F.grouping(by) == 1).alias("is_total"),
-            F.count("*").alias("n_rows"),
-            F.concat(F.array(F.min(column)), *inner, F.array(F.max(column))).alias("bounds"),
-        )
-    )
-    return summarized.select("is_total", by, "n_rows", F.posexplode("bounds").alias("bound_no", "bound"))
+    inner = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(shares))] if shares else []
+    bounds = F.concat(F.array("least"), *inner, F.array("greatest")).cast(ArrayType(rows.schema[column].dataType))
+    return merged.select("is_total", by, "n_rows", F.posexplode(bounds).alias("bound_no", "bound"))
 
 
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -124,6 +156,18 @@ def uniform_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int) ->
     return passed.orderBy(draw, *key).limit(size).withColumn("weight", F.lit(total / max(drawn, 1)))
 
 
+def _per_group_and_in_total(rows: DataFrame, by: str, steps: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """`n_rows` and further summaries, each given by the aggregate that makes it and the one that merges it.
+
+    After the first shuffle a group, and then the total, has at most `MERGE_GROUPS` summaries left to merge.
+    """
+    steps = {"n_rows": (F.count("*"), sum_or_zero("n_rows")), **steps}
+    make, merge = ([pair[step].alias(name) for name, pair in steps.items()] for step in (0, 1))
+    partial = materialize(rows.groupBy(by, _merge_group()).agg(*make))
+    per_group, total = partial.groupBy(by).agg(*merge), partial.groupBy("_merge_group").agg(*merge).agg(*merge)
+    return union_all([per_group.withColumn("is_total", F.lit(False)), total.withColumn("is_total", F.lit(True))])
+
+
 def _merge_group() -> Column:
     """Which group merges a task's summaries. Every row counts once in the total, whichever group it falls in."""
     return (F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group")

@@ -3,29 +3,23 @@
 A value is taken apart into its *shape*, the text with all non-ASCII characters lost, and its *accents*, those
 characters in order. A damaged value has the shape of its candidates, so only accents remain to be matched.
 
-Values are never compared in pairs. Each intact value is instead damaged in the ways that occur among the damaged values
-of its shape, and the result is looked up by equality. As n accents can be damaged in 2^n ways, this is done a few
-accents at a time, and only beginnings that some damaged value has are pursued.
+Values are never compared in pairs. The intact values of a shape form a trie of their accents, which forks only where
+they differ, and each damaged value walks down one branch per pass. Where it has lost the accents at a fork, its branch
+holds the intact values with the same ones blotted out. Only branches that some damaged value enters are ever pursued.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.encoding import REPLACEMENT
+from tablewarden.operators.frames import union_all
 from tablewarden.operators.joins import lookup_join
 from tablewarden.workspace import materialize
 
-# Where the accents are cut into steps. The last step takes all that remain.
-_CUTS = (0, 3, 6, 12, 2**31 - 1)
-
-# With no more kinds of damage per shape than this, trying them all at once is cheaper than taking steps.
-_FEW_MASKS = 16
-
 
 def repair_text(rows: DataFrame, key: str, columns: Sequence[str], within: Sequence[str]) -> DataFrame:
     """One row per damaged value: `key`, `column_name`, `damaged`, `n_candidates` and `repaired`.
@@ -44,10 +38,8 @@ def repair_text(rows: DataFrame, key: str, columns: Sequence[str], within: Seque
     shapes = damaged.select(group).distinct()
     intact = lookup_join(cells.where(~value.contains(REPLACEMENT)), shapes, group, "left_semi", spread_by=[key])
 
-    imitations = _imitate_damage(materialize(intact.drop(key).distinct()), damaged, group)
-    candidates = imitations.groupBy(*group, F.col("imitated").alias("accents")).agg(
-        F.count("*").alias("n_candidates"), F.min(value).alias("candidate")
-    )
+    distinct_damage = damaged.select(*group, "accents").distinct()
+    candidates = union_all(_walk_trie(materialize(intact.drop(key).distinct()), distinct_damage, group))
     found = F.coalesce("n_candidates", F.lit(0))
     return lookup_join(damaged, candidates, [*group, "accents"], "left", spread_by=[key]).select(
         key,
@@ -58,26 +50,44 @@ def repair_text(rows: DataFrame, key: str, columns: Sequence[str], within: Seque
     )
 
 
-def _imitate_damage(intact: DataFrame, damaged: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each intact value with the `imitated` accents that it would have under each promising kind of damage."""
-    variety = damaged.groupBy(*group).agg(F.count_distinct(_mask(F.col("accents"))).alias("n_masks"))
-    cuts = (_CUTS[0], _CUTS[-1]) if variety.where(F.col("n_masks") > _FEW_MASKS).isEmpty() else _CUTS
-    imitations = intact.withColumn("imitated", F.lit(""))
-    for start, end in pairwise(cuts):
-        piece = F.substring("accents", start + 1, end - start)
-        beginning = F.substring("accents", 1, start).alias("imitated")
-        masks = damaged.select(*group, beginning, _mask(piece).alias("mask"))
-        tried = lookup_join(imitations, masks.distinct(), [*group, "imitated"], spread_by=["accents"])
-        imitations = tried.withColumn("imitated", F.concat("imitated", _damage(piece, F.col("mask")))).drop("mask")
-    return imitations
-
+def _walk_trie(intact: DataFrame, damaged: DataFrame, group: Sequence[str]) -> Iterator[DataFrame]:
+    """For each pass, the damaged `accents` that fit all values of their node, with `n_candidates` and a `candidate`.
 
-def _mask(text: Column) -> Column:
-    return F.regexp_replace(text, f"[^{REPLACEMENT}]", ".")
-
-
-def _damage(text: Column, mask: Column) -> Column:
-    def pick(own: Column, masked: Column) -> Column:
-        return F.when(masked == REPLACEMENT, masked).otherwise(own)
-
-    return F.array_join(F.zip_with(F.split(text, ""), F.split(mask, ""), pick), "")
+    A node goes by its `path`, the accents up to the one that leads to it. Its `stem` is what all its values begin with.
+    """
+    on, stem, n_lost = [*group, "path"], F.col("stem"), F.col("n_lost")
+    intact, damaged = (rows.withColumn("path", F.lit("")) for rows in (intact, damaged))
+    rest = F.substr("accents", F.length(stem) + 1)
+    known_rest = F.ltrim(rest, F.lit(REPLACEMENT))
+    step = {"n_lost": F.length(rest) - F.length(known_rest), "goes_on": known_rest != ""}
+    blotted = F.concat(stem, F.repeat(F.lit(REPLACEMENT), n_lost), F.substr(rest, n_lost + 1))
+    branch = F.left(blotted, F.length(stem) + n_lost + 1).alias("path")
+    while True:
+        nodes = intact.groupBy(on).agg(
+            _common_beginning(F.min("accents"), F.max("accents")).alias("stem"),
+            F.count("*").alias("n_candidates"),
+            F.min("value").alias("candidate"),
+        )
+        met = lookup_join(damaged, nodes, on, spread_by=["accents"])
+        visits = materialize(met.where(_fits(F.col("accents"), stem)).withColumns(step))
+        yield visits.where("NOT goes_on").select(*group, "accents", "n_candidates", "candidate")
+        if (walking := visits.where("goes_on")).isEmpty():
+            return
+        below = lookup_join(intact, walking.select(*on, stem, n_lost).distinct(), on, spread_by=["value"])
+        intact = materialize(below.select(*group, "value", blotted.alias("accents"), branch))
+        damaged = walking.select(*group, "accents", branch)
+
+
+def _common_beginning(one: Column, other: Column) -> Column:
+    """Of two texts of the same length."""
+    mismatch = F.array_position(_pairwise(one, other, lambda own, others: own != others), True)
+    return F.when(one == other, one).otherwise(F.left(one, (mismatch - 1).cast("int")))
+
+
+def _fits(damaged: Column, stem: Column) -> Column:
+    agreeing = _pairwise(F.left(damaged, F.length(stem)), stem, lambda own, wanted: own.isin(REPLACEMENT, wanted))
+    return ~F.array_contains(agreeing, False)
+
+
+def _pairwise(one: Column, other: Column, compare: Callable[[Column, Column], Column]) -> Column:
+    return F.zip_with(F.split(one, ""), F.split(other, ""), compare)

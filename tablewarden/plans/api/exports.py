@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewarden.gazetteer import API_COUNTRY, CITY, DataFolder
+from tablewarden.operators.frames import with_costly_column
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.keyed import project
 from tablewarden.operators.ordering import OrderedGroups, sum_before, top_per_group
 from tablewarden.plans.output import open_output
 from tablewarden.sources.json_files import KEEP_NULLS, export_json, read_export
 from tablewarden.sources.store import Store
+from tablewarden.workspace import materialize
 
 
 def export_countries(countries: DataFrame, store: Store) -> DataFrame:
@@ -41,24 +44,29 @@ def export_rows_json(
 def export_city_arrays(
     spark: SparkSession, data_dir: str, output: str | None = None, page_size: int = 1000
 ) -> DataFrame:
-    """Export each country's cities in id order as JSON arrays of `page_size`, for clients that must read in pages."""
+    """Export each country's cities in id order as JSON arrays of `page_size`, for clients that must read in pages.
+
+    Every line of the text files `city_pages` is one bare array. The table `page_index` numbers them by their first id.
+    """
     city = DataFolder(spark, data_dir).read("city")
     ranked = OrderedGroups.of(city, ["country_code"], ["id"]).scan(n_before=sum_before(F.lit(1))).rows
     page_no = F.expr(f"n_before DIV {page_size:d} + 1").cast("int").alias("page_no")
-    pages = ranked.groupBy("country_code", page_no).agg(
-        F.sort_array(F.collect_list(F.struct(*CITY.columns))).alias("cities")
+    body = F.to_json(F.sort_array(F.collect_list(F.struct(*CITY.columns))), KEEP_NULLS).alias("body")
+    pages = materialize(ranked.groupBy("country_code", page_no).agg(F.min("id").alias("first_id"), body))
+    store = open_output(spark, output).publish(
+        {"city_pages": pages.select("body"), "page_index": pages.drop("body")}, file_format={"city_pages": "text"}
     )
-    written = export_json(open_output(spark, output), "city_pages", pages).read("city_pages")
+
+    written = with_costly_column(store.read("city_pages"), "cities", F.from_json("body", ArrayType(city.schema)))
     total = F.aggregate("cities.population", F.lit(0).cast("bigint"), lambda so_far, population: so_far + population)
-    return written.select(
-        "country_code",
-        "page_no",
-        F.size("cities").alias("n_cities"),
-        F.array_min("cities.id").alias("first_id"),
-        F.array_max("cities.id").alias("last_id"),
-        total.alias("total_population"),
-        F.to_json("cities", KEEP_NULLS).alias("body"),
-    )
+    figures = {
+        "n_cities": F.size("cities"),
+        "first_id": F.array_min("cities.id"),
+        "last_id": F.array_max("cities.id"),
+        "total_population": total,
+    }
+    numbered = written.withColumns(figures).drop("cities").join(store.read("page_index"), "first_id", "left")
+    return numbered.select("country_code", "page_no", *figures, "body")
 
 
 def country_documents(spark: SparkSession, data_dir: str, output: str | None = None, largest: int = 10) -> DataFrame:

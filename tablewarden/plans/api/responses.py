@@ -21,8 +21,8 @@ from tablewarden.plans.output import QUARANTINE, open_output
 def read_api_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the responses into typed country records, and set the unreadable ones aside as `quarantine`."""
     responses = _responses(DataFolder(spark, data_dir))
-    open_output(spark, output).publish({QUARANTINE: json_records.unreadable(responses, "body")})
-    records = json_records.read_records(responses, "body", API_COUNTRY)
+    records, unreadable = json_records.read_or_set_aside(responses, "body", API_COUNTRY)
+    open_output(spark, output).publish({QUARANTINE: unreadable})
     return records.select("response_id", "item_no", "fetched_at", *API_COUNTRY.columns)
 
 

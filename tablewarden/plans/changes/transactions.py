@@ -10,9 +10,10 @@ of turning point at which the verdict on later city batches changes:
 * a country is removed, which bars cities from it and frees its capital;
 * a capital that the city table lacked is saved, after which it can no longer be deleted.
 
-Given the moments of the turning points, all batches can be judged at once; given the committed batches, the moments
-follow. The two steps alternate until they agree. Every pass corrects at least the earliest wrong moment, since that
-depends on the past alone, so further passes are needed only where turning points hinge on one another.
+Most batches touch nothing that has a turning point, and are judged once. The others are *contested*. Given the moments
+of the turning points, these can all be judged at once; given the committed ones, the moments follow. The two steps
+alternate until they agree. Every pass corrects at least the earliest wrong moment, since that depends on the past
+alone, so further passes are needed only where turning points hinge on one another.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.display import key_as_text
-from tablewarden.gazetteer import API_COUNTRY, CITY, COUNTRY, GAZETTEER, DataFolder
+from tablewarden.gazetteer import API_COUNTRY, CITY, CITY_LOGS, COUNTRY, COUNTRY_LOGS, GAZETTEER, DataFolder
 from tablewarden.operators import change_log, keyed
 from tablewarden.operators.change_log import is_delete, is_save
 from tablewarden.operators.constraints import storage_refusal
@@ -32,7 +33,7 @@ from tablewarden.plans.changes.applying import refuse_whole_batches
 from tablewarden.plans.output import QUARANTINE, open_output
 from tablewarden.sources.json_files import KEEP_NULLS
 from tablewarden.sources.store import Store
-from tablewarden.workspace import materialize
+from tablewarden.workspace import materialize, release
 
 _CITY_LOG, _COUNTRY_LOG = 0, 1
 _CITY_ORDER = ["moment", *change_log.ORDER]
@@ -40,10 +41,7 @@ _CITY_ORDER = ["moment", *change_log.ORDER]
 
 def replay_logs(tables: Frames, city_changes: DataFrame, country_changes: DataFrame, store: Store) -> Store:
     """Publish the three tables as they end up, and each log's refused changes under `quarantine/`."""
-    city_log = _prepare_city_log(city_changes, tables)
-    country_log = materialize(country_changes.distinct().withColumn("moment", _moment(_COUNTRY_LOG)))
-    countries, judged_cities = _settle(tables, city_log, country_log)
-    judged_countries = _judge_country_log(country_log, countries)
+    countries, judged_cities, judged_countries = _judge_logs(tables, city_changes, country_changes)
     city = change_log.apply_changes(tables["city"], change_log.accepted(judged_cities), CITY, _CITY_ORDER)
     return store.publish(
         {
@@ -74,6 +72,28 @@ def replay_transactions(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def country_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the logs of all callers together, and tell for each country that was asked to go whether and when it went.
+
+    `n_blocked` counts the deletes that came while it still had cities or languages. `n_late_saves` counts the saves
+    that tried to put a city into it after its removal, each of which cost its whole batch.
+    """
+    data = DataFolder(spark, data_dir)
+    logs = (union_all(map(data.read, names)) for names in (CITY_LOGS, COUNTRY_LOGS))
+    countries, judged_cities, judged_countries = _judge_logs(data.published(), *logs)
+    deletes = judged_countries.where(is_delete()).groupBy("code")
+    requests = deletes.agg(F.count("*").alias("n_requests"), F.count("refusal").alias("n_blocked"))
+    late = judged_cities.where("refusal = 'unknown_country'").groupBy(F.col("country_code").alias("code")).count()
+    return countries.join(requests, "code").join(late, "code", "left").select(
+        "code",
+        "n_requests",
+        "n_blocked",
+        F.col("removed_at.made_at").alias("removed_at"),
+        F.col("removed_at.change_id").alias("removing_change_id"),
+        F.coalesce("count", F.lit(0)).alias("n_late_saves"),
+    )
+
+
 def _moment(log: int) -> Column:
     return record(made_at=F.col("made_at"), log=log, change_id=F.col("change_id"))
 
@@ -83,52 +103,92 @@ def _country_exists() -> Column:
     return F.isnotnull("known") & (F.isnull("removed_at") | (F.col("moment") <= F.col("removed_at")))
 
 
-def _prepare_city_log(changes: DataFrame, tables: Frames) -> DataFrame:
-    """Each change once, with what no verdict can alter.
+def _judge_logs(
+    tables: Frames, city_changes: DataFrame, country_changes: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The countries with the moment each is `removed_at`, if ever, and both logs with each change's `refusal`."""
+    country_log = materialize(country_changes.distinct().withColumn("moment", _moment(_COUNTRY_LOG)))
+    spoken = tables["country_language"].select(F.col("country_code").alias("code")).distinct()
+    removable = materialize(tables["country"].select("code").join(spoken, "code", "left_anti"))
+    deletes = lookup_join(country_log.where(is_delete()), removable, ["code"], spread_by=["change_id"])
+    requests = materialize(deletes.select("code", "moment"))
+
+    settled, contested = _split_city_log(city_changes, tables, requests)
+    countries, judged = _settle(tables, requests, change_log.accepted(settled), contested)
+    return countries, settled.unionByName(judged.select(settled.columns)), _judge_country_log(country_log, countries)
+
 
-    That is its batch's `moment`, whether it is about a `missing_capital`, and if so whether its own batch has
-    `saved_it_already`.
+def _split_city_log(changes: DataFrame, tables: Frames, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each change once with its batch's `moment`: those with a final `refusal`, and those of contested batches.
+
+    The latter tell whether they are about a `missing_capital`, and if so whether their batch has `saved_it_already`.
     """
-    capitals = tables["country"].select(F.col("capital").alias("id")).dropna().distinct()
-    missing = materialize(lookup_join(capitals, tables["city"], ["id"], "left_anti", spread_by=()))
-    log = mark_matches(changes.distinct(), missing, ["id"], "missing_capital", spread_by=["change_id"])
+    country = mark_matches(tables["country"], requests, ["code"], "may_go", spread_by=())
+    parents = materialize(country.select(F.col("code").alias("country_code"), "may_go"))
+    tenures = country.where(F.isnotnull("capital")).groupBy(F.col("capital").alias("id"))
+    capitals = materialize(tenures.agg(F.bool_and("may_go").alias("may_be_freed")))
+    capitals = materialize(keyed.exists_by_id(tables["city"], CITY, capitals))
+    log = lookup_join(changes.distinct(), parents, ["country_code"], "left", spread_by=["change_id"])
+    log = lookup_join(log, capitals, ["id"], "left", spread_by=["change_id"])
+
+    missing_capital = F.col("found").eqNullSafe(False)
+    always_blocked = is_delete() & F.col("found") & ~F.col("may_be_freed")
+    certain = F.when(is_save() & F.isnull("may_go"), "unknown_country").when(always_blocked, "blocked")
+    in_doubt = missing_capital | F.when(is_save(), F.col("may_go")).otherwise(F.col("may_be_freed")).eqNullSafe(True)
+    refusal = F.coalesce(change_log.invalid_by_itself(CITY), certain)
+    marks = {"missing_capital": missing_capital, "in_doubt": in_doubt, "refusal": refusal}
+    log = materialize(log.withColumns(marks).select(*changes.columns, *marks))
+
+    batches = log.groupBy("batch_id").agg(
+        F.max(_moment(_CITY_LOG)).alias("moment"),
+        F.bool_or("in_doubt").alias("contested"),
+        F.bool_or(F.isnotnull("refusal")).alias("spoiled"),
+    )
+    log = materialize(lookup_join(log, batches, ["batch_id"], spread_by=["change_id"]), partition_by=["contested"])
+    final = F.coalesce("refusal", F.when(F.col("spoiled"), "batch_refused")).alias("refusal")
+    settled, contested = log.where("NOT contested").select(*changes.columns, "moment", final), log.where("contested")
+
     order = F.struct(*change_log.ORDER)
-    saves = log.where(F.col("missing_capital") & is_save()).groupBy("batch_id", "id").agg(F.min(order).alias("saved"))
-    moments = changes.groupBy("batch_id").agg(F.max(_moment(_CITY_LOG)).alias("moment"))
-    log = lookup_join(log, materialize(saves), ["batch_id", "id"], "left", spread_by=["change_id"])
-    log = lookup_join(log, moments, ["batch_id"], spread_by=["change_id"])
+    saves = contested.where(F.col("missing_capital") & is_save()).groupBy("batch_id", "id")
+    saves = saves.agg(F.min(order).alias("saved"))
+    contested = lookup_join(contested, saves, ["batch_id", "id"], "left", spread_by=["change_id"])
     saved_it_already = (F.col("saved") < order).alias("saved_it_already")
-    return materialize(log.select(*changes.columns, "moment", "missing_capital", saved_it_already))
+    return settled, materialize(contested.select(*changes.columns, "moment", "missing_capital", saved_it_already))
 
 
-def _settle(tables: Frames, city_log: DataFrame, country_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The countries with the moment each is `removed_at`, if ever, and the city log with its final verdicts."""
-    spoken = tables["country_language"].select(F.col("country_code").alias("code")).distinct()
-    removable = tables["country"].select("code").join(spoken, "code", "left_anti")
-    deletes = country_log.where(is_delete())
-    requests = materialize(lookup_join(deletes, removable, ["code"], spread_by=["change_id"]).select("code", "moment"))
+def _settle(
+    tables: Frames, requests: DataFrame, committed: DataFrame, contested: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The countries with `removed_at`, and the contested changes with their verdicts. No pass reads any other change."""
+    known = _known_placements(requests, tables["city"], committed, contested)
 
-    def judge_after(committed: DataFrame, removals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def judge_after(assumed: DataFrame, removals: DataFrame) -> tuple[DataFrame, DataFrame]:
         countries = materialize(tables["country"].join(removals.toDF("code", "removed_at"), "code", "left"))
-        return countries, materialize(_judge_city_log(city_log, countries, committed))
+        return countries, materialize(_judge_city_log(contested, countries, assumed))
 
-    countries, judged = judge_after(city_log.where(F.lit(False)), requests.where(F.lit(False)))
+    countries, judged = judge_after(contested.where(F.lit(False)), requests.where(F.lit(False)))
     while True:
-        assumed = change_log.accepted(judged)
-        countries, judged = judge_after(assumed, materialize(_first_allowed(requests, tables["city"], assumed)))
+        earlier, assumed = (countries, judged), change_log.accepted(judged)
+        countries, judged = judge_after(assumed, _first_allowed(requests, union_all([known, _placements(assumed)])))
         either = assumed.union(change_log.accepted(judged)).groupBy("change_id").count()
-        if either.where("count = 1").isEmpty():
+        agreed = either.where("count = 1").isEmpty()
+        release(*earlier)
+        if agreed:
             return countries, judged
 
 
 def _judge_city_log(log: DataFrame, countries: DataFrame, committed: DataFrame) -> DataFrame:
     """Add each change's `refusal`, supposing that `countries` go when they say and that `committed` are committed."""
     parents = countries.select(F.col("code").alias("country_code"), F.lit(True).alias("known"), "removed_at")
-    tenures = countries.groupBy(F.col("capital").alias("id")).agg(
-        F.bool_or(F.isnull("removed_at")).alias("always_capital"), F.max("removed_at").alias("capital_until")
+    tenures = countries.select(
+        F.col("capital").alias("id"), F.isnull("removed_at").alias("always_capital"), F.col("removed_at").alias("until")
+    )
+    foundings = committed.where(F.col("missing_capital") & is_save()).select("id", F.col("moment").alias("founded"))
+    capitals = union_all([tenures, foundings]).groupBy("id").agg(
+        F.bool_or("always_capital").alias("always_capital"),
+        F.max("until").alias("capital_until"),
+        F.min("founded").alias("founded"),
     )
-    foundings = committed.where(F.col("missing_capital") & is_save()).groupBy("id")
-    capitals = materialize(tenures.join(foundings.agg(F.min("moment").alias("founded")), "id", "left"))
     joined = lookup_join(log, parents, ["country_code"], "left", spread_by=["change_id"])
     joined = lookup_join(joined, capitals, ["id"], "left", spread_by=["change_id"])
     city_exists = ~F.col("missing_capital") | F.col("saved_it_already") | (F.col("founded") < F.col("moment"))
@@ -140,17 +200,23 @@ def _judge_city_log(log: DataFrame, countries: DataFrame, committed: DataFrame)
     return refuse_whole_batches(joined.select(*log.columns, refusal.alias("refusal")))
 
 
-def _first_allowed(requests: DataFrame, city: DataFrame, committed: DataFrame) -> DataFrame:
+def _placements(changes: DataFrame) -> DataFrame:
+    """The country `code` in which each change leaves its city; null after a delete."""
+    return changes.select("id", *_CITY_ORDER, F.when(is_save(), F.col("country_code")).alias("code"))
+
+
+def _known_placements(requests: DataFrame, city: DataFrame, committed: DataFrame, contested: DataFrame) -> DataFrame:
+    """Where the table and the committed changes put the cities that may ever lie in a country of `requests`."""
+    at_first = city.select("id", F.col("country_code").alias("code"))
+    possible = at_first.union(_placements(contested).select("id", "code"))
+    visitors = lookup_join(possible, requests.select("code").distinct(), ["code"], "left_semi", spread_by=["id"])
+    known = union_all([at_first, _placements(committed)])
+    visitors = materialize(visitors.select("id").distinct())
+    return materialize(lookup_join(known, visitors, ["id"], "left_semi", spread_by=["change_id"]))
+
+
+def _first_allowed(requests: DataFrame, journeys: DataFrame) -> DataFrame:
     """Per country of `requests`: the moment of the first request that finds it without cities."""
-    placements = union_all(
-        [
-            city.select("id", F.col("country_code").alias("code")),
-            committed.select("id", *_CITY_ORDER, F.when(is_save(), F.col("country_code")).alias("code")),
-        ]
-    )
-    codes = requests.select("code").distinct()
-    visitors = lookup_join(placements, codes, ["code"], "left_semi", spread_by=["id", "change_id"])
-    journeys = lookup_join(placements, visitors.select("id").distinct(), ["id"], "left_semi", spread_by=["change_id"])
     moves = OrderedGroups.of(journeys, ["id"], _CITY_ORDER).scan(origin=last_before(F.struct("code"))).rows
     arrivals_and_departures = moves.select(
         "moment", one_row_each([record(code=F.col("code"), gain=1), record(code=F.col("origin.code"), gain=-1)])

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.display import FLAG_URL, card_columns, count_label
 from tablewarden.gazetteer import API_COUNTRY, COUNT_UNITS, GAZETTEER
-from tablewarden.operators.dump_rows import judge_dumps
+from tablewarden.operators.dump_rows import judge_pending_dumps
 from tablewarden.operators.frames import union_all
-from tablewarden.operators.gate import LEDGER, Gate
+from tablewarden.operators.gate import LEDGER
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.keyed import project
-from tablewarden.operators.profile import table_statistics
+from tablewarden.operators.sketches import COLUMN_STATISTICS, column_summaries
 from tablewarden.plans.dumps.inspection import read_dump_lines
 from tablewarden.plans.output import open_output
 from tablewarden.sources.json_files import export_json
@@ -23,19 +23,21 @@ from tablewarden.spec import DatabaseSpec
 
 STATISTICS = "statistics"
 
+# The note that counts, by table, the parts which the statistics cover.
+_SUMMARIZED = "summarized_parts"
+
 
 def stage_waves(lines: DataFrame, folder: str, database: DatabaseSpec, waves: int) -> Iterator[Draft]:
-    """Judge the dumps that the store's ledger doesn't know, a share at a time. Commit each draft before the next."""
+    """Judge the dumps that are new or corrected, a share at a time. Commit each draft before asking for the next."""
     for wave in range(waves):
-        gate = Gate(Store.open(lines.sparkSession, folder), database, delivery="dump_id", row_id="line_no")
-        pending = gate.pending(lines if waves == 1 else lines.where(F.pmod(F.xxhash64("dump_id"), waves) == wave))
-        if LEDGER not in gate.store or not pending.isEmpty():
-            judged = judge_dumps(pending, database)
-            yield gate.stage(judged.frames, judged.verdicts, judged.valid_ids)
+        store = Store.open(lines.sparkSession, folder)
+        share = lines if waves == 1 else lines.where(F.pmod(F.xxhash64("dump_id"), waves) == wave)
+        if judged := judge_pending_dumps(share, store, database):
+            yield judged.stage(store, database)
 
 
 def publish_dumps(lines: DataFrame, store: Store, database: DatabaseSpec = GAZETTEER, waves: int = 1) -> Store:
-    """Add every new valid dump to the store's tables, and every new dump's status to its ledger.
+    """Add every new valid dump to the store's tables, and the status of every new or corrected dump to its ledger.
 
     With several `waves`, progress is committed that many times, so a stopped run loses one wave's work at most.
     """
@@ -45,11 +47,21 @@ def publish_dumps(lines: DataFrame, store: Store, database: DatabaseSpec = GAZET
 
 
 def refresh_statistics(store: Store, database: DatabaseSpec = GAZETTEER) -> Store:
-    """Gather the statistics of the store's tables, unless nothing was published since they were last gathered."""
-    if store.notes.get("analyzed_version") == store.version:
+    """Bring the view `statistics` up to date by summarizing the parts that were appended since. No other is read."""
+    covered = store.notes.get(_SUMMARIZED, dict.fromkeys(database.names, 0))
+    n_parts = {name: len(store.paths(name)) for name in database.names}
+    added = {
+        table.name: store.read(table.name, parts=slice(covered[table.name], None)).select(table.columns)
+        for table in database
+        if n_parts[table.name] > covered[table.name]
+    }
+    if not added:
         return store
-    statistics = table_statistics({table.name: store.read(table.name).select(table.columns) for table in database})
-    return store.publish({STATISTICS: statistics}, notes={"analyzed_version": store.version + 1})
+    return store.publish(
+        append={COLUMN_STATISTICS.updates: column_summaries(added)},
+        views={STATISTICS: COLUMN_STATISTICS},
+        notes={_SUMMARIZED: n_parts},
+    )
 
 
 def load_dumps(
@@ -71,11 +83,16 @@ def load_dumps_restart(
 ) -> DataFrame:
     """Rehearse recovery: stop a load halfway, resume it, run it once more, and return the published cities.
 
-    The runs share nothing but the output folder. Every valid dump ends up published exactly once.
+    The first run commits one wave, and stops when it has written the files of the next. The runs share nothing but the
+    output folder. Every valid dump ends up published exactly once, also if the folder holds a finished load already.
     """
     lines, folder = read_dump_lines(spark, data_dir, dumps), open_output(spark, output).folder
-    stopped_run = stage_waves(lines, folder, GAZETTEER, waves=2)
-    next(stopped_run).commit()
+    # The last dump belongs to the second wave, so that there always is one to stop in.
+    last_id = lines.agg(F.max("dump_id")).first()[0]
+    first_wave = (F.pmod(F.xxhash64("dump_id"), 2) == 0) & (F.col("dump_id") != F.lit(last_id))
+    publish_dumps(lines.where(first_wave), Store.open(spark, folder))
+    next(stage_waves(lines, folder, GAZETTEER, waves=1), None)
+
     publish_dumps(lines, Store.open(spark, folder))
     return publish_dumps(lines, Store.open(spark, folder)).read("city")
 

@@ -11,7 +11,7 @@ from tablewarden.operators.dump_blocks import data_lines, outline_dumps
 from tablewarden.operators.dump_rows import parse_lines, table_rows
 from tablewarden.operators.frames import Frames, union_all
 from tablewarden.plans.output import open_output
-from tablewarden.sources.dump_files import DUMP, read_dump_files, write_dump_files
+from tablewarden.sources.dump_files import read_dump_files, write_dump_files
 from tablewarden.sources.store import Store
 from tablewarden.spec import TableSpec
 from tablewarden.workspace import materialize
@@ -33,7 +33,7 @@ def verify_dump(spark: SparkSession, data_dir: str, output: str | None = None) -
     """
     tables = DataFolder(spark, data_dir).published()
     lines = _dump_and_reread(tables, open_output(spark, output))
-    parsed = materialize(parse_lines(lines, outline_dumps(lines), GAZETTEER).drop("raw"))
+    parsed = materialize(parse_lines(lines, outline_dumps(lines), GAZETTEER).drop("raw"), partition_by=["table_name"])
 
     def compare(table: TableSpec) -> DataFrame:
         restored = table_rows(parsed, table, ["fault"]).withColumn("is_restored", F.isnull("fault"))
@@ -53,5 +53,4 @@ def verify_dump(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def _dump_and_reread(tables: Frames, store: Store) -> DataFrame:
-    store = write_dump_files(store, tables, GAZETTEER)
-    return read_dump_files(store.spark, store.paths(DUMP), dump_id=store.version)
+    return read_dump_files(store.spark, write_dump_files(store, tables, GAZETTEER).folder)

@@ -24,7 +24,7 @@ def save_countries(spark: SparkSession, data_dir: str, output: str | None = None
     """Merge each country's last saved entity into the full table, keeping the columns that the entity lacks.
 
     The result is stored as `country_candidate`, and becomes the table `country` only if every row `is_valid`. A new
-    country never is, since the entity lacks some required columns.
+    country never is, since the entity lacks some required columns. Only that table has `code2` padded to its width.
     """
     data = DataFolder(spark, data_dir)
     saves = data.read("country_changes").where(change_log.is_save() & F.isnotnull("code"))
@@ -36,7 +36,8 @@ def save_countries(spark: SparkSession, data_dir: str, output: str | None = None
     store = open_output(spark, output).publish({CANDIDATE: judged})
     candidate = store.read(CANDIDATE)
     if candidate.where(~F.col("is_valid")).isEmpty():
-        store.publish({COUNTRY.name: keyed.project(candidate, COUNTRY)})
+        padded = keyed.pad_to_widths(candidate, COUNTRY, COUNTRY.value_columns)
+        store.publish({COUNTRY.name: keyed.project(padded, COUNTRY)})
     return candidate
 
 

@@ -15,7 +15,7 @@ from tablewarden.spec import Check
 def validate_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of every rule in the published tables themselves, which files cannot enforce."""
     counts = constraints.count_violations(DataFolder(spark, data_dir).published(), GAZETTEER)
-    return constraints.violations_by_rule(counts, GAZETTEER)
+    return constraints.violations_by_rule(counts, counts.columns)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

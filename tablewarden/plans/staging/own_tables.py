@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +12,23 @@ from tablewarden.operators.gate import publish_if_valid
 from tablewarden.plans.output import open_output
 from tablewarden.spec import DatabaseSpec
 
-ORDER_RULES = str(Path(__file__).with_name("order_rules.json"))
+
+def order_rules() -> DatabaseSpec:
+    """Customers, their orders and the orders' line items."""
+    return DatabaseSpec.from_json(resources.files(__package__).joinpath("order_rules.json").read_text(encoding="utf-8"))
 
 
 def validate_order_tables(
-    spark: SparkSession, data_dir: str, output: str | None = None, rules: str = ORDER_RULES
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: str | None = None
 ) -> DataFrame:
     """Count the violations of every rule, and publish the tables together if there are none.
 
-    The file `rules` declares the tables, which are read from `<data_dir>/<name>.parquet`. By default they are
-    customers, their orders and the orders' line items.
+    The file `rules` declares the tables, which are read from `<data_dir>/<name>.parquet`; by default they are those of
+    `order_rules`. A table with values that don't fit their types or widths gets a further row, `<table>_types`.
     """
-    database = DatabaseSpec.from_file(rules)
+    database = DatabaseSpec.from_file(rules) if rules else order_rules()
     frames = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in database.names}
     before = open_output(spark, output)
     after, counts = publish_if_valid(before, frames, database)
-    return violations_by_rule(counts.withColumn("published", F.lit(after.version > before.version)), database)
+    report = violations_by_rule(counts, counts.columns).withColumn("published", F.lit(after.version > before.version))
+    return report.where(~F.col("rule_name").isin([table.type_rule for table in database]) | (F.col("violations") > 0))

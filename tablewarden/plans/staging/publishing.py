@@ -9,7 +9,7 @@ from tablewarden.gazetteer import GAZETTEER, DataFolder
 from tablewarden.operators import constraints
 from tablewarden.operators.chains import depth_below_missing
 from tablewarden.operators.frames import Frames, union_all
-from tablewarden.operators.gate import LEDGER, Gate
+from tablewarden.operators.gate import LEDGER, Judged, fingerprints, pending
 from tablewarden.operators.keyed import project
 from tablewarden.plans.output import QUARANTINE, open_output
 from tablewarden.sources.store import Store
@@ -22,15 +22,15 @@ LOAD = ["load_id"]
 def publish_loads(staged: Frames, store: Store, database: DatabaseSpec = GAZETTEER) -> Store:
     """Add every new load that keeps all rules to the store's tables, and every new load's violations to its ledger.
 
-    Each frame of `staged` has `load_id` and `row_id` besides the columns of its table.
+    Each frame of `staged` has `load_id` and `row_id` besides the columns of its table, which are cast to their declared
+    types before they are checked. A refused load is judged again once its rows have changed.
     """
-    gate = Gate(store, database, delivery="load_id", row_id="row_id")
-    pending = {name: gate.pending(rows) for name, rows in staged.items()}
-    counts = materialize(constraints.count_violations(pending, database, LOAD))
-    if LEDGER in store and counts.isEmpty():
+    typed = {table.name: project(staged[table.name], table, keep=[*LOAD, "row_id"]) for table in database}
+    if not (waiting := pending(typed, store, delivery="load_id", row_id="row_id")):
         return store
-    valid = counts.where(~constraints.breaks_any(constraints.all_rules(database)))
-    return gate.stage(staged, counts, valid).commit()
+    counts = constraints.count_violations(waiting, database, LOAD).join(fingerprints(waiting, "load_id"), LOAD)
+    verdicts = materialize(counts.withColumn("admitted", ~constraints.breaks_any(constraints.all_rules(database))))
+    return Judged(typed, verdicts, delivery="load_id", row_id="row_id").stage(store, database).commit()
 
 
 def salvage_loads(staged: Frames, store: Store, database: DatabaseSpec = GAZETTEER) -> Store:
@@ -56,7 +56,7 @@ def publish_staged_loads(spark: SparkSession, data_dir: str, output: str | None
     store = publish_loads(DataFolder(spark, data_dir).staged(), open_output(spark, output))
     found = union_all(store.read(name).select("load_id") for name in GAZETTEER.names).distinct()
     loads = store.read(LEDGER).join(found.withColumn("published", F.lit(True)), "load_id", "left")
-    return constraints.violations_by_rule(loads.fillna(False, ["published"]), GAZETTEER, LOAD)
+    return constraints.violations_by_rule(loads.fillna(False, "published"), constraints.all_rules(GAZETTEER), LOAD)
 
 
 def prune_loads_to_valid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

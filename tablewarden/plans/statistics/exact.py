@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.functions.conform import finite
 from tablewarden.functions.hashing import portable_hash
 from tablewarden.functions.logic import sum_or_zero
 from tablewarden.gazetteer import CITY, DataFolder
@@ -81,3 +82,19 @@ def continent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.groupBy("level", "continent", "region").agg(
         *(sum_or_zero(name).alias(name) for name in (*additive, "n_languages"))
     )
+
+
+def language_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how many people speak each language, in how many countries, and how many live where it is official.
+
+    Shares of unknown countries are ignored. A share that is not finite adds no speakers, but its country counts.
+    """
+    tables = DataFolder(spark, data_dir).published()
+    populations = tables["country"].select(F.col("code").alias("country_code"), "population")
+    shares = lookup_join(tables["country_language"], populations, ["country_code"], spread_by=["language"])
+    return shares.groupBy("language").agg(
+        F.count("*").alias("n_countries"),
+        F.count_if("is_official").alias("n_official"),
+        sum_or_zero(F.col("population") * finite(F.col("percentage").cast("double")) / 100).alias("speakers"),
+        sum_or_zero(F.when(F.col("is_official"), F.col("population"))).alias("official_population"),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.operators import constraints, keyed
+from tablewarden.operators.gate import STACKED_BY, current_rows
 from tablewarden.sources.store import Store
 from tablewarden.spec import DatabaseSpec, TableSpec
 
@@ -26,8 +27,11 @@ class Repository:
     """The table `entity.name` of the store in `folder`, as the entity sees it.
 
     Every call starts from the store's latest version. A change publishes the next version if all rules of `database`
-    hold afterwards; otherwise it raises and readers see nothing of it. Each change writes the table anew, so many rows
-    should be changed in one call.
+    hold afterwards; otherwise it raises and readers see nothing of it. Each change writes the table anew, in key order,
+    so many rows should be changed in one call.
+
+    A store that holds several deliveries side by side, as a load leaves it, shows each key as the last delivery has it,
+    and cannot be changed.
     """
 
     spark: SparkSession
@@ -36,7 +40,7 @@ class Repository:
     entity: TableSpec
 
     def find_all(self) -> DataFrame:
-        return keyed.project(self._open().read(self.entity.name), self.entity)
+        return keyed.project(current_rows(self._open(), self.entity), self.entity)
 
     def count(self) -> int:
         return self.find_all().count()
@@ -52,7 +56,7 @@ class Repository:
 
     def save_all(self, entities: DataFrame) -> Store:
         """Insert or update entities, one per key. Columns that the entity lacks keep their values."""
-        store, table = self._open(), self._table
+        store, table = self._open_to_change(), self._table
         saves = keyed.project(entities, self.entity)
         refusals = saves.select(constraints.storage_refusal(table, self.entity.columns).alias("reason")).dropna()
         if unstorable := dict(refusals.groupBy("reason").count().collect()):
@@ -62,13 +66,13 @@ class Repository:
 
     def delete_by_id(self, *key: Any) -> Store:
         """Delete one row. Raises `UnknownKeyError` or `ReferencedKeyError` if it is absent or still referred to."""
-        store = self._open()
+        store = self._open_to_change()
         remaining = keyed.delete_by_id(self._table, self._frames(store), self.database, *key)
-        return store.publish({self.entity.name: remaining})
+        return store.publish({self.entity.name: keyed.clustered(remaining, self._table)})
 
     def delete_all(self, ids: DataFrame | None = None) -> Store:
         """Delete the rows whose keys are in `ids`, or all rows. Unknown keys are skipped."""
-        store = self._open()
+        store = self._open_to_change()
         rows, key = store.read(self.entity.name), list(self.entity.key)
         remaining = rows.where(F.lit(False)) if ids is None else rows.join(ids.select(key).distinct(), key, "left_anti")
         return self._publish(store, remaining)
@@ -80,12 +84,20 @@ class Repository:
     def _open(self) -> Store:
         return Store.open(self.spark, self.folder)
 
+    def _open_to_change(self) -> Store:
+        if STACKED_BY in (store := self._open()).notes:
+            raise ValueError(f"{self.folder} holds its deliveries side by side; promote them to served tables first")
+        return store
+
     def _frames(self, store: Store) -> dict[str, DataFrame]:
         return {name: store.read(name) for name in self.database.names}
 
     def _publish(self, store: Store, rows: DataFrame) -> Store:
-        draft = store.stage({self.entity.name: keyed.project(rows, self._table)})
-        counts = constraints.count_violations(self._frames(draft.content), self.database).first()
+        """Undeclared columns of the stored table stay. Only the rules in which the table has a part are checked."""
+        table = self._table
+        undeclared = [column for column in store.schema(table.name).names if column not in table.columns]
+        draft = store.stage({table.name: keyed.clustered(keyed.project(rows, table, keep=undeclared), table)})
+        counts = constraints.count_violations(self._frames(draft.content), self.database.around(table.name)).first()
         if broken := {rule: count for rule, count in counts.asDict().items() if count}:
             raise RuleViolationError(broken)
         return draft.commit()

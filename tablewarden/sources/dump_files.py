@@ -1,54 +1,68 @@
-"""Reading and writing dump files."""
+"""Reading and writing dump files.
+
+A dump that many tasks write has several *parts*. The first line of each is a comment that names the dump, and that of
+the last part also gives the size of all parts together. So the parts find one another wherever they are copied to, and
+a reader can tell whether it has them all. Concatenated in the order of their names, they are one SQL script.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+import time
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions import copy_text
-from tablewarden.operators.frames import Frames, labels, union_all
+from tablewarden.operators.frames import Frames, union_all
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.ordering import all_rows, earlier_rows
+from tablewarden.sources.files import Folder
+from tablewarden.sources.statements import Statements, plain_name
 from tablewarden.sources.store import Store
 from tablewarden.spec import DatabaseSpec, TableSpec
 from tablewarden.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 DUMP = "dump"
 
+_PART = "-- part of dump {dump_id:d}"
+_LAST_PART = _PART + ", the last of {n_bytes:019d} bytes"
+_PART_PATTERN = r"\A-- part of dump (-?[0-9]+)(?:, the last of ([0-9]+) bytes)?\z"
+
 
 def read_dump_files(spark: SparkSession, paths: str | list[str], dump_id: int | None = None) -> DataFrame:
-    """Read the files under `paths` as `(dump_id, line_no, raw)` rows. Large files are read by many tasks.
+    """Read the files at any depth under `paths` as `(dump_id, line_no, raw)` rows. Many tasks share a large file.
+
+    A file is one dump, whose id comes from its name as in `dump_id_of`, unless it names itself as a part. With
+    `dump_id`, all files are the parts of that one dump, in the order of their names, shorter names first. A store to
+    which a dump was written stands for its latest one.
 
-    Each file is one dump, whose id comes from its name as in `dump_id_of`. With `dump_id`, the files are instead
-    the parts of that one dump, in the order of their names, shorter names first.
+    An empty file, and a dump whose parts are not all there in full, are read as one empty line, so a load finds them
+    incomplete. Hidden files, as uploads often are until they finish, are not read but logged.
     """
-    text = spark.read.text(paths, lineSep="\n")
+    folders = [folder for path in ([paths] if isinstance(paths, str) else paths) for folder in _dump_folders(spark, path)]
+    text = spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
     # The ids are consecutive within a split but may differ between runs, so they are fixed before they are used twice.
     lines = materialize(
         text.select(
-            F.lit(dump_id).cast("bigint").alias("dump_id"),
-            F.col("_metadata.file_path").alias("file"),
+            _same_spelling(F.col("_metadata.file_path")).alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_size").alias("file_bytes"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").cast("binary").alias("raw"),
         )
     )
-    splits = lines.groupBy("dump_id", "file", "split").agg(
-        F.min("position").alias("first"), F.count("*").alias("n_lines")
-    )
-    in_dump = Window.partitionBy("dump_id").orderBy(F.length("file"), "file", "split")
-    offset = F.coalesce(F.sum("n_lines").over(earlier_rows(in_dump)), F.lit(0)) + 1 - F.col("first")
-    if dump_id is None:
-        splits = splits.withColumn("dump_id", dump_id_of(F.col("file")))
-        first_file = F.first("file").over(all_rows(in_dump))
-        clash = F.raise_error(F.concat_ws(" ", F.lit("two files have the same dump id:"), first_file, "file"))
-        offset = F.when(first_file == F.col("file"), offset).otherwise(clash)
-    offsets = splits.select("file", "split", "dump_id", offset.alias("offset"))
-    numbered = lookup_join(lines.drop("dump_id"), materialize(offsets), ["file", "split"], spread_by=["position"])
-    return numbered.select("dump_id", (F.col("position") + F.col("offset")).alias("line_no"), "raw")
+    listed = spark.createDataFrame(pa.table({"file": pa.array(text.inputFiles(), pa.string())}))
+    splits = materialize(_place_splits(lines, listed.withColumn("file", _same_spelling(F.col("file"))), dump_id))
+
+    offsets = splits.where("is_whole").select("file", "split", "dump_id", "offset")
+    numbered = lookup_join(lines, offsets, ["file", "split"], spread_by=["position"])
+    whole = numbered.select("dump_id", (F.col("position") + F.col("offset")).alias("line_no"), "raw")
+    return whole.union(splits.where("NOT is_whole").select("dump_id", F.lit(1), F.lit(b"")).distinct())
 
 
 def dump_id_of(path: Column) -> Column:
@@ -57,27 +71,102 @@ def dump_id_of(path: Column) -> Column:
     return F.coalesce(F.regexp_extract(name, r"\A([0-9]+)(\.[A-Za-z].*)?\z", 1).try_cast("bigint"), F.xxhash64(name))
 
 
-def write_dump_files(store: Store, frames: Frames, database: DatabaseSpec) -> Store:
-    """Publish the tables as the UTF-8 parts of one dump, without a shuffle.
+def write_dump_files(store: Store, frames: Frames, database: DatabaseSpec, dump_id: int | None = None) -> Store:
+    """Publish the tables as the UTF-8 parts of one dump that restores by itself. No row is checked or shuffled.
 
-    Each task writes its rows as one closed block in a file of its own, and the last file holds the commit.
+    The first part begins a transaction and creates the tables. Each task then writes its rows as one closed block in a
+    part of its own. The last part adds keys and comments, commits, and asks for statistics. The dump's id defaults to
+    the microseconds since 1970, so later dumps have higher ones.
     """
-    parts = [_as_blocks(frames[table.name], table) for table in database]
-    dump = union_all([*parts, labels(store.spark, "value", [copy_text.COMMIT])])
-    return store.publish({DUMP: dump}, file_format="text", options={"lineSep": "\n", "maxRecordsPerFile": "0"})
+    dump_id = time.time_ns() // 1000 if dump_id is None else dump_id
+    label = _PART.format(dump_id=dump_id)
+    blocks = union_all(_as_blocks(frames[table.name], table, label) for table in database)
+    draft = store.stage({DUMP: blocks}, file_format="text", options={"lineSep": "\n", "maxRecordsPerFile": "0"})
+
+    folder = Folder(store.spark, *draft.content.paths(DUMP))
+    opening, closing = _around_the_blocks(database)
+    folder.add_text("head.sql", f"{label}\n{opening}")
+
+    def last_part(n_bytes: int) -> bytes:
+        return f"{_LAST_PART.format(dump_id=dump_id, n_bytes=n_bytes)}\n{closing}".encode()
+
+    folder.add_bytes("tail.sql", last_part(folder.visible_size() + len(last_part(0))))
+    return draft.commit()
+
+
+def _dump_folders(spark: SparkSession, path: str) -> list[str]:
+    store = Store.open(spark, path)
+    if DUMP in store:
+        return store.paths(DUMP)
+    for hidden in Folder(spark, path).hidden_entries():
+        if not hidden.endswith("/_SUCCESS"):
+            logger.warning("not read, since its name marks it as hidden: %s", hidden)
+    return [path]
+
+
+def _same_spelling(path: Column) -> Column:
+    """Spark writes a local path with one slash after its scheme or with three."""
+    return F.replace(path, F.lit(":///"), F.lit(":/"))
+
+
+def _place_splits(lines: DataFrame, files: DataFrame, dump_id: int | None) -> DataFrame:
+    """Per `file` and `split`: its `dump_id`, the `offset` from position to line number, and if its dump `is_whole`."""
+    line = F.col("raw").cast("string")
+
+    def in_first_line(group: int) -> Column:
+        number = F.when(line.startswith("-- "), F.regexp_extract(line, _PART_PATTERN, group).try_cast("bigint"))
+        return F.when(F.col("split") == 0, F.min_by(number, "position"))
+
+    found = lines.groupBy("file", "split", "file_bytes").agg(
+        F.min("position").alias("first"),
+        F.count("*").alias("n_lines"),
+        in_first_line(1).alias("part_of"),
+        in_first_line(2).alias("dump_bytes"),
+    )
+    of_file = {name: F.max(name).over(Window.partitionBy("file")) for name in ("part_of", "dump_bytes")}
+    splits = files.join(found, "file", "full").withColumns(of_file)
+    splits = splits.withColumn("dump_id", F.coalesce(F.lit(dump_id), "part_of", dump_id_of(F.col("file"))))
+
+    in_dump = Window.partitionBy("dump_id").orderBy(F.isnotnull("dump_bytes"), F.length("file"), "file", "split")
+    dump = all_rows(in_dump)
+    offset = F.coalesce(F.sum("n_lines").over(earlier_rows(in_dump)), F.lit(0)) + 1 - F.col("first")
+    if dump_id is None:
+        one, other = F.first("file").over(dump), F.last("file").over(dump)
+        clash = F.raise_error(F.concat_ws(" ", F.lit("two files have the same dump id:"), one, other))
+        offset = F.when(F.isnotnull("part_of") | (one == other), offset).otherwise(clash)
+    n_bytes = F.sum(F.when(F.col("split") == 0, F.col("file_bytes"))).over(dump)
+    expected_bytes = F.when(F.count("part_of").over(dump) > 0, F.max("dump_bytes").over(dump)).otherwise(n_bytes)
+    is_whole = (n_bytes == expected_bytes).eqNullSafe(True)
+    return splits.select("file", "split", "dump_id", offset.alias("offset"), is_whole.alias("is_whole"))
+
+
+def _around_the_blocks(database: DatabaseSpec) -> tuple[str, str]:
+    sql = Statements()
+    opening = ["BEGIN", "SET client_encoding = 'UTF8'", *map(sql.create_table, database)]
+    closing = [
+        *map(sql.add_primary_key, database),
+        *(sql.add_foreign_key(table, key) for table in database for key in table.foreign_keys),
+        *(comment for table in database for comment in sql.comments(table)),
+        "COMMIT",
+        *(f"ANALYZE {plain_name(name)}" for name in database.names),
+    ]
+    return _as_script(opening), _as_script(closing)
+
+
+def _as_script(statements: Sequence[str]) -> str:
+    return "".join(f"{statement};\n" for statement in statements)
 
 
-def _as_blocks(rows: DataFrame, table: TableSpec) -> DataFrame:
+def _as_blocks(rows: DataFrame, table: TableSpec, label: str) -> DataFrame:
     header, block_end = copy_text.format_header(table.name, table.columns), copy_text.BLOCK_END
 
     # No built-in function can add a row at the end of a partition. The lines pass through as untouched Arrow batches.
     def enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is not None:
-            yield pa.record_batch([[header]], schema=first.schema)
-            yield first
-            yield from batches
-            yield pa.record_batch([[block_end]], schema=first.schema)
+        first = next(batches, pa.record_batch({"value": pa.array([], pa.string())}))
+        yield pa.record_batch([[label, header]], schema=first.schema)
+        yield first
+        yield from batches
+        yield pa.record_batch([[block_end]], schema=first.schema)
 
     lines = rows.select(copy_text.format_line([F.col(column) for column in table.columns]).alias("value"))
     return lines.mapInArrow(enclose, "value string")

@@ -29,6 +29,20 @@ class Folder:
         """The total bytes of all files below the folder."""
         return self._system.getContentSummary(self._root).getLength()
 
+    def visible_size(self) -> int:
+        """As `size`, without the `hidden_entries`, such as the report that some writers leave beside their files."""
+        hidden = (self._system.getContentSummary(self._hadoop_path(path)) for path in self.hidden_entries())
+        return self.size() - sum(summary.getLength() for summary in hidden)
+
+    def hidden_entries(self) -> list[str]:
+        """The files and folders, at any depth, that Spark's readers pass over as their names start with `_` or `.`."""
+        hidden, depth = [], ""
+        while self._system.globStatus(self._child(f"{depth}*")):
+            found = self._system.globStatus(self._child(f"{depth}[_.]*"))
+            hidden += [status.getPath().toString() for status in found]
+            depth += "[^_.]*/"
+        return hidden
+
     def make(self) -> None:
         self._system.mkdirs(self._root)
 
@@ -76,4 +90,8 @@ class Folder:
         try:
             yield
         finally:
-            self._system.delete(self._root, True)
+            self.remove()
+
+    def remove(self) -> None:
+        """Only for scratch folders that this run has made."""
+        self._system.delete(self._root, True)

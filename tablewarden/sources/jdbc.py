@@ -8,13 +8,10 @@ JDBC jar on its class path too.
 
 from __future__ import annotations
 
-import math
-import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
-from itertools import pairwise
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass, field, replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -22,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.conform import finite
+from tablewarden.operators.frames import Frames
 from tablewarden.operators.keyed import project
 from tablewarden.session import runs_in_one_process
-from tablewarden.spec import FLOAT_TYPES, TableSpec
+from tablewarden.sources.key_ranges import even_ranges
+from tablewarden.sources.statements import DerbyStatements, Statements, listed, plain_name, quoted
+from tablewarden.spec import FLOAT_TYPES, INTEGER_TYPES, TableSpec
 
 SETTINGS_PREFIX = "spark.tablewarden.jdbc."
 WRITE_ATTEMPTS = 3
@@ -56,6 +56,17 @@ class SqlDatabase:
         }
         return cls(spark, settings.pop("url"), settings) if "url" in settings else cls.in_process(spark)
 
+    @classmethod
+    @contextmanager
+    def for_job(cls, spark: SparkSession, given: SqlDatabase | None = None) -> Iterator[SqlDatabase]:
+        """The `given` database, or else the session's. One that is made for the block is dropped after it."""
+        database = given or cls.from_session(spark)
+        try:
+            yield database
+        finally:
+            if not given and not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+                database._drop_in_process()
+
     @classmethod
     def in_process(cls, spark: SparkSession) -> SqlDatabase:
         """A new Derby database in the memory of this session's JVM, for trials. No server is started."""
@@ -66,54 +77,66 @@ class SqlDatabase:
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     def read(self, table: TableSpec, range_column: str | None = None, ranges: int | None = None) -> DataFrame:
-        """Read a table's declared columns; with an integer `range_column`, in that many ranges of it at once.
+        """Read a table's declared columns, in up to `ranges` equally full ranges of an integer or text column at once.
 
-        The ranges are equally full rather than equally wide, since one gap in the values would otherwise leave nearly
-        all rows to one task. The outer ranges are open and the first takes the nulls, so every row is read once.
+        By default that is the first such column, those of the key coming first, with one range per connection.
         """
-        name, conditions = _checked(table.name), None
-        if range_column is not None:
-            column = _quoted(range_column)
-            if cuts := self._even_cuts(name, column, ranges or self.max_connections):
-                between = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
-                conditions = [f"{column} <= {cuts[0]} OR {column} IS NULL", *between, f"{column} > {cuts[-1]}"]
+        name, conditions = plain_name(table.name), None
+        usable = [each for each in (*table.key, *table.columns) if table.field(each).type in (*INTEGER_TYPES, "string")]
+        if column := range_column or next(iter(usable), None):
+            conditions = even_ranges(self._rows, name, quoted(column), ranges or self.max_connections)
         properties = {"fetchsize": str(BATCH_ROWS), **self.properties}
         return project(self.spark.read.jdbc(self.url, name, predicates=conditions, properties=properties), table)
 
     def replace(self, table: TableSpec, rows: DataFrame) -> None:
-        """Make `rows` the table's content in one transaction. A missing table is created, with an index on its key."""
-        name, columns = _checked(table.name), _listed(table.columns)
-        with self._work_table(storable(rows, table), table) as work:
-            if self.has_table(name):
-                self.execute(f"DELETE FROM {name}", f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {work}")
-            elif self.url.startswith("jdbc:derby:"):
-                self.execute(f"RENAME TABLE {work} TO {name}")
-            else:
-                self.execute(f"ALTER TABLE {work} RENAME TO {name}")
+        """Make `rows` the table's content in one transaction, as `replace_all` does."""
+        self.replace_all([table], {table.name: rows})
+
+    def replace_all(self, tables: Collection[TableSpec], frames: Frames, with_rules: bool = False) -> None:
+        """Replace the content of all `tables` in one transaction, so that a failure leaves every one as it was.
+
+        With `with_rules` the tables are declared anew, with their types, rules and comments, and the database refuses
+        what breaks these from then on. Otherwise they stay as declared, and a missing one gets an index on its key.
+        """
+        sql = DerbyStatements() if self.url.startswith("jdbc:derby:") else Statements()
+        declared = [(table, key) for table in tables for key in table.foreign_keys]
+        # Foreign keys may form rings, so they are set aside while the rows change.
+        present = [(table, key) for table, key in declared if key.name.lower() in self._foreign_keys_of(table.name)]
+        statements = [sql.drop_foreign_key(table, key) for table, key in present]
+        with ExitStack() as work_tables:
+            for table in tables:
+                name, exists = plain_name(table.name), self.has_table(table.name)
+                work = work_tables.enter_context(self._work_table(storable(frames[table.name], table), table))
+                if with_rules:
+                    statements += [f"DROP TABLE {name}"] if exists else []
+                    statements += [sql.create_table(table), _copy(work, table), sql.add_primary_key(table)]
+                    statements += sql.comments(table)
+                elif exists:
+                    statements += [f"DELETE FROM {name}", _copy(work, table)]
+                else:
+                    statements.append(sql.rename_table(work, name))
+            self.execute(*statements, *(sql.add_foreign_key(*each) for each in (declared if with_rules else present)))
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Add `rows` to an existing table in one transaction."""
-        name, columns = _checked(table.name), _listed(table.columns)
         with self._work_table(storable(rows, table), table) as work:
-            self.execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {work}")
+            self.execute(_copy(work, table))
 
     def apply(self, table: TableSpec, writes: DataFrame) -> None:
         """Carry out `writes`, one row per key with an `action`, in one transaction. Doing so twice is harmless."""
-        name, columns = _checked(table.name), _listed(table.columns)
-        is_delete = F.col("action") == "delete"
+        name, is_delete = plain_name(table.name), F.col("action") == "delete"
         with (
             self._work_table(writes.where(is_delete).select(*table.key), table) as deleted,
             self._work_table(storable(writes.where(~is_delete), table), table) as saved,
         ):
             assignments = ", ".join(
                 f"{column} = (SELECT {column} FROM {saved} WHERE {_same_key(table, saved, name)})"
-                for column in map(_quoted, table.value_columns)
+                for column in map(quoted, table.value_columns)
             )
             self.execute(
                 f"DELETE FROM {name} WHERE {_occurs_in(table, deleted, name)}",
                 f"UPDATE {name} SET {assignments} WHERE {_occurs_in(table, saved, name)}",
-                f"INSERT INTO {name} ({columns}) "
-                f"SELECT {columns} FROM {saved} WHERE NOT {_occurs_in(table, name, saved)}",
+                f"{_copy(saved, table)} WHERE NOT {_occurs_in(table, name, saved)}",
             )
 
     def execute(self, *statements: str) -> None:
@@ -131,10 +154,10 @@ class SqlDatabase:
 
     def has_table(self, name: str) -> bool:
         try:
-            self.execute(f"SELECT 1 FROM {_checked(name)} WHERE 1 = 0")
+            self.execute(f"SELECT 1 FROM {plain_name(name)} WHERE 1 = 0")
         except Py4JJavaError as error:
             # SQL states of class 42 report unknown names. Anything else, such as a lost connection, is a real failure.
-            if not (error.java_exception.getSQLState() or "").startswith("42"):
+            if not _sql_state(error).startswith("42"):
                 raise
             return False
         return True
@@ -147,8 +170,8 @@ class SqlDatabase:
             name = f"work_{uuid.uuid4().hex[:16]}"
             try:
                 self._write(name, rows, table)
-                if self._number(f"SELECT COUNT(*) FROM {name}") == expected:
-                    self.execute(f"CREATE INDEX {name}_key ON {name} ({_listed(table.key)})")
+                if self._rows(f"SELECT COUNT(*) FROM {name}") == [(expected,)]:
+                    self.execute(f"CREATE INDEX {name}_key ON {name} ({listed(table.key)})")
                     yield name
                     return
             finally:
@@ -162,26 +185,27 @@ class SqlDatabase:
             writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
         writer.jdbc(self.url, name, properties=dict(self.properties))
 
-    def _even_cuts(self, name: str, column: str, ranges: int) -> list[int]:
-        """The last value of each range but the final one. Together the queries walk the column's index once."""
-        step = math.ceil(self._number(f"SELECT COUNT({column}) FROM {name}") / ranges)
-        cuts: list[int] = []
-        while step and len(cuts) < ranges - 1:
-            remaining = f"{column} > {cuts[-1]}" if cuts else f"{column} IS NOT NULL"
-            cut = self._number(
-                f"SELECT {column} FROM {name} WHERE {remaining} "
-                f"ORDER BY {column} OFFSET {step - 1} ROWS FETCH FIRST 1 ROW ONLY"
-            )
-            if cut is None:
-                break
-            cuts.append(cut)
-        return cuts
-
-    def _number(self, query: str) -> int | None:
-        """The integer that a query of one column gives in its first row, if it has one."""
+    def _rows(self, query: str) -> list[tuple]:
+        """The answer to a query that gives few rows, of integers and text."""
         with self._connect() as connection, closing(connection.createStatement()) as runner:
             answer = runner.executeQuery(query)
-            return answer.getLong(1) if answer.next() else None
+            places = range(1, answer.getMetaData().getColumnCount() + 1)
+            return [tuple(map(answer.getObject, places)) for _ in iter(answer.next, False)]
+
+    def _foreign_keys_of(self, name: str) -> set[str]:
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name.lower()
+            with closing(catalog.getImportedKeys(None, connection.getSchema(), stored_name)) as keys:
+                return {keys.getString("FK_NAME").lower() for _ in iter(keys.next, False)}
+
+    def _drop_in_process(self) -> None:
+        try:
+            replace(self, url=self.url.replace(";create=true", ";drop=true")).execute()
+        except Py4JJavaError as error:
+            # Derby reports success as a lost connection, and a database that was never used as not found.
+            if _sql_state(error) not in ("08006", "XJ004"):
+                raise
 
     def _connect(self) -> closing[JavaObject]:
         java = self.spark._jvm.java
@@ -197,22 +221,17 @@ def storable(rows: DataFrame, table: TableSpec) -> DataFrame:
     return project(rows.withColumns({name: finite(F.col(name)) for name in floats}), table)
 
 
-def _checked(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
-        raise ValueError(f"not a plain SQL name: {name!r}")
-    return name
-
-
-def _quoted(column: str) -> str:
-    return f'"{_checked(column)}"'
+def _sql_state(error: Py4JJavaError) -> str:
+    return error.java_exception.getSQLState() or ""
 
 
-def _listed(columns: Sequence[str]) -> str:
-    return ", ".join(map(_quoted, columns))
+def _copy(work: str, table: TableSpec) -> str:
+    columns = listed(table.columns)
+    return f"INSERT INTO {plain_name(table.name)} ({columns}) SELECT {columns} FROM {work}"
 
 
 def _same_key(table: TableSpec, one: str, other: str) -> str:
-    return " AND ".join(f"{one}.{column} = {other}.{column}" for column in map(_quoted, table.key))
+    return " AND ".join(f"{one}.{column} = {other}.{column}" for column in map(quoted, table.key))
 
 
 def _occurs_in(table: TableSpec, inner: str, outer: str) -> str:

@@ -9,6 +9,8 @@ the next version:
 Readers follow manifests only, so they never see what a stopped run left behind. Nothing is overwritten or
 removed, and earlier versions stay readable. A store expects one writer at a time: a writer that finds its version
 number taken fails and publishes nothing.
+
+A table that changes a little at a time is a `MergedView` of a log of updates, so that no change rewrites it.
 """
 
 from __future__ import annotations
@@ -16,13 +18,14 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewarden.sources.files import Folder
@@ -41,6 +44,47 @@ class StoredTable:
     parts: list[str]
 
 
+@dataclass(frozen=True)
+class MergedView:
+    """One row per `key`, merged on reading from the stored table `updates`, each part of which has one row per key.
+
+    `aggregates` gives the SQL that merges each other column, and must not depend on the order or grouping of the rows.
+    Readers see the `columns` of the merged rows that meet `condition`, both in SQL too.
+    """
+
+    updates: str
+    key: Sequence[str]
+    aggregates: Mapping[str, str]
+    condition: str = "true"
+    columns: Sequence[str] = ("*",)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy(*self.key).agg(*(F.expr(sql).alias(name) for name, sql in self.aggregates.items()))
+        return merged.select(rows.columns)
+
+    def state(self, store: Store) -> DataFrame:
+        """All merged rows, whole. Those of the first part that were never updated are not aggregated."""
+        if len(store.paths(self.updates)) == 1:
+            return store.read(self.updates)
+        base, later = store.read(self.updates, parts=slice(1)), store.read(self.updates, parts=slice(1, None))
+        key = list(self.key)
+        updated = later.select(key).distinct()
+        merged = self.merge(base.join(updated, key, "left_semi").unionByName(later))
+        return base.join(updated, key, "left_anti").unionByName(merged).select(base.columns)
+
+
+def latest_by(order: Sequence[str], columns: Sequence[str]) -> dict[str, str]:
+    """Aggregates for a `MergedView`: `order` and `columns` all come from the row that is last by `order`."""
+    names = [*order, *columns]
+    row = ", ".join(f"`{name}`" for name in names)
+    return {name: f"max(struct({row})).`{name}`" for name in names}
+
+
+def sums(*columns: str) -> dict[str, str]:
+    """Aggregates for a `MergedView` that add up counts."""
+    return {name: f"sum(`{name}`)" for name in columns}
+
+
 @dataclass(frozen=True)
 class Store:
     """One version of a store. Publishing returns the next version and leaves this one as it is."""
@@ -49,6 +93,7 @@ class Store:
     folder: str
     version: int
     tables: Mapping[str, StoredTable]
+    views: Mapping[str, MergedView]
     notes: Mapping[str, Any]
 
     @classmethod
@@ -57,22 +102,25 @@ class Store:
         manifests = _manifests(spark, folder)
         version = _latest_version(manifests) if version is None else version
         if version == 0:
-            return cls(spark, folder, 0, {}, {})
+            return cls(spark, folder, 0, {}, {}, {})
         manifest = json.loads(manifests.read_text(f"{version}.json"))
         tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
-        return cls(spark, folder, version, tables, manifest["notes"])
+        views = {name: MergedView(**entry) for name, entry in manifest.get("views", {}).items()}
+        return cls(spark, folder, version, tables, views, manifest["notes"])
 
     def __contains__(self, table: str) -> bool:
-        return table in self.tables
+        return table in self.tables or table in self.views
 
     def paths(self, table: str) -> list[str]:
         """The folders that hold the table's files, for readers that don't use this library."""
-        if table not in self:
-            raise KeyError(f"version {self.version} of {self.folder} has no table {table}")
+        if table not in self.tables:
+            raise KeyError(f"version {self.version} of {self.folder} has no stored table {table}")
         return [f"{self.folder}/{part}" for part in self.tables[table].parts]
 
     def read(self, table: str, parts: slice = slice(None)) -> DataFrame:
-        """Read a table with the schema it was written with. `parts` selects among its appends."""
+        """Read a view, or a table with the schema it was written with. `parts` selects among a table's appends."""
+        if view := self.views.get(table):
+            return view.state(self).where(view.condition).selectExpr(*view.columns)
         return self.spark.read.load(self.paths(table)[parts], self.tables[table].file_format, self.schema(table))
 
     def schema(self, table: str) -> StructType:
@@ -101,25 +149,30 @@ class Store:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         *,
+        views: Mapping[str, MergedView] | None = None,
         notes: Mapping[str, Any] | None = None,
-        file_format: str = "parquet",
+        file_format: str | Mapping[str, str] = "parquet",
         options: Mapping[str, str] | None = None,
     ) -> Draft:
         """Write the files of the next version without showing them to readers.
 
-        Tables that are not named carry over, and so do `notes`, the small JSON values kept in the manifest.
+        Tables and views that are not named carry over, and so do `notes`, the small JSON values kept in the manifest.
+        `file_format` is that of all written tables, or names those that are not Parquet.
         """
-        replace, append = replace or {}, append or {}
+        replace, append, views = replace or {}, append or {}, {**self.views, **(views or {})}
         if both := replace.keys() & append.keys():
             raise ValueError(f"cannot both replace and append to {sorted(both)}")
+        if both := views.keys() & {*self.tables, *replace, *append}:
+            raise ValueError(f"{sorted(both)} cannot be both a table and a view of {self.folder}")
         label = f"v{self.version + 1}-{uuid.uuid4().hex[:8]}"
         tables, writes = dict(self.tables), {}
         for name, rows in {**replace, **append}.items():
-            earlier = self._parts_to_extend(name, rows, file_format) if name in append else []
-            tables[name] = StoredTable(file_format, rows.schema.jsonValue(), [*earlier, f"{name}/{label}"])
-            writes[f"{self.folder}/{name}/{label}"] = rows
-        _write_side_by_side(writes, file_format, options or {})
-        return Draft(Store(self.spark, self.folder, self.version + 1, tables, {**self.notes, **(notes or {})}))
+            kind = file_format if isinstance(file_format, str) else file_format.get(name, "parquet")
+            earlier = self._parts_to_extend(name, rows, kind) if name in append else []
+            tables[name] = StoredTable(kind, rows.schema.jsonValue(), [*earlier, f"{name}/{label}"])
+            writes[f"{self.folder}/{name}/{label}"] = rows.write.format(kind).options(**(options or {}))
+        _write_side_by_side(self.spark, writes)
+        return Draft(Store(self.spark, self.folder, self.version + 1, tables, views, {**self.notes, **(notes or {})}))
 
     def _parts_to_extend(self, name: str, rows: DataFrame, file_format: str) -> list[str]:
         if name not in self:
@@ -141,7 +194,8 @@ class Draft:
     def commit(self) -> Store:
         store = self.content
         tables = {name: dataclasses.asdict(table) for name, table in store.tables.items()}
-        manifest = json.dumps({"notes": store.notes, "tables": tables}, indent=1)
+        views = {name: dataclasses.asdict(view) for name, view in store.views.items()}
+        manifest = json.dumps({"notes": store.notes, "tables": tables, "views": views}, indent=1)
         try:
             _manifests(store.spark, store.folder).add_text(f"{store.version}.json", manifest)
         except FileExistsError as error:
@@ -164,16 +218,9 @@ def _latest_version(manifests: Folder) -> int:
     return present
 
 
-def _write_side_by_side(writes: Mapping[str, DataFrame], file_format: str, options: Mapping[str, str]) -> None:
+def _write_side_by_side(spark: SparkSession, writes: Mapping[str, DataFrameWriter]) -> None:
     """Submit all writes at once, so that small tables use the slots that a large one leaves idle."""
-
-    def write(path: str, rows: DataFrame) -> None:
-        rows.write.format(file_format).options(**options).save(path)
-
     with ThreadPoolExecutor() as pool:
-        running = [
-            pool.submit(inheritable_thread_target(rows.sparkSession)(write), path, rows)
-            for path, rows in writes.items()
-        ]
+        running = [pool.submit(inheritable_thread_target(spark)(writer.save), path) for path, writer in writes.items()]
     for finished in running:
         finished.result()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Any
 
@@ -91,6 +91,11 @@ class TableSpec:
         """The name under which reports list the required columns, taken together."""
         return f"{self.name}_not_null"
 
+    @property
+    def type_rule(self) -> str:
+        """The name under which reports list the types, ranges and widths of the columns, taken together."""
+        return f"{self.name}_types"
+
     @property
     def ddl(self) -> str:
         """The columns and their types, in the form that Spark's readers take as a schema."""
@@ -144,8 +149,29 @@ class DatabaseSpec:
         """Every foreign key that points at table `parent`, with the table that holds it."""
         return [(table, key) for table in self for key in table.foreign_keys if key.parent == parent]
 
+    def around(self, name: str) -> DatabaseSpec:
+        """What a change to one table can break: its own rules, and the keys that tie it to its parents and children."""
+        changed = self[name]
+
+        def keys_only(table: TableSpec) -> TableSpec:
+            optional = tuple(replace(field, required=False) for field in table.fields)
+            referring = tuple(key for key in table.foreign_keys if key.parent == name)
+            return replace(table, fields=optional, checks=(), foreign_keys=referring)
+
+        others = [keys_only(table) for table in self if table is not changed]
+        parents = {key.parent for key in changed.foreign_keys}
+        return DatabaseSpec((changed, *(table for table in others if table.foreign_keys or table.name in parents)))
+
+    def with_type_rules(self, fits: str) -> DatabaseSpec:
+        """Add each table's `type_rule`, for rows that tell by the SQL condition `fits` whether their values fitted."""
+        checks = {table.name: (Check(table.type_rule, table.key[0], fits), *table.checks) for table in self}
+        return DatabaseSpec(tuple(replace(table, checks=checks[table.name]) for table in self))
+
+    @classmethod
+    def from_json(cls, text: str) -> DatabaseSpec:
+        """Parse a JSON object whose member `tables` lists tables in the form of `TableSpec.from_dict`."""
+        return cls(tuple(TableSpec.from_dict(table) for table in json.loads(text)["tables"]))
+
     @classmethod
     def from_file(cls, path: str | Path) -> DatabaseSpec:
-        """Read a JSON file whose member `tables` lists tables in the form of `TableSpec.from_dict`."""
-        declared = json.loads(Path(path).read_text(encoding="utf-8"))
-        return cls(tuple(TableSpec.from_dict(table) for table in declared["tables"]))
+        return cls.from_json(Path(path).read_text(encoding="utf-8"))

@@ -11,7 +11,7 @@ from tablewarden.operators.change_log import ORDER, is_delete, is_save
 from tablewarden.operators.constraints import storage_refusal
 from tablewarden.operators.frames import Frames, one_row_each, record, union_all
 from tablewarden.operators.ordering import latest_per_key
-from tablewarden.sources.store import Store
+from tablewarden.sources.store import MergedView, Store, latest_by, sums
 from tablewarden.streaming.runner import LiveTable, StreamJob, backfill, first_sightings
 from tablewarden.workspace import materialize
 
@@ -20,20 +20,26 @@ LATE_AFTER_SECONDS = 600
 
 _FACT_COUNTS = ("n_saves", "n_deletes", "n_other", "n_cities")
 
-
-def _last_change(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, CITY.key, ORDER)
-
-
-def _add_up_hours(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in (*_FACT_COUNTS, "n_late")))
+_LIVE_CITIES = MergedView(
+    "city_updates",
+    CITY.key,
+    latest_by(ORDER, [*CITY.value_columns, "is_deleted"]),
+    condition="NOT is_deleted",
+    columns=[*CITY.columns, "change_id AS last_change_id"],
+)
+_HOURLY_COUNTS = MergedView("hourly_count_updates", ["hour_start"], sums(*_FACT_COUNTS, "n_late"))
 
 
 class CurrentCities(StreamJob):
-    """Keeps the table `city` current. A deleted id stays as a marked row, so a late older save cannot revive it."""
+    """Keeps the table `city` current.
+
+    A deleted id stays in the log of updates as a marked row, so that a late older save cannot revive it. Readers of the
+    table don't see such rows, but `result` does.
+    """
 
     source = "city_changes"
-    tables = (LiveTable("city", CITY.key, _last_change),)
+    consults = ("city", "country")
+    tables = (LiveTable("city", _LIVE_CITIES),)
 
     def __init__(self, published: Frames) -> None:
         self.published = published
@@ -49,10 +55,11 @@ class CurrentCities(StreamJob):
     def updates(self, batch: DataFrame, store: Store) -> dict[str, DataFrame]:
         valid = change_log.accepted(change_log.judge_changes(batch, CITY, self.published, GAZETTEER))
         values = [F.when(is_save(), F.col(column)).alias(column) for column in CITY.value_columns]
-        return {"city": _last_change(valid.select("id", *values, is_delete().alias("is_deleted"), *ORDER))}
+        states = valid.select("id", *values, is_delete().alias("is_deleted"), *ORDER)
+        return {"city": latest_per_key(states, CITY.key, ORDER)}
 
     def result(self, store: Store) -> DataFrame:
-        return super().result(store).drop("made_at").withColumnRenamed("change_id", "last_change_id")
+        return _LIVE_CITIES.state(store).drop("made_at").withColumnRenamed("change_id", "last_change_id")
 
 
 class CountryChangeScreen(StreamJob):
@@ -71,7 +78,7 @@ class CountryChangeScreen(StreamJob):
         return {ACCEPTED: judged.where(passes), "quarantine": judged.where(~passes)}
 
     def result(self, store: Store) -> DataFrame:
-        return union_all(table.read(store) for table in self.tables).select("change_id", "op", "code", "verdict")
+        return union_all(store.read(table.name) for table in self.tables).select("change_id", "op", "code", "verdict")
 
 
 class HourlyChangeCounts(StreamJob):
@@ -82,7 +89,7 @@ class HourlyChangeCounts(StreamJob):
     """
 
     source = "city_changes"
-    tables = (LiveTable("hourly_counts", ("hour_start",), _add_up_hours),)
+    tables = (LiveTable("hourly_counts", _HOURLY_COUNTS),)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Plain arithmetic on zoneless timestamps; date_trunc would pass through the session's time zone.

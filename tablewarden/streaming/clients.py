@@ -11,20 +11,22 @@ from tablewarden.operators.frames import Frames
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.json_records import read_records
 from tablewarden.operators.ordering import latest_per_key
-from tablewarden.sources.store import Store
+from tablewarden.sources.store import MergedView, Store, latest_by
 from tablewarden.streaming.runner import LiveTable, StreamJob, backfill, first_sightings
 from tablewarden.workspace import materialize
 
-
-def _newest_card(cards: DataFrame) -> DataFrame:
-    return latest_per_key(cards, ["code"], ["fetched_at", "response_id", "item_no"])
+_AGE = ("fetched_at", "response_id", "item_no")
+_TEXTS = ("flag_url", "title", "subtitle", "population_label")
+_CARDS = MergedView(
+    "card_updates", ["code"], latest_by(_AGE, _TEXTS), columns=["code", "response_id", "fetched_at", *_TEXTS]
+)
 
 
 class LatestCards(StreamJob):
     """Keeps one card per country code, rendered from the newest object that has the code."""
 
     source = "api_responses"
-    tables = (LiveTable("cards", ("code",), _newest_card),)
+    tables = (LiveTable("cards", _CARDS),)
 
     def __init__(self, flag_url: str = FLAG_URL) -> None:
         self.flag_url = flag_url
@@ -34,16 +36,14 @@ class LatestCards(StreamJob):
         return countries.select("code", "response_id", "fetched_at", "item_no", *card_columns(self.flag_url))
 
     def updates(self, batch: DataFrame, store: Store) -> dict[str, DataFrame]:
-        return {"cards": _newest_card(batch)}
-
-    def result(self, store: Store) -> DataFrame:
-        return super().result(store).drop("item_no")
+        return {"cards": _CARDS.merge(batch)}
 
 
 class LookupAnswers(StreamJob):
     """Appends one answer per request and id, with the city and its country from the published tables."""
 
     source = "city_lookups"
+    consults = ("city", "country")
     tables = (LiveTable("answers"),)
 
     def __init__(self, published: Frames) -> None:

@@ -6,51 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.gazetteer import CITY, GAZETTEER, DataFolder
-from tablewarden.operators.dump_rows import judge_dumps
+from tablewarden.operators.dump_rows import judge_pending_dumps
 from tablewarden.operators.frames import one_row_each, record
-from tablewarden.operators.gate import LEDGER, Gate
-from tablewarden.operators.ordering import latest_per_key, top_per_group
-from tablewarden.sources.store import Store
+from tablewarden.operators.gate import LEDGER, ledger_view
+from tablewarden.operators.ordering import top_per_group
+from tablewarden.sources.store import MergedView, Store, latest_by, sums
 from tablewarden.streaming.runner import LiveTable, StreamJob, backfill, first_sightings
 from tablewarden.workspace import materialize
 
-_SIGHTING_COUNTS = ("n_rows", "n_variants", "n_loads")
-
-
-def _newest_dump(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, CITY.key, ["dump_id"], n_dumps=F.sum("n_dumps"))
-
+_DUMPED_CITIES = MergedView("city_updates", CITY.key, latest_by(["dump_id"], CITY.value_columns) | sums("n_dumps"))
 
-def _add_up_sightings(rows: DataFrame) -> DataFrame:
-    """Add the counts, and keep each id's first row and the first that differs from it.
+_SIGHTING_COUNTS = ("n_rows", "n_variants", "n_loads")
 
-    An id has at most two such rows per stored part, which bounds the list that is sorted here.
-    """
-    merged = rows.groupBy("id").agg(
-        *(F.sum(name).alias(name) for name in _SIGHTING_COUNTS),
-        F.sort_array(F.flatten(F.collect_list("earliest"))).alias("earliest"),
-    )
-    first = F.get("earliest", 0)
-    differing = F.filter("earliest", lambda sighting: sighting["variant"] != first["variant"])
-    return merged.withColumn("earliest", F.array_compact(F.array(first, F.get(differing, 0))))
+# An id keeps its first row and the first that differs from it. Two rows per stored part bound the list that is sorted.
+_SIGHTINGS = "sort_array(flatten(collect_list(earliest)))"
+_DIFFERING = f"filter({_SIGHTINGS}, sighting -> sighting.variant <> get({_SIGHTINGS}, 0).variant)"
+_CONFLICTS = MergedView(
+    "sightings",
+    CITY.key,
+    {**sums(*_SIGHTING_COUNTS), "earliest": f"array_compact(array(get({_SIGHTINGS}, 0), get({_DIFFERING}, 0)))"},
+    condition="n_variants > 1",
+    columns=["id", *_SIGHTING_COUNTS, "earliest[0].row_id AS first_row_id", "earliest[1].row_id AS conflict_row_id"],
+)
 
 
 class DumpedCities(StreamJob):
     """Judges each dump as it arrives, and merges the cities of valid ones into one table where later dumps win.
 
-    A dump must arrive whole: in one file or, unless batches are limited in size, in one folder that is moved into the
-    inbox. The ledger holds the status of every dump, so one that comes again in a later batch is ignored.
+    A dump must arrive whole: in one file, or in one folder that is moved into the inbox. The ledger holds the status of
+    every dump, so one that comes again in a later batch is ignored, unless it was refused and has been corrected.
     """
 
     source = "dump_lines"
-    tables = (LiveTable("city", CITY.key, _newest_dump), LiveTable(LEDGER))
+    tables = (LiveTable("city", _DUMPED_CITIES), LiveTable(LEDGER, ledger_view("dump_id", ["status"])))
+    needs_whole_deliveries = True
 
     def updates(self, batch: DataFrame, store: Store) -> dict[str, DataFrame]:
-        gate = Gate(store, GAZETTEER, delivery="dump_id", row_id="line_no")
-        judged = judge_dumps(gate.pending(batch), GAZETTEER)
-        cities = gate.admitted_rows(judged.frames, judged.valid_ids, "city")
-        sightings = cities.select(*CITY.columns, "dump_id", F.lit(1).alias("n_dumps"))
-        return {"city": _newest_dump(sightings), LEDGER: judged.verdicts}
+        if not (judged := judge_pending_dumps(batch, store, GAZETTEER)):
+            return {}
+        sightings = judged.admitted_rows(CITY).select(*CITY.columns, "dump_id", F.lit(1).alias("n_dumps"))
+        return {"city": _DUMPED_CITIES.merge(sightings), LEDGER: judged.ledger_entries(store)}
 
 
 class KeyConflicts(StreamJob):
@@ -61,7 +56,7 @@ class KeyConflicts(StreamJob):
     """
 
     source = "staged_city"
-    tables = (LiveTable("conflicts", CITY.key, _add_up_sightings),)
+    tables = (LiveTable("conflicts", _CONFLICTS),)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         keyed, variant = stream.where(F.isnotnull("id")), F.struct(*CITY.value_columns)
@@ -84,13 +79,6 @@ class KeyConflicts(StreamJob):
         )
         return {"conflicts": counts.join(earliest, "id")}
 
-    def result(self, store: Store) -> DataFrame:
-        conflicts = super().result(store).where(F.col("n_variants") > 1)
-        row_ids = F.col("earliest.row_id")
-        return conflicts.select(
-            "id", *_SIGHTING_COUNTS, row_ids[0].alias("first_row_id"), row_ids[1].alias("conflict_row_id")
-        )
-
 
 def stream_dump_loads(spark: SparkSession, data_dir: str, output: str | None = None, arrivals: int = 3) -> DataFrame:
     """Stream the dumps through validation into one city table, which has each id from the last valid dump with it."""

@@ -9,9 +9,10 @@ No watermark is used: rows count however late they arrive.
 
 from __future__ import annotations
 
+import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,47 +20,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewarden.gazetteer import SCHEMAS, DataFolder
+from tablewarden.operators.frames import union_all
 from tablewarden.session import runs_in_one_process, session_settings
 from tablewarden.sources.files import Folder
-from tablewarden.sources.store import Store
+from tablewarden.sources.store import MergedView, Store
 from tablewarden.workspace import scratch_folder, short_lived_scratch
 
 LAST_BATCH = "last_batch"
 
 
+class ChangedSourceError(RuntimeError):
+    """A backfill cannot go on, since its output was built from other files or in other arrivals."""
+
+
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table to which each batch only appends, so that a batch costs what it holds, not what the table holds.
+    """A table to which each batch only appends, so that a batch costs what it holds, not what the table holds.
 
-    If rows of later batches update earlier ones, `merge` reduces any rows to one per `key`. It must not depend on their
-    order or grouping. Reading applies it to the updated keys only.
+    If rows of later batches update earlier ones, the table is a `view`, and the batches append to its log of updates.
     """
 
     name: str
-    key: tuple[str, ...] = ()
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    view: MergedView | None = None
     max_parts: int = 64
 
-    def read(self, store: Store) -> DataFrame:
-        if self.merge is None or len(store.paths(self.name)) == 1:
-            return store.read(self.name)
-        base, updates = store.read(self.name, parts=slice(1)), store.read(self.name, parts=slice(1, None))
-        key = list(self.key)
-        updated = updates.select(*key).distinct()
-        merged = self.merge(base.join(updated, key, "left_semi").unionByName(updates))
-        return base.join(updated, key, "left_anti").unionByName(merged).select(*base.columns)
+    @property
+    def stored_name(self) -> str:
+        return self.view.updates if self.view else self.name
 
     def compact(self, store: Store) -> Store:
         """Once there are over `max_parts` parts, fold the newest into one.
 
         A part that outweighs all later ones is left alone, so a large table is not rewritten for a few small batches.
         """
-        if len(store.paths(self.name)) <= self.max_parts:
+        if len(store.paths(self.stored_name)) <= self.max_parts:
             return store
-        sizes = store.sizes(self.name)
+        sizes = store.sizes(self.stored_name)
         first = next((part for part, size in enumerate(sizes) if size <= sum(sizes[part + 1 :])), len(sizes) - 2)
-        rows = store.read(self.name, parts=slice(first, None))
-        return store.rewrite(self.name, first, self.merge(rows) if self.merge else rows)
+        rows = store.read(self.stored_name, parts=slice(first, None))
+        return store.rewrite(self.stored_name, first, self.view.merge(rows) if self.view else rows)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -74,10 +73,15 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 class StreamJob(ABC):
-    """A stream of the table `source` that keeps `tables` current."""
+    """A stream of the table `source` that keeps `tables` current, and `consults` any tables that don't change.
+
+    If it `needs_whole_deliveries`, files that arrive together must stay in one batch.
+    """
 
     source: str
     tables: Sequence[LiveTable]
+    consults: Sequence[str] = ()
+    needs_whole_deliveries = False
 
     def initial_rows(self) -> dict[str, DataFrame]:
         """What a new store starts with, by table name."""
@@ -93,7 +97,7 @@ class StreamJob(ABC):
 
     def result(self, store: Store) -> DataFrame:
         """The current state, as readers see it."""
-        return self.tables[0].read(store)
+        return store.read(self.tables[0].name)
 
     def start(
         self, spark: SparkSession, inbox: str, output: str, every: str | None = None, batch_bytes: int | None = None
@@ -101,11 +105,13 @@ class StreamJob(ABC):
         """Follow the Parquet files under `inbox`, going on from the progress stored in `output`.
 
         With an interval such as `1 minute` as `every`, it runs until stopped; otherwise until it has caught up.
-        `batch_bytes` cuts a backlog into batches of about that size.
+        `batch_bytes` cuts a backlog into batches of about that size, and so is refused if deliveries must stay whole.
         """
+        if batch_bytes and self.needs_whole_deliveries:
+            raise ValueError(f"batches of {self.source} cannot be limited in size, as that could cut a delivery apart")
         store = Store.open(spark, output)
         if store.version == 0:
-            store.publish(self.initial_rows(), notes={LAST_BATCH: -1})
+            self._append(store, self.initial_rows(), -1)
         elif store.notes.get(LAST_BATCH) != -1 and not Folder(spark, output).has("_checkpoint"):
             raise RuntimeError(f"{output} holds tables but no checkpoint, so the stream cannot tell what is new")
         reader = spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", True)
@@ -130,31 +136,43 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
             return
         with short_lived_scratch(batch.sparkSession):
-            store = store.publish(append=self.updates(batch, store), notes={LAST_BATCH: number})
+            store = self._append(store, self.updates(batch, store), number)
         for table in self.tables:
             store = table.compact(store)
 
+    def _append(self, store: Store, updates: dict[str, DataFrame], number: int) -> Store:
+        changed = [table for table in self.tables if table.name in updates]
+        return store.publish(
+            append={table.stored_name: updates[table.name] for table in changed},
+            views={table.name: table.view for table in changed if table.view},
+            notes={LAST_BATCH: number},
+        )
+
 
 def backfill(
     job: StreamJob, data: DataFolder, output: str | None, arrivals: int, arrive_together: Sequence[str]
 ) -> DataFrame:
-    """Feed a stored table through a stream job and return its result, to build or rebuild the job's tables.
+    """Feed a stored table through a stream job and return its result, to build the job's tables.
 
     The rows are dealt into `arrivals` deliveries by a hash of the columns `arrive_together`, so in no useful order. The
     stream is stopped after each delivery and restarted from its checkpoint for the next. A backfill that was itself
-    stopped goes on where it was.
+    stopped goes on where it was. Raises `ChangedSourceError` if the input files or `arrivals` are no longer the same.
     """
     spark, rows = data.spark, data.read(job.source)
     folder = Folder(spark, output or scratch_folder(spark, "output"))
     inbox = Folder(spark, f"{folder.path}/inbox")
     inbox.make()
+    origin = json.dumps({"job": type(job).__name__, "files": _files_fingerprint(job, data), "arrivals": arrivals})
     if not folder.has("backlog"):
         draft = f"backlog-{uuid.uuid4().hex[:8]}"
         dealt = rows.withColumn("arrival", F.pmod(F.xxhash64(*arrive_together), arrivals))
         dealt.write.partitionBy("arrival").parquet(f"{folder.path}/{draft}")
         if not folder.has(f"{draft}/arrival=0"):
             rows.where(F.lit(False)).write.parquet(f"{folder.path}/{draft}/arrival=0")
+        folder.add_text(f"{draft}/origin.json", origin)
         folder.move(draft, "backlog")
+    if not folder.has("backlog/origin.json") or folder.read_text("backlog/origin.json") != origin:
+        raise ChangedSourceError(f"{folder.path} was built from other input or arrivals; rebuild in a new folder")
     for arrival in range(arrivals):
         if folder.has(f"backlog/arrival={arrival}"):
             folder.move(f"backlog/arrival={arrival}", f"inbox/arrival-{arrival}")
@@ -162,6 +180,13 @@ def backfill(
     return job.result(Store.open(spark, folder.path))
 
 
+def _files_fingerprint(job: StreamJob, data: DataFolder) -> int | None:
+    """Changes whenever a file of the job's input tables is added, removed or rewritten. No column is read."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    files = union_all(data.read(name).select(file) for name in (job.source, *job.consults))
+    return files.distinct().agg(F.bit_xor("file")).first()[0]
+
+
 def _state_partitions(spark: SparkSession) -> int:
     """Every partition writes state files in every batch, so a single machine gets no more of them than it has cores."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

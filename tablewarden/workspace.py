@@ -10,8 +10,9 @@ import io
 import tempfile
 import threading
 import uuid
+import weakref
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -25,6 +26,7 @@ _RUN_FOLDER = f"tablewarden-{uuid.uuid4().hex}"
 _made_by_application: set[tuple[str, str]] = set()
 _shipped_to_application: set[str] = set()
 _shipping = threading.Lock()
+_folder_of: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -33,12 +35,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_step_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, store them in scratch space, and return the stored table."""
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once, store them in scratch space, and return the stored table.
+
+    A filter on the columns `partition_by` then reads only its own files.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free tables that `materialize` returned and that nothing will read again."""
+    for table in stored:
+        Folder(table.sparkSession, _folder_of.pop(table)).remove()
+
+
+def superseding(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """`materialize` the next state of a loop, and `release` the one that it was computed from."""
+    following = materialize(rows)
+    release(stored)
+    return following
 
 
 @contextmanager

@@ -101,6 +101,24 @@ def change(change_id: int, row: Row, op: str = "save", batch_id: int | None = No
     return {**row, **times, "change_id": change_id, "batch_id": batch_id or change_id, "op": op}
 
 
+def dump_text(**tables: list[Row]) -> str:
+    """A complete dump with one block per given table."""
+    lines = []
+    for name, rows in tables.items():
+        columns = GAZETTEER[name].columns
+        lines.append(f"COPY {name} ({', '.join(columns)}) FROM stdin;")
+        lines += ["\t".join(dump_field(row[column]) for column in columns) for row in rows] + ["\\."]
+    return "\n".join([*lines, "COMMIT;"])
+
+
+def dump_lines(texts: dict[int, str]) -> list[Row]:
+    return [
+        {"dump_id": dump_id, "line_no": line_no, "raw": raw}
+        for dump_id, text in texts.items()
+        for line_no, raw in enumerate(text.encode().split(b"\n"), start=1)
+    ]
+
+
 def _odd_city(rng: random.Random, city_id: int | None, code: str) -> Row:
     texts = {"name": rng.choice(TEXTS), "district": rng.choice(TEXTS[::4])}
     return city(city_id, code, **texts, population=rng.choice(POPULATIONS))

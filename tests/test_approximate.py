@@ -32,7 +32,7 @@ def is_near(estimate, exact):
 
 
 def test_distinct_counts(data):
-    groups = city_groups(data)
+    groups = {("all", ""): [], **city_groups(data)}
     found = approximate.approx_distinct_counts(data.spark, data.path).collect()
     assert len({row[:3] for row in found}) == len(found) == 4 * len(groups)
     for level, code, column, n_rows, n_distinct in found:

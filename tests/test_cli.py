@@ -17,7 +17,8 @@ def test_every_job_is_a_command():
 def test_a_written_dump_loads_back_and_can_be_counted_and_exported(spark, small_dir, tmp_path, capsys):
     dumped, loaded, exported = (str(tmp_path / name) for name in ("dumped", "loaded", "exported"))
     assert main(["write_dump", small_dir, "--output", dumped]) == 0
-    assert main(["load", *Store.open(spark, dumped).paths("dump"), loaded, "--dump-id", "1"]) == 0
+    assert main(["backup", small_dir, dumped]) == 0
+    assert main(["load", dumped, loaded]) == 0
     for table in GAZETTEER:
         source = DataFolder(spark, small_dir).read(table.name)
         assert rows_of(Store.open(spark, loaded).read(table.name).drop("dump_id")) == rows_of(source)

@@ -4,13 +4,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tablewarden import Field, TableSpec
-from tablewarden.gazetteer import CITY, DataFolder
+from tablewarden.gazetteer import CITY, COUNTRY, COUNTRY_LANGUAGE, GAZETTEER, DataFolder
 from tablewarden.plans.changes.applying import apply_city_changes
-from tablewarden.plans.storage.database import sync_changes
+from tablewarden.plans.storage.database import dumps_to_database, seed_database, sync_changes
 from tablewarden.plans.storage.named_tables import add_new_rows
 from tablewarden.sources import catalog
 from tablewarden.sources.jdbc import SETTINGS_PREFIX, SqlDatabase
-from tests.comparing import rows_of
+from tests.comparing import in_order, rows_of
+from tests.made_up import TEXTS, city, country, dump_lines, dump_text, language, write_tables
 
 NOTE = TableSpec("note", (Field("id", "bigint"), Field("body", "string", comment="it's \\ text")), key=("id",))
 
@@ -30,12 +31,12 @@ def table_names(database):
 
 
 def test_every_row_is_read_once_however_the_ranges_fall(spark, hostile_dir, database):
-    city = DataFolder(spark, hostile_dir).read("city")
-    database.replace(CITY, city)
-    for column, ranges in [(None, None), ("id", 7), ("population", 3)]:
+    cities = DataFolder(spark, hostile_dir).read("city")
+    database.replace(CITY, cities)
+    for column, ranges in [(None, None), ("id", 1), ("id", 7), ("population", 3)]:
         copy = database.read(CITY, column, ranges)
-        assert copy.rdd.getNumPartitions() == (ranges or 1)
-        assert (copy.dtypes, rows_of(copy)) == (city.dtypes, rows_of(city))
+        assert copy.rdd.getNumPartitions() == (ranges or database.max_connections)
+        assert (copy.dtypes, rows_of(copy)) == (cities.dtypes, rows_of(cities))
 
 
 def test_ranges_are_evenly_filled_despite_gaps_and_take_the_nulls(spark, database):
@@ -44,6 +45,63 @@ def test_ranges_are_evenly_filled_despite_gaps_and_take_the_nulls(spark, databas
     assert database.read(NOTE, "id", ranges=4).rdd.glom().map(len).collect() == [26, 25, 25, 25]
 
 
+def test_a_table_with_a_text_key_is_read_in_even_ranges(spark, database):
+    tag = TableSpec("tag", (Field("name", "string"),), key=("name",))
+    names = [(name,) for name in (*TEXTS, "it's", *(f"😀 shared beginning {number}" for number in range(800)))]
+    database.replace(tag, spark.createDataFrame(names, tag.ddl))
+    database.execute("INSERT INTO tag VALUES (NULL)")
+    copy = database.read(tag, ranges=4)
+    assert rows_of(copy) == in_order([*names, (None,)])
+    assert copy.rdd.glom().map(len).collect() == pytest.approx([len(names) / 4] * 4, rel=0.07)
+
+
+def test_a_database_made_from_dumps_has_the_winning_rows_and_enforces_the_rules(spark, database, tmp_path):
+    spoken = [language("É😀", name) for name in ("Alish", "Alish ", "alish")]
+    dumps = {
+        1: dump_text(country=[country("É😀", 1), country("BBB")], city=[city(1, "BBB"), city(2, "BBB")]),
+        2: dump_text(country=[country("É😀", 2, code2="E")], city=[city(2, "É😀", name="New ")], country_language=spoken),
+        3: dump_text(country=[country("BBB", name="Refused")], city=[city(1, "ZZZ")]),
+    }
+    data_dir = write_tables({"dump_lines": dump_lines(dumps)}, tmp_path)
+    expected = [("BBB", "AA", "Aland", "Asia", 9, None, 1, 100, 0), ("É😀 ", "E ", "Aland", "Asia", 9, "New ", 1, 100, 3)]
+    for _ in range(2):
+        assert rows_of(dumps_to_database(spark, data_dir, database)) == expected
+    assert sorted(table_names(database)) == GAZETTEER.names
+
+    refused = [
+        (CITY, city(7, "BBB", name=None), "NULL"),
+        (COUNTRY, country("CCC", continent="asia"), "COUNTRY_CONTINENT_CHECK"),
+        (CITY, city(1, "BBB"), "CITY_PKEY"),
+        (COUNTRY_LANGUAGE, language("É😀 ", "Alish "), "COUNTRY_LANGUAGE_PKEY"),
+        (CITY, city(7, "ZZZ"), "COUNTRY_FK"),
+        (COUNTRY, country("CCC", capital=7), "COUNTRY_CAPITAL_FKEY"),
+    ]
+    for table, row, rule in refused:
+        with pytest.raises(Py4JJavaError, match=rule):
+            database.append(table, spark.createDataFrame([row], table.ddl).coalesce(1))
+
+
+def test_a_failed_seed_leaves_all_earlier_tables_and_their_rules(spark, database, tmp_path):
+    def seed(name, code, with_rules):
+        tables = {"city": [city(1, name=name)], "country": [country("AAA", 1)], "country_language": [language(code)]}
+        seed_database(spark, write_tables(tables, tmp_path), database, with_rules)
+
+    seed("First", "AAA", with_rules=True)
+    seed("Second", "AAA", with_rules=False)
+    for with_rules in (True, False):
+        with pytest.raises(Py4JJavaError, match="COUNTRY_LANGUAGE_COUNTRY_CODE_FKEY"):
+            seed("Third", "ZZZ", with_rules)
+        assert rows_of(database.read(CITY).select("name")) == [("Second",)]
+    assert sorted(table_names(database)) == GAZETTEER.names
+
+
+def test_a_database_made_for_one_job_is_dropped_and_a_given_one_is_not(spark, database):
+    for given in (None, database):
+        with SqlDatabase.for_job(spark, given) as used:
+            used.replace(NOTE, notes(spark, (1, "a")))
+        assert used.has_table("note") == (given is not None)
+
+
 def test_replacing_and_appending_leave_no_work_table(spark, database):
     database.replace(NOTE, notes(spark, (1, "old"), (2, "old")))
     database.replace(NOTE, notes(spark, (2, None), (3, "")))

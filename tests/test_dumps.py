@@ -1,5 +1,7 @@
 """Dump files, restarts and round trips. The dumps are made up, and some are corrupted on purpose."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,12 +10,13 @@ from tablewarden.jobs import sql_for
 from tablewarden.operators.dump_blocks import completeness, data_lines, outline_dumps
 from tablewarden.operators.dump_rows import parse_lines, table_rows
 from tablewarden.operators.gate import LEDGER
-from tablewarden.plans.dumps import loading
+from tablewarden.plans.dumps import inspection, loading
 from tablewarden.session import session_settings
 from tablewarden.sources.dump_files import DUMP, read_dump_files, write_dump_files
 from tablewarden.sources.jdbc import storable
 from tablewarden.sources.store import Store
 from tests.comparing import assert_matches_sql, in_order, rows_of
+from tests.made_up import city, country, dump_lines, dump_text, write_tables
 
 
 def as_lines(spark, *dumps):
@@ -21,6 +24,10 @@ def as_lines(spark, *dumps):
     return spark.createDataFrame(rows, SCHEMAS["dump_lines"])
 
 
+def with_city(city_id, code="AAA", **values):
+    return dump_text(country=[country("AAA")], city=[city(city_id, code, **values)])
+
+
 def test_files_read_in_many_splits_keep_their_line_numbers_and_bytes(spark, tmp_path):
     lines = [b"" if number % 9 == 0 else b"%d \xe9\r" % number for number in range(3000)]
     (tmp_path / "17.sql").write_bytes(b"\n".join(lines) + b"\n")
@@ -98,3 +105,50 @@ def test_a_load_that_stops_before_a_commit_is_resumed_without_doubles(spark, hos
 
     loading.load_dumps(spark, hostile_dir, output)
     assert Store.open(spark, output).version == finished.version
+
+
+def test_every_dump_file_gets_a_status_or_a_warning(spark, tmp_path, caplog):
+    files = {"1.sql": with_city(1), "2.sql": "", "_4.sql": with_city(4), "a folder/5.sql": with_city(5), "_SUCCESS": ""}
+    for name, text in {**files, "a folder/deeper/.6.sql": with_city(6)}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    statuses = loading.load_dumps(spark, "", dumps=str(tmp_path))
+    assert rows_of(statuses) == [(1, "committed", 1, 1, 0), (2, "incomplete", 0, 0, 0), (5, "committed", 1, 1, 0)]
+    assert [Path(message).name for message in caplog.messages if "hidden" in message] == ["_4.sql", ".6.sql"]
+
+
+def test_a_corrected_dump_is_loaded_without_reading_the_published_rows(spark, store, monkeypatch):
+    def load(*dumps):
+        return loading.refresh_statistics(loading.publish_dumps(as_lines(spark, *dumps), Store.open(spark, store.folder)))
+
+    first = load(with_city(1), with_city(2)[:-1], with_city(3, "ZZZ"))
+    assert rows_of(first.read(LEDGER)) == [(0, "committed"), (1, "incomplete"), (2, "orphan")]
+    old_parts, read_paths = {path for name in GAZETTEER.names for path in first.paths(name)}, []
+    with monkeypatch.context() as patch:
+        reader, read = type(spark.read), type(spark.read).load
+        patch.setattr(reader, "load", lambda self, paths, *rest: read_paths.extend(paths) or read(self, paths, *rest))
+        second = load(with_city(9), with_city(2, name="Al"), with_city(3, "ZZZ"))
+    assert read_paths and old_parts.isdisjoint(read_paths)
+    assert rows_of(second.read(LEDGER)) == [(0, "committed"), (1, "committed"), (2, "orphan")]
+    assert rows_of(second.read("city").select("dump_id", "id")) == [(0, 1), (1, 2)]
+    statistics = second.read(loading.STATISTICS).where("column_name IN ('name', 'gnp')")
+    expected = [("city", "name", 2, 0, 2, 3.5), ("country", "gnp", 2, 1, 0, None), ("country", "name", 2, 0, 1, 5)]
+    assert rows_of(statistics) == expected
+
+    third = load(with_city(9), with_city(9), with_city(3, None))
+    assert rows_of(third.read(LEDGER))[2] == (2, "bad_row")
+    assert (third.version, third.paths("city")) == (second.version + 1, second.paths("city"))
+
+
+def test_the_restart_rehearsal_abandons_files_and_can_be_repeated(spark, tmp_path, output):
+    data_dir = write_tables({"dump_lines": dump_lines({7: with_city(1)})}, tmp_path)
+    for _ in range(2):
+        assert rows_of(loading.load_dumps_restart(spark, data_dir, output)) == [(7, 1, "Alder", "AAA", "Vale", 100)]
+    assert len(list(Path(output, "city").iterdir())) == len(Store.open(spark, output).paths("city")) + 1
+
+
+def test_a_parent_with_a_misfit_outside_its_key_orphans_nothing(spark, tmp_path):
+    countries = [country("AAA", population="many"), country("BBBB")]
+    dump = dump_text(country=countries, city=[city(1), city(2, "BBB"), city(1), city("x", "ZZZ")])
+    found = inspection.dump_key_violations(spark, write_tables({"dump_lines": dump_lines({1: dump})}, tmp_path))
+    assert rows_of(found) == [(1, 7, "city", "country_fk", "BBB", None), (1, 8, "city", "city_pkey", "1", 6)]

@@ -16,6 +16,7 @@ ON_GAZETTEER = [name for name in WITH_SQL if name != "validate_order_tables"]
 AT_RISK_WHEN_EMPTY = [
     "analyze_tables",
     "audit_response_fields",
+    "backup_and_restore",
     "candidate_keys",
     "cascade_delete_plan",
     "check_not_null",
@@ -24,9 +25,12 @@ AT_RISK_WHEN_EMPTY = [
     "daily_country_totals",
     "delete_all_rows",
     "delete_city_by_id",
+    "dumps_to_database",
+    "export_city_arrays",
     "find_city_by_id",
     "histogram_bounds",
     "load_dumps",
+    "promote_dumps",
     "seed_database",
     "stream_change_counts",
     "verify_dump",

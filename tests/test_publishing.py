@@ -1,11 +1,16 @@
 """What the jobs leave in their output folders, and what a second run does to it. The rows are made up."""
 
 import json
+import os
+import shutil
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+import tablewarden
 from tablewarden import Check, DatabaseSpec, Field, ForeignKey, Store, TableSpec
 from tablewarden.gazetteer import API_COUNTRY, CITY, COUNTRY, GAZETTEER, DataFolder
 from tablewarden.jobs import JOBS
@@ -39,8 +44,49 @@ def test_own_tables_are_published_only_while_they_keep_their_rules(spark, store)
 
     valid = [(1, 1, None, 50), (1, 2, 1, 18)]
     invalid = [(1, 2, 1, 17), (2, 5, 1, None), (None, 9, 77, 30)]
-    assert publish(valid) == (valid, {"staff_not_null": 0, "adult": 0, "staff_pkey": 0, "boss_fk": 0})
-    assert publish(valid + invalid) == (valid, {"staff_not_null": 1, "adult": 1, "staff_pkey": 3, "boss_fk": 1})
+    broken = {"staff_not_null": 1, "staff_types": 0, "adult": 1, "staff_pkey": 3, "boss_fk": 1}
+    assert publish(valid) == (valid, dict.fromkeys(broken, 0))
+    assert publish(valid + invalid) == (valid, broken)
+
+
+@pytest.mark.parametrize(
+    ("schema", "rows", "broken"),
+    [
+        ("id string, code string, size int", [("1", "A", 1), ("01", "B", 1)], {"item_pkey": 2}),
+        ("id string, code string, size int", [("1", "TOOLONG", 1)], {"item_types": 1}),
+        ("id string, code string, size int", [("1", "A", 40_000), ("2", None, None)], {"item_types": 1}),
+        ("id double, code int, size string", [(1.5, 1, "1"), (2.0, 1, "x")], {"item_types": 2, "item_pkey": 1}),
+        ("id string, code string, size double", [(" 01", "A", 3.0)], {}),
+    ],
+)
+def test_the_rules_are_checked_on_the_rows_as_they_would_be_stored(spark, store, schema, rows, broken):
+    item = TableSpec("item", (Field("id", "bigint"), Field("code", "string", width=3), Field("size", "smallint")), ("id",))
+    after, counts = publish_if_valid(store, {"item": spark.createDataFrame(rows, schema)}, DatabaseSpec((item,)))
+    assert {rule: count for rule, count in counts.first().asDict().items() if count} == broken
+    assert after.version == 0 if broken else rows_of(after.read("item")) == [(1, "A  ", 3)]
+
+
+def test_the_packaged_rules_are_found_in_a_zip_file(tmp_path):
+    package = Path(tablewarden.__file__).parent
+    archive = shutil.make_archive(str(tmp_path / "library"), "zip", package.parent, package.name)
+    script = "from tablewarden.plans.staging import own_tables as m; print('.zip' in m.__file__, *m.order_rules().names)"
+    environment = os.environ | {"PYTHONPATH": archive}
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=tmp_path, env=environment, text=True)
+    assert printed.split() == ["True", "customer", "orders", "lineitem"]
+
+
+def test_a_corrected_load_is_judged_again_and_a_published_one_is_not(spark, tmp_path, output):
+    def publish(*cities):
+        staged = {
+            "staged_city": [{**row, "row_id": load, "load_id": load} for load, row in enumerate(cities)],
+            "staged_country": [{**country("AAA"), "row_id": load, "load_id": load} for load in range(len(cities))],
+        }
+        report = JOBS["publish_staged_loads"](spark, write_tables(staged, tmp_path), output)
+        return rows_of(report.groupBy("load_id", "published").sum("violations"))
+
+    assert publish(city(1), city(2, "ZZZ")) == [(0, True, 0), (1, False, 1)]
+    assert publish(city(1, "ZZZ"), city(2)) == [(0, True, 0), (1, True, 0)]
+    assert rows_of(Store.open(spark, output).read("city").select("id", "country_code")) == [(1, "AAA"), (2, "AAA")]
 
 
 def test_later_runs_add_only_new_loads(spark, hostile_dir, store):
@@ -89,14 +135,15 @@ def test_a_refused_batch_is_quarantined_whole(spark, tmp_path, output):
     ("code", "population", "published"), [("AAA", 5, True), ("AAA", 2**31, False), ("NEW", 5, False)]
 )
 def test_saved_countries_are_published_only_if_all_are_valid(spark, tmp_path, output, code, population, published):
-    save = change(1, country(code, population=population))
+    save = change(1, country(code, population=population, code2="B"))
     data_dir = write_tables({"country": [country("AAA", 7)], "country_changes": [save]}, tmp_path)
-    JOBS["save_countries"](spark, data_dir, output)
+    assert JOBS["save_countries"](spark, data_dir, output).where(F.col("code") == code).first().code2 == "B"
     store = Store.open(spark, output)
     assert "country_candidate" in store
     assert ("country" in store) == published
     if published:
-        assert [row.asDict() for row in store.read("country").collect()] == [country("AAA", 7, population=5)]
+        [row] = store.read("country").collect()
+        assert row.asDict() == country("AAA", 7, population=5, code2="B ")
         assert store.read("country").dtypes == [(field.name, field.type) for field in COUNTRY.fields]
 
 
@@ -124,6 +171,16 @@ def test_a_new_export_takes_the_place_of_the_last(spark, small_dir, tmp_path, ou
     assert objects == [{"code": "AAA", "code2": "NA", "name": 'É "x"\n', "continent": "Asia", "population": 0}]
 
 
+def test_city_pages_are_stored_as_bare_arrays(spark, tmp_path, output):
+    cities = [city(3), city(1, name="two\nlines"), city(2), city(4, "BBB")]
+    pages = JOBS["export_city_arrays"](spark, write_tables({"city": cities}, tmp_path), output, page_size=2)
+    [folder] = Store.open(spark, output).paths("city_pages")
+    lines = sorted(line for path in Path(folder).glob("*.txt") for line in path.read_text().splitlines())
+    assert list(map(json.loads, lines)) == [cities[1:3], cities[:1], cities[3:]]
+    numbers = [("AAA", 1), ("AAA", 2), ("BBB", 1)]
+    assert rows_of(pages.select("country_code", "page_no", "body")) == [(*n, line) for n, line in zip(numbers, lines)]
+
+
 @pytest.mark.parametrize(("arrays", "layout"), [(False, "{}\n\n{}\n<html>\n"), (True, "[\n {},\n {}\n]")])
 def test_json_files_are_read_as_lines_or_as_arrays(spark, tmp_path, arrays, layout):
     (tmp_path / "countries.json").write_text(layout.format('{"code": "AAA", "population": "7"}', '{"population": 7}'))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tablewarden.cli import main
 from tablewarden.gazetteer import DataFolder
 from tablewarden.jobs import JOBS, sql_for
 from tablewarden.operators.gate import LEDGER
@@ -14,8 +15,9 @@ from tablewarden.sources.store import Draft, Store
 from tablewarden.streaming.changes import CountryChangeScreen, CurrentCities, HourlyChangeCounts
 from tablewarden.streaming.clients import LatestCards, LookupAnswers
 from tablewarden.streaming.deliveries import DumpedCities
-from tablewarden.streaming.runner import LAST_BATCH, LiveTable, backfill
-from tests.comparing import assert_matches_sql
+from tablewarden.streaming.runner import LAST_BATCH, ChangedSourceError, LiveTable, backfill
+from tests.comparing import assert_matches_sql, rows_of
+from tests.made_up import change, city, country, write_tables
 
 
 @pytest.fixture
@@ -71,7 +73,7 @@ def test_compaction_keeps_the_result_and_bounds_the_parts(data, output):
     job.tables = [dataclasses.replace(table, max_parts=2) for table in job.tables]
     result = backfill(job, data, output, arrivals=3, arrive_together=["change_id"])
     assert_matches_sql(result, sql_for(JOBS["stream_city_changes"]), data.path)
-    assert len(Store.open(data.spark, output).paths("city")) <= 2
+    assert len(Store.open(data.spark, output).paths("city_updates")) <= 2
 
 
 def test_compaction_leaves_a_large_part_alone(spark, store):
@@ -101,3 +103,27 @@ def test_a_store_without_its_checkpoint_is_not_continued(spark, store, tmp_path)
     store.publish(notes={LAST_BATCH: 4})
     with pytest.raises(RuntimeError, match="no checkpoint"):
         LatestCards().start(spark, str(tmp_path), store.folder)
+
+
+def test_a_batch_limit_that_could_cut_a_dump_apart_is_refused_before_anything_is_written(spark, tmp_path, output):
+    with pytest.raises(ValueError, match="cut a delivery apart"):
+        DumpedCities().start(spark, str(tmp_path), output, batch_bytes=1)
+    assert not Path(output).exists()
+
+
+def test_every_reader_sees_each_live_city_once_and_a_changed_source_is_refused(spark, tmp_path, output, capsys):
+    changes = [change(1, city(1, name="Second")), change(2, city(1, name="Third")), change(3, city(2), op="delete")]
+    tables = {"country": [country("AAA")], "city": [city(1), city(2), city(3)], "city_changes": changes}
+    data_dir = write_tables(tables, tmp_path)
+    JOBS["stream_city_changes"](spark, data_dir, output, arrivals=2)
+    live = [(1, "Third", "AAA", "Vale", 100, 2), (3, "Alder", "AAA", "Vale", 100, None)]
+    assert rows_of(Store.open(spark, output).read("city")) == live
+    assert main(["count", output, "--table", "city"]) == 0
+    assert capsys.readouterr().out == "2 villes\n"
+
+    with pytest.raises(ChangedSourceError):
+        JOBS["stream_city_changes"](spark, data_dir, output, arrivals=1)
+    write_tables({**tables, "city_changes": changes[:1]}, tmp_path)
+    with pytest.raises(ChangedSourceError):
+        JOBS["stream_city_changes"](spark, data_dir, output, arrivals=2)
+    assert rows_of(Store.open(spark, output).read("city")) == live

@@ -4,7 +4,9 @@ import random
 import re
 
 from tablewarden.functions.encoding import REPLACEMENT
+from tablewarden.operators import text_repair
 from tablewarden.operators.text_repair import repair_text
+from tablewarden.workspace import materialize
 from tests.comparing import in_order, rows_of
 
 
@@ -20,3 +22,19 @@ def test_any_pattern_of_damage_is_matched_as_by_comparing_all_pairs(spark):
         fitting = list(filter(re.compile(name.replace(REPLACEMENT, ".")).fullmatch, intact))
         expected.append((number, "name", name, len(fitting), fitting[0] if len(fitting) == 1 else None))
     assert rows_of(repair_text(rows, "id", ["name"], ["code"])) == in_order(expected)
+
+
+def test_the_work_on_long_names_with_a_shared_beginning_grows_about_linearly(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(text_repair, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+
+    def intermediate_rows(n_names):
+        rng = random.Random(3)
+        intact = ["Краснооктябрьский " + "".join(rng.choices("абвгдежзиклмнопрстуфхцчшщ", k=15)) for _ in range(n_names)]
+        damaged = [re.sub(r"\w", lambda own: REPLACEMENT if rng.random() < 0.1 else own[0], name) for name in intact]
+        rows = spark.createDataFrame(list(enumerate(damaged + intact)), ["id", "name"]).coalesce(1)
+        stored.clear()
+        assert all(row.repaired == intact[row.id] for row in repair_text(rows, "id", ["name"], []).collect())
+        return sum(table.count() for table in stored)
+
+    assert intermediate_rows(3000) < 1.5 * 10 * intermediate_rows(300)

@@ -6,8 +6,8 @@ from contextlib import closing
 
 import pytest
 
-from tablewarden.gazetteer import CITY, CONTINENTS, DataFolder
-from tablewarden.plans.changes.transactions import replay_transactions
+from tablewarden.gazetteer import CITY, CITY_LOGS, CONTINENTS, COUNTRY_LOGS, GAZETTEER, DataFolder
+from tablewarden.plans.changes.transactions import country_removals, replay_transactions
 from tablewarden.sources.store import Store
 from tests.comparing import in_order, rows_of
 from tests.made_up import change, city, country, language, write_tables
@@ -91,6 +91,17 @@ def test_on_sample_tables(spark, medium_dir, output):
     assert_replays_like_a_database(spark, medium_dir, output)
 
 
+def test_on_the_sample_logs_of_all_callers(spark, medium_dir, tmp_path, output):
+    def rows(*names):
+        return [row.asDict() for name in names for row in DataFolder(spark, medium_dir).read(name).collect()]
+
+    tables = {name: rows(name) for name in GAZETTEER.names}
+    merged = write_tables({**tables, "city_changes": rows(*CITY_LOGS), "country_changes": rows(*COUNTRY_LOGS)}, tmp_path)
+    remaining = {row[0] for row in assert_replays_like_a_database(spark, merged, output)["country"]}
+    removed = {row.code for row in country_removals(spark, medium_dir).collect() if row.removed_at}
+    assert removed == {row["code"] for row in tables["country"]} - remaining != set()
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_on_hostile_tables(spark, hostile_dir, output):
     assert_replays_like_a_database(spark, hostile_dir, output)
@@ -118,6 +129,9 @@ def test_removals_that_hinge_on_one_another(spark, tmp_path, output):
     final = assert_replays_like_a_database(spark, write_tables(tables, tmp_path), output)
     assert [row[0] for row in final["country"]] == ["DDD", "EEE"]
     assert [row[:3] for row in final["city"]] == [(4, "Alder", "EEE")]
+    gone = [("AAA", 2, 0, 3, 1), ("BBB", 2, 1, 5, 0), ("CCC", 1, 0, 7, 0)]
+    staying = [("DDD", 1, 1, None, 0), ("EEE", 1, 1, None, 0)]
+    assert rows_of(country_removals(spark, str(tmp_path)).drop("removed_at")) == gone + staying
 
 
 def test_a_missing_capital_blocks_deletes_only_once_it_is_saved(spark, tmp_path, output):
