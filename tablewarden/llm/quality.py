@@ -7,6 +7,7 @@ shard of the examples, and the shards' parameters are averaged between passes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -22,7 +23,10 @@ from tablewarden.workspace import materialize, ship_library
 
 NGRAM_LENGTHS = (3, 4, 5)
 
-_N_SHARDS = 8
+# Averaging shards with fewer examples than this leaves the model unsure. The limit on shards bounds what is collected.
+_EXAMPLES_PER_SHARD = 1500
+_MAX_SHARDS = 32
+
 _SLICE_BYTES = 1 << 17
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -54,8 +58,9 @@ class QualityModel:
 
         The result does not depend on how the tables are partitioned. Without any example, all texts score 0.5.
         """
-        sample = labelled_sample(docs, clean_labels(labels), max_rows)
-        sample = materialize(sample.withColumn("shard", F.pmod(F.hash("doc_id"), _N_SHARDS)))
+        sample = materialize(labelled_sample(docs, clean_labels(labels), max_rows))
+        n_shards = min(math.ceil(sample.count() / _EXAMPLES_PER_SHARD), _MAX_SHARDS) or 1
+        sample = sample.withColumn("shard", F.pmod(F.hash("doc_id"), n_shards)).repartitionById(n_shards, "shard")
         model = cls(np.zeros((dimensions << bucket_bits) + 2 * dimensions + 2, np.float32), bucket_bits, dimensions)
         model._layers()[1][:] = np.random.default_rng(0).normal(size=(2, dimensions))
         rates = np.linspace(learning_rate, 0, passes * epochs_per_pass, endpoint=False)
@@ -86,9 +91,8 @@ class QualityModel:
             model._descend(shard.sort_by("doc_id"), rates)
             return pa.table({"shard": shard["shard"][:1], "parameters": [model.parameters.tobytes()]})
 
-        shards = sample.repartitionById(_N_SHARDS, "shard").groupBy("shard")
         ship_library(sample.sparkSession)
-        results = sorted(shards.applyInArrow(descend, "shard int, parameters binary").collect())
+        results = sorted(sample.groupBy("shard").applyInArrow(descend, "shard int, parameters binary").collect())
         start.destroy()
         learned = [np.frombuffer(result.parameters, np.float32) for result in results] or [self.parameters]
         return replace(self, parameters=sum(learned) / len(learned))
