@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tablewarden.llm.tasks import offsets_of, ranges, word_hashes
+from tablewarden.llm.tasks import hashes_of, offsets_of, ranges, split_words
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,8 @@ class Similarity:
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The shingles of each text with A-Z lower-cased. Fewer than `width` words make one shingle."""
-    hashes, bounds = word_hashes(pc.ascii_lower(texts))
+    vocabulary, numbers, bounds = split_words(pc.ascii_lower(texts))
+    hashes = hashes_of(vocabulary)[numbers]
     # Word hashes are random already, so an odd factor per place is enough to hash a run of them.
     factors = np.array([xxhash.xxh3_64_intdigest(b"", place) | 1 for place in range(width)], np.uint64).view(np.int64)
     n_runs = max(0, len(hashes) - width + 1)

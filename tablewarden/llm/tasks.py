@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import uuid
@@ -77,15 +78,19 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, list[int]]:
-    """A 64-bit hash of every word, as ASCII white space separates them, and where each text's words begin and end."""
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[int]]:
+    """Cut at ASCII white space: the distinct words, each word's number among them, and where each text's words lie."""
     pieces = pc.ascii_split_whitespace(texts)
-    words = pieces.flatten().cast(pa.large_binary())
+    words = pieces.flatten().cast(pa.large_string())
     filled = pc.binary_length(words).to_numpy() > 0
     coded = words.dictionary_encode()
-    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, values_of(coded.dictionary)), np.uint64)
-    hashes = vocabulary.view(np.int64)[coded.indices.to_numpy()[filled]]
-    return hashes, offsets_of(filled)[pieces.offsets.to_numpy()].tolist()
+    return coded.dictionary, coded.indices.to_numpy()[filled], offsets_of(filled)[pieces.offsets.to_numpy()].tolist()
+
+
+def hashes_of(words: pa.Array, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each word's bytes."""
+    hashes = map(xxhash.xxh3_64_intdigest, values_of(words.cast(pa.large_binary())), itertools.repeat(seed))
+    return np.fromiter(hashes, np.uint64).view(np.int64)
 
 
 def task_file(folder: str, suffix: str) -> str:

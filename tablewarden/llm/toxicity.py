@@ -6,8 +6,9 @@ the gains of a document's best windows into a probability, with a threshold that
 
 A toxic document may differ from an ordinary one in a few words only, so two sources of noise are kept out:
 
-* Texts are compressed as a code of eight bytes per word. A harmless word then can't match a part of a toxic one.
-* The dictionaries are trained by contrast. Both hold the most frequent words, and each adds those that set its class
+* Each word is compressed as two codes of a fixed size, for its stem and for itself. A new form of a toxic word then
+  matches by its stem, but a harmless word can't match any other part of one.
+* The dictionaries are trained by contrast. Both hold the most frequent codes, and each adds those that set its class
   apart. Zstandard's own trainer picks by frequency alone, and the chance differences of its picks drown the signal.
 """
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 import heapq
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,13 +29,24 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm.bloom import BloomFilter
 from tablewarden.llm.corpus import spread, texts_of
-from tablewarden.llm.tasks import Batches, binary_array, flat_bytes, list_array, map_batches, slices, word_hashes
+from tablewarden.llm.tasks import (
+    Batches,
+    binary_array,
+    flat_bytes,
+    hashes_of,
+    list_array,
+    map_batches,
+    slices,
+    split_words,
+)
 from tablewarden.llm.training import clean_labels, labelled_sample
 from tablewarden.workspace import materialize
 
-_CODE_BYTES = 8
-_BEST_WINDOWS = 3
+_CODE_BYTES = 16
+_STEM_LETTERS = 4
+_BEST_WINDOWS = 8
 _MIN_RATE_RATIO = 20
+_WRONG_LABELS = 0.01
 _SLICE_BYTES = 4 << 20
 _PUNCTUATION_TO_BLANKS = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
 
@@ -51,26 +63,26 @@ class Dictionaries:
     window_words: int
 
     @classmethod
-    def train(cls, sample: DataFrame, dictionary_words: int, window_words: int) -> Dictionaries:
-        """Train on a `labelled_sample`. A word is counted once for each text that uses it."""
-        schema = "doc_id bigint, label int, words array<bigint>, claims array<bigint>"
+    def train(cls, sample: DataFrame, dictionary_codes: int, window_words: int) -> Dictionaries:
+        """Train on a `labelled_sample`. A text counts once for each of its distinct words, and for that word's stem."""
+        schema = "doc_id bigint, label int, codes array<bigint>, claims array<bigint>"
         texts = _without_copies(materialize(map_batches(sample, _describe, schema)))
-        uses = texts.select("label", F.explode("words").alias("word")).groupBy("word")
+        uses = texts.select("label", F.explode("codes").alias("code")).groupBy("code")
         counts = materialize(uses.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
-        n_words, n_toxic, n_ordinary = counts.agg(F.count("*"), F.sum("toxic"), F.sum("ordinary")).first()
+        n_codes, n_toxic, n_ordinary = counts.agg(F.count("*"), F.sum("toxic"), F.sum("ordinary")).first()
         toxic_share = ((n_toxic or 0) + 1) / ((n_toxic or 0) + (n_ordinary or 0) + 2)
-        is_toxic = _sets_apart("toxic", "ordinary", toxic_share, n_words)
-        is_ordinary = _sets_apart("ordinary", "toxic", 1 - toxic_share, n_words)
+        is_toxic = _sets_apart("toxic", "ordinary", toxic_share, n_codes)
+        is_ordinary = _sets_apart("ordinary", "toxic", 1 - toxic_share, n_codes)
 
         def most_used(condition: Column, count: int) -> bytes:
             """The most used go last, where matches cost least. Parts have a fixed size, to keep offsets comparable."""
-            chosen = counts.where(condition).orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "word").limit(count)
-            codes = np.array([row.word for row in reversed(chosen.collect())], "<i8")
-            return codes.tobytes().rjust(count * _CODE_BYTES, b"\0") + bytes(_CODE_BYTES)
+            chosen = counts.where(condition).orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "code").limit(count)
+            codes = np.array([row.code for row in reversed(chosen.collect())], np.int64)
+            return _spelled(codes).tobytes().rjust(count * _CODE_BYTES, b"\0") + bytes(_CODE_BYTES)
 
-        n_common = dictionary_words // 8
+        n_common = dictionary_codes // 8
         common = most_used(~is_toxic & ~is_ordinary, n_common)
-        toxic, ordinary = (most_used(own, dictionary_words - n_common) + common for own in (is_toxic, is_ordinary))
+        toxic, ordinary = (most_used(own, dictionary_codes - n_common) + common for own in (is_toxic, is_ordinary))
         return cls(toxic, ordinary, window_words)
 
     def measure(self, texts: DataFrame) -> DataFrame:
@@ -80,10 +92,12 @@ class Dictionaries:
 
     def _measure(self, batches: Batches) -> Batches:
         as_toxic, as_ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        step = self.window_words * _CODE_BYTES
+        step = 2 * _CODE_BYTES * self.window_words
         for texts in slices(batches, "text", _SLICE_BYTES):
             best_gains, sizes = [], []
-            for codes in map(np.ndarray.tobytes, _word_codes(texts["text"])):
+            codes_of_word, worded = _coded_words(texts["text"])
+            spellings = _spelled(codes_of_word)
+            for codes in (spellings.take(words, axis=0).tobytes() for words in worded):
                 windows = (codes[start : start + step] + _WINDOW_TAIL for start in range(0, len(codes), step))
                 gains = [len(as_ordinary(window)) - len(as_toxic(window)) for window in windows]
                 best_gains.append(sum(max(0, gain) for gain in heapq.nlargest(_BEST_WINDOWS, gains)))
@@ -104,7 +118,7 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_rows: int = 30_000,
-        dictionary_words: int = 8192,
+        dictionary_codes: int = 8192,
         window_words: int = 32,
     ) -> ToxicityModel:
         """Learn from the documents that `labels` (`doc_id`, `label`) marks as toxic (1) or ordinary (0).
@@ -114,7 +128,7 @@ class ToxicityModel:
         example they are 0.5.
         """
         labels, hashed_id = clean_labels(labels), F.xxhash64("doc_id")
-        dictionaries = Dictionaries.train(labelled_sample(docs, labels, max_rows), dictionary_words, window_words)
+        dictionaries = Dictionaries.train(labelled_sample(docs, labels, max_rows), dictionary_codes, window_words)
         _, labelled = BloomFilter.of(labels, hashed_id).split(spread(texts_of(docs)), hashed_id)
         # Gains are bounded by the window size, so this table has a few thousand cells at most.
         cells = dictionaries.measure(labelled).join(labels, "doc_id").groupBy("gain", "size", "label").count()
@@ -131,20 +145,29 @@ class ToxicityModel:
         return measured.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "gain")
 
 
-def _word_codes(texts: pa.Array) -> Iterator[np.ndarray]:
+def _coded_words(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A row with the two codes of each distinct word, and each text as the numbers of its words' rows."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     plain = binary_array(data.tobytes().translate(_PUNCTUATION_TO_BLANKS), offsets)
-    hashes, bounds = word_hashes(plain.view(pa.large_string()))
-    return (hashes[start:end].astype("<i8", copy=False) for start, end in itertools.pairwise(bounds))
+    vocabulary, numbers, bounds = split_words(plain.view(pa.large_string()))
+    stems = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS)
+    codes_of_word = np.column_stack([hashes_of(stems, seed=1), hashes_of(vocabulary)])
+    return codes_of_word, [numbers[start:end] for start, end in itertools.pairwise(bounds)]
+
+
+def _spelled(codes: np.ndarray) -> np.ndarray:
+    """Each code and its complement. Referring to a match takes five bytes, so a shorter code would save little."""
+    return np.stack([codes, ~codes], axis=-1).astype("<i8", copy=False)
 
 
 def _describe(batches: Batches) -> Batches:
-    """Each text's distinct `words`, and its `claims`: the four smallest hashes of its passages of eight words."""
+    """The `codes` of each text's distinct words, and its `claims`: the four least hashes of its runs of eight words."""
     for texts in slices(batches, "text", _SLICE_BYTES):
-        codes = list(_word_codes(texts["text"]))
-        claims = [np.sort(sums[8:] - sums[:-8])[:4] for sums in map(np.cumsum, codes)]
-        words = [np.unique_counts(each).values for each in codes]
-        described = {"words": list_array(words, np.int64), "claims": list_array(claims, np.int64)}
+        codes_of_word, worded = _coded_words(texts["text"])
+        running_sums = (np.cumsum(codes_of_word[words, 1]) for words in worded)
+        claims = [np.sort(sums[8:] - sums[:-8])[:4] for sums in running_sums]
+        codes = [codes_of_word[np.unique_counts(words).values].ravel() for words in worded]
+        described = {"codes": list_array(codes, np.int64), "claims": list_array(claims, np.int64)}
         yield pa.record_batch({"doc_id": texts["doc_id"], "label": texts["label"], **described})
 
 
@@ -155,15 +178,15 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(later), "doc_id", "left_anti")
 
 
-def _sets_apart(own: str, other: str, own_share: float, n_words: int) -> Column:
-    """Whether a word is far more common in one class, by a likelihood ratio that none of `n_words` reaches by luck."""
+def _sets_apart(own: str, other: str, own_share: float, n_codes: int) -> Column:
+    """Whether a code is far more common in one class, by a likelihood ratio that none of `n_codes` reaches by luck."""
     total = F.col(own) + F.col(other)
 
     def surprise(column: str, share: float) -> Column:
         return F.when(F.col(column) > 0, F.col(column) * F.log(F.col(column) / (total * share))).otherwise(0)
 
     far_more_common = F.col(own) / own_share >= _MIN_RATE_RATIO * F.col(other) / (1 - own_share)
-    return far_more_common & (surprise(own, own_share) + surprise(other, 1 - own_share) > math.log1p(n_words))
+    return far_more_common & (surprise(own, own_share) + surprise(other, 1 - own_share) > math.log1p(n_codes))
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
@@ -181,17 +204,25 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 
 
 def _calibrate(cells: np.ndarray) -> tuple[float, float, float]:
-    """Ridge logistic regression by Newton's method, on rows of gain, size, label and count."""
+    """Ridge logistic regression by Newton's method, on rows of evidence, size, label and count.
+
+    It allows for a few wrong labels, which would otherwise flatten the curve and leave mildly toxic texts in doubt.
+    """
     inputs, labels, counts = np.column_stack([np.ones(len(cells)), cells[:, :2]]), cells[:, 2], cells[:, 3]
+    if_toxic = np.where(labels == 1, 1 - _WRONG_LABELS, _WRONG_LABELS)
+
+    def chances(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of being toxic, and of getting the given label."""
+        toxic = np.exp(-np.logaddexp(0, -inputs @ weights))
+        return toxic, toxic * if_toxic + (1 - toxic) * (1 - if_toxic)
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = inputs @ weights
-        return counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + weights @ weights / 2
+        return weights @ weights / 2 - counts @ np.log(chances(weights)[1])
 
     best = np.zeros(3)
-    for _ in range(50):
-        predicted = np.exp(-np.logaddexp(0, -inputs @ best))
-        curvature = (inputs.T * counts * predicted * (1 - predicted)) @ inputs + np.eye(3)
-        step = np.linalg.solve(curvature, inputs.T @ (counts * (labels - predicted)) - best)
+    for _ in range(100):
+        toxic, labelled_so = chances(best)
+        curvature = (inputs.T * counts * toxic * (1 - toxic)) @ inputs + np.eye(3)
+        step = np.linalg.solve(curvature, inputs.T @ (counts * toxic * (if_toxic / labelled_so - 1)) - best)
         best = min((best + step / 2**halvings for halvings in range(12)), key=loss)
     return tuple(best.tolist())

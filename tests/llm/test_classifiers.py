@@ -11,6 +11,7 @@ from tablewarden.llm.quality import QualityModel
 from tablewarden.llm.toxicity import ToxicityModel
 from tablewarden.llm.training import clean_labels, labelled_sample
 from tests.comparing import in_order, rows_of
+from tests.conftest import sample_folder
 from tests.llm.made_up import LABELS, odd_documents, prose, table, with_clashing_columns, with_clashing_values, words
 
 INSULTS = ["gronk", "snarfle", "blurgh"]
@@ -38,18 +39,37 @@ def model(request, spark, examples):
 
 
 @pytest.mark.parametrize(("job", "column", "n_folds", "fold", "threshold"), JOBS)
-def test_held_out_documents_are_classified_well(spark, medium_dir, job, column, n_folds, fold, threshold):
-    scored = job(spark, medium_dir).collect()
-    assert len({row.doc_id for row in scored}) == len(scored) == jobs.read_table(spark, medium_dir, "documents").count()
+def test_every_document_gets_a_fold_a_score_and_a_prediction(spark, small_dir, job, column, n_folds, fold, threshold):
+    scored = job(spark, small_dir).collect()
+    assert len({row.doc_id for row in scored}) == len(scored) == jobs.read_table(spark, small_dir, "documents").count()
     for row in scored:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % n_folds == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
-    truth = dict(jobs.read_labels(spark, medium_dir, column).collect())
+
+
+def assert_nine_in_ten_of_each_label_are_right(predictions, labels):
+    truth = dict(labels.collect())
     for label in (0, 1):
-        hits = [row.predicted == label for row in scored if row.held_out and truth.get(row.doc_id) == label]
+        hits = [predicted == label for doc_id, predicted in predictions if truth.get(doc_id) == label]
         assert sum(hits) >= 0.9 * len(hits) > 0
 
 
+def test_held_out_quality_is_predicted_well(spark, medium_dir):
+    predictions = jobs.quality_scores(spark, medium_dir).where("held_out").select("doc_id", "predicted").collect()
+    assert_nine_in_ten_of_each_label_are_right(predictions, jobs.read_labels(spark, medium_dir, "quality"))
+
+
+def test_held_out_toxicity_is_predicted_well(spark):
+    """Toxic documents are rare and some labels are wrong, so each third of the largest sample is held out in turn."""
+    data_dir, predictions = sample_folder("sf0.1"), []
+    docs, labels = jobs.read_table(spark, data_dir, "documents"), jobs.read_labels(spark, data_dir, "toxic")
+    for fold in range(3):
+        held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == fold
+        scored = ToxicityModel.fit(docs, labels.where(~held_out)).score(docs.where(held_out))
+        predictions += scored.select("doc_id", F.col("score") >= jobs.TOXICITY_THRESHOLD).collect()
+    assert_nine_in_ten_of_each_label_are_right(predictions, labels)
+
+
 @pytest.mark.parametrize(("job", "column", "n_folds", "fold"), [case[:4] for case in JOBS])
 def test_held_out_labels_and_other_columns_do_not_affect_scores(spark, small_dir, tmp_path, job, column, n_folds, fold):
     held_out = F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
@@ -63,7 +83,7 @@ def test_held_out_labels_and_other_columns_do_not_affect_scores(spark, small_dir
 
 def test_every_odd_row_gets_the_score_of_its_text(spark, model, odd_corpus):
     documents = odd_documents()
-    alone = dict(model.score(table(spark, enumerate(text for _, text in documents)).coalesce(1)).select(0, 1).collect())
+    alone = dict(model.score(table(spark, enumerate(text for _, text in documents)).coalesce(1)).drop("gain").collect())
     assert all(0 <= score <= 1 for score in alone.values()) and alone[0] == alone[1]
     expected = in_order((doc_id, round(alone[place], 5)) for place, (doc_id, _) in enumerate(documents))
     assert in_order((row.doc_id, round(row.score, 5)) for row in model.score(odd_corpus).collect()) == expected
@@ -77,6 +97,14 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert rows_of(scored.select("doc_id", F.col("score") > 0.5)) == [(0, False), (1, True)]
 
 
+def test_new_forms_of_toxic_words_are_caught_and_words_that_end_like_them_are_not(spark, examples):
+    documents, labels = examples
+    model, rng = ToxicityModel.fit(table(spark, documents), table(spark, labels, LABELS)), random.Random(3)
+    texts = [f"{prose(rng, 10)} {forms * 3}" for forms in ("Gronks, snarfling blurghy! ", "agronk unsnarfle ablurgh ")]
+    scored = model.score(table(spark, enumerate(texts)))
+    assert rows_of(scored.select("doc_id", F.col("score") >= 0.7)) == [(0, True), (1, False)]
+
+
 @pytest.mark.parametrize("kind", [QualityModel, ToxicityModel])
 def test_empty_tables(spark, empty_corpus, kind):
     untrained = kind.fit(empty_corpus, table(spark, [], LABELS))
