@@ -4,8 +4,9 @@ A token folder holds one file of blocks per range of ids, and the Parquet table
 where each block lies. A block holds whole documents and can be checked and decoded alone. Its numbers are
 little-endian:
 
-    header      "TWT1", vocabulary size, documents, ids, CRC-32 of the ids, CRC-32 of the body (4 bytes each)
+    header      "TWT1", vocabulary size, documents, ids, CRC-32 of the ids (4 bytes each)
     body        each document's id (8 bytes), number of ids (4) and whether its id is null (1), then the coded ids
+    trailer     CRC-32 of the header and the body (4)
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ from tablewarden.sources.files import Folder
 from tablewarden.workspace import materialize
 
 _MAGIC = b"TWT1"
-_HEADER = struct.Struct("<4s5I")
+_HEADER = struct.Struct("<4s4I")
+_TRAILER = struct.Struct("<I")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("without_id", "?")])
 
 _SLICE_BYTES = 16 << 20
@@ -104,18 +106,20 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
 
 
 def pack_block(documents: np.ndarray, ids: np.ndarray, n_symbols: int) -> bytes:
-    body = documents.tobytes() + range_coder.encode(ids, n_symbols)
-    return _HEADER.pack(_MAGIC, n_symbols, len(documents), len(ids), _checksum(ids), zlib.crc32(body)) + body
+    header = _HEADER.pack(_MAGIC, n_symbols, len(documents), len(ids), _checksum(ids))
+    content = header + documents.tobytes() + range_coder.encode(ids, n_symbols)
+    return content + _TRAILER.pack(zlib.crc32(content))
 
 
 def unpack_block(block: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The block's table of documents, and their ids."""
-    if len(block) < _HEADER.size or not block.startswith(_MAGIC):
+    if len(block) < _HEADER.size + _TRAILER.size or not block.startswith(_MAGIC):
         raise DamagedBlockError("no block begins here")
-    _, n_symbols, n_documents, n_ids, ids_checksum, body_checksum = _HEADER.unpack_from(block)
-    body = block[_HEADER.size :]
-    if zlib.crc32(body) != body_checksum:
+    content = block[: -_TRAILER.size]
+    if not block.endswith(_TRAILER.pack(zlib.crc32(content))):
         raise DamagedBlockError("the block's bytes don't match their checksum")
+    _, n_symbols, n_documents, n_ids, ids_checksum = _HEADER.unpack_from(content)
+    body = content[_HEADER.size :]
     documents = np.frombuffer(body, _DOCUMENT, n_documents)
     ids = range_coder.decode(body[documents.nbytes :], n_ids, n_symbols)
     if _checksum(ids) != ids_checksum:
