@@ -21,7 +21,7 @@ from datetime import datetime, timezone
 from functools import partial
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -83,11 +83,16 @@ def normalise_archives(spark: SparkSession, source: str, folder: str, level: int
 
     Records keep their bytes, and an archive that has several members already is taken too. Returns each new `archive`
     with `n_records` and `error`: a damaged one keeps the records before the damage, which `error` then describes.
+    An empty file is reported as damaged too, and not written.
     """
     Folder(spark, folder).make_empty()
-    paths = spark.read.format("binaryFile").load(source, pathGlobFilter=f"*{ARCHIVE_SUFFIX}").select("path")
+    files = spark.read.format("binaryFile").load(source, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
     schema = "archive string, n_records bigint, error string"
-    return materialize(map_batches(paths, partial(_normalise, folder, level), schema))
+    report = materialize(map_batches(files.select("path"), partial(_normalise, folder, level), schema))
+    # Spark lists an empty file, but gives it no row.
+    listed = pa.array([f"{folder}/{unquote(posixpath.basename(uri))}" for uri in files.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"archive": listed})).join(report, "archive", "left_anti")
+    return report.union(empty.select("archive", F.lit(0), F.lit("the file is empty")))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
