@@ -5,8 +5,8 @@ WITH rules(verdict, site, prefix) AS (VALUES
 parts AS (
     SELECT row_number() OVER () AS place, page_id,
            regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS written,
-           translate(written.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-           written.path AS path
+           translate(written['host'], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           written['path'] AS path
     FROM pages
 )
 SELECT page_id, host, path, site || prefix AS rule, coalesce(verdict, 'allow') AS verdict
