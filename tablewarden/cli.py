@@ -48,8 +48,9 @@ _SAVE_HELP = "write the result there as Parquet instead of showing its first row
 _SOURCE_HELP = "a Parquet path, a store folder, or `database` for the one in spark.tablewarden.jdbc.url"
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, more_jobs: Sequence[Job] = ()) -> int:
+    """Run one command. `more_jobs` become commands too, beside the library's own."""
+    options = build_parser(more_jobs).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablewarden").setLevel(logging.INFO)
     spark = build_session(master=options.master, settings=dict(options.conf))
@@ -58,12 +59,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (UnknownKeyError, ReferencedKeyError, ConcurrentPublishError, ChangedSourceError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
-    if getattr(options, "output", None):
-        _print_contents(Store.open(spark, options.output))
+    if getattr(options, "output", None) and (store := Store.open(spark, options.output)).version:
+        _print_contents(store)
     return 0
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(more_jobs: Sequence[Job] = ()) -> ArgumentParser:
     parser = ArgumentParser(prog="tablewarden", description="Load, validate, change and publish related tables.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting as NAME=VALUE")
@@ -120,8 +121,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("table", nargs="?")
     command.add_argument("--version", type=int, help="by default the latest")
 
-    for name, job in JOBS.items():
-        command = add(name, run_job, job)
+    for job in (*JOBS.values(), *more_jobs):
+        command = add(job.__name__, run_job, job)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help=_DATA_HELP)
         command.add_argument("--save", metavar="PATH", help=_SAVE_HELP)
