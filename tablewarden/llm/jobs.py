@@ -136,6 +136,20 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), Similarity(threshold=0.85, width=5))
 
 
+JOBS = (
+    exact_dedup,
+    suffix_array_dedup,
+    toxicity_scores,
+    url_verdicts,
+    warc_round_trip,
+    quality_scores,
+    sentencepiece_samples,
+    token_file_round_trip,
+    benchmark_contamination,
+    minhash_near_dedup,
+)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
