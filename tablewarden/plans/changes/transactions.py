@@ -159,7 +159,7 @@ def _split_city_log(changes: DataFrame, tables: Frames, requests: DataFrame) ->
 def _settle(
     tables: Frames, requests: DataFrame, committed: DataFrame, contested: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The countries with `removed_at`, and the contested changes with their verdicts. No pass reads any other change."""
+    """The countries with `removed_at`, and the contested changes with their verdicts. No pass reads other changes."""
     known = _known_placements(requests, tables["city"], committed, contested)
 
     def judge_after(assumed: DataFrame, removals: DataFrame) -> tuple[DataFrame, DataFrame]:

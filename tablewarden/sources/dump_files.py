@@ -44,7 +44,8 @@ def read_dump_files(spark: SparkSession, paths: str | list[str], dump_id: int |
     An empty file, and a dump whose parts are not all there in full, are read as one empty line, so a load finds them
     incomplete. Hidden files, as uploads often are until they finish, are not read but logged.
     """
-    folders = [folder for path in ([paths] if isinstance(paths, str) else paths) for folder in _dump_folders(spark, path)]
+    paths = [paths] if isinstance(paths, str) else paths
+    folders = [folder for path in paths for folder in _dump_folders(spark, path)]
     text = spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
     # The ids are consecutive within a split but may differ between runs, so they are fixed before they are used twice.
     lines = materialize(

@@ -10,7 +10,6 @@ from tablewarden.gazetteer import API_COUNTRY, DataFolder
 from tablewarden.operators.frames import Frames
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.json_records import read_records
-from tablewarden.operators.ordering import latest_per_key
 from tablewarden.sources.store import MergedView, Store, latest_by
 from tablewarden.streaming.runner import LiveTable, StreamJob, backfill, first_sightings
 from tablewarden.workspace import materialize

@@ -56,10 +56,10 @@ def test_a_table_with_a_text_key_is_read_in_even_ranges(spark, database):
 
 
 def test_a_database_made_from_dumps_has_the_winning_rows_and_enforces_the_rules(spark, database, tmp_path):
-    spoken = [language("É😀", name) for name in ("Alish", "Alish ", "alish")]
+    said = [language("É😀", name) for name in ("Alish", "Alish ", "alish")]
     dumps = {
         1: dump_text(country=[country("É😀", 1), country("BBB")], city=[city(1, "BBB"), city(2, "BBB")]),
-        2: dump_text(country=[country("É😀", 2, code2="E")], city=[city(2, "É😀", name="New ")], country_language=spoken),
+        2: dump_text(country=[country("É😀", 2, code2="E")], city=[city(2, "É😀", name="New ")], country_language=said),
         3: dump_text(country=[country("BBB", name="Refused")], city=[city(1, "ZZZ")]),
     }
     data_dir = write_tables({"dump_lines": dump_lines(dumps)}, tmp_path)

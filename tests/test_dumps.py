@@ -119,7 +119,8 @@ def test_every_dump_file_gets_a_status_or_a_warning(spark, tmp_path, caplog):
 
 def test_a_corrected_dump_is_loaded_without_reading_the_published_rows(spark, store, monkeypatch):
     def load(*dumps):
-        return loading.refresh_statistics(loading.publish_dumps(as_lines(spark, *dumps), Store.open(spark, store.folder)))
+        loaded = loading.publish_dumps(as_lines(spark, *dumps), Store.open(spark, store.folder))
+        return loading.refresh_statistics(loaded)
 
     first = load(with_city(1), with_city(2)[:-1], with_city(3, "ZZZ"))
     assert rows_of(first.read(LEDGER)) == [(0, "committed"), (1, "incomplete"), (2, "orphan")]

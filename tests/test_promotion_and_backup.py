@@ -30,7 +30,8 @@ TABLES = {
 
 
 def lines_of(spark, *dump_ids):
-    return spark.createDataFrame(dump_lines({each: DUMPS[each] for each in dump_ids}), SCHEMAS["dump_lines"]).coalesce(1)
+    lines = dump_lines({dump_id: DUMPS[dump_id] for dump_id in dump_ids})
+    return spark.createDataFrame(lines, SCHEMAS["dump_lines"]).coalesce(1)
 
 
 def assert_serves_the_winners(store):
@@ -116,8 +117,8 @@ def test_a_backup_is_one_script_that_restores_only_with_all_its_bytes(spark, sto
     cut = [{**parts, name: content[:-1]} for name, content in parts.items()]
     lacking = [{other: content for other, content in parts.items() if other != name} for name in parts]
     for number, variant in enumerate([parts, *cut, *lacking]):
-        (tmp_path / "copies" / str(number)).mkdir(parents=True)
+        (copy := tmp_path / "copies" / str(number)).mkdir(parents=True)
         for name, content in variant.items():
-            (tmp_path / "copies" / str(number) / name).write_bytes(content.replace(own_id, b"%d" % (int(own_id) + number)))
+            (copy / name).write_bytes(content.replace(own_id, b"%d" % (int(own_id) + number)))
     statuses = rows_of(loading.load_dumps(spark, "", dumps=str(tmp_path / "copies")).drop("dump_id"))
     assert statuses == [("committed", len(TEXTS), 1, 2), *[("incomplete", 0, 0, 0)] * 2 * len(parts)]

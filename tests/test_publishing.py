@@ -60,7 +60,8 @@ def test_own_tables_are_published_only_while_they_keep_their_rules(spark, store)
     ],
 )
 def test_the_rules_are_checked_on_the_rows_as_they_would_be_stored(spark, store, schema, rows, broken):
-    item = TableSpec("item", (Field("id", "bigint"), Field("code", "string", width=3), Field("size", "smallint")), ("id",))
+    fields = (Field("id", "bigint"), Field("code", "string", width=3), Field("size", "smallint"))
+    item = TableSpec("item", fields, key=("id",))
     after, counts = publish_if_valid(store, {"item": spark.createDataFrame(rows, schema)}, DatabaseSpec((item,)))
     assert {rule: count for rule, count in counts.first().asDict().items() if count} == broken
     assert after.version == 0 if broken else rows_of(after.read("item")) == [(1, "A  ", 3)]
@@ -69,7 +70,7 @@ def test_the_rules_are_checked_on_the_rows_as_they_would_be_stored(spark, store,
 def test_the_packaged_rules_are_found_in_a_zip_file(tmp_path):
     package = Path(tablewarden.__file__).parent
     archive = shutil.make_archive(str(tmp_path / "library"), "zip", package.parent, package.name)
-    script = "from tablewarden.plans.staging import own_tables as m; print('.zip' in m.__file__, *m.order_rules().names)"
+    script = "import tablewarden.plans.staging.own_tables as m; print('.zip' in m.__file__, *m.order_rules().names)"
     environment = os.environ | {"PYTHONPATH": archive}
     printed = subprocess.check_output([sys.executable, "-c", script], cwd=tmp_path, env=environment, text=True)
     assert printed.split() == ["True", "customer", "orders", "lineitem"]

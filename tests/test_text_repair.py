@@ -30,7 +30,7 @@ def test_the_work_on_long_names_with_a_shared_beginning_grows_about_linearly(spa
 
     def intermediate_rows(n_names):
         rng = random.Random(3)
-        intact = ["Краснооктябрьский " + "".join(rng.choices("абвгдежзиклмнопрстуфхцчшщ", k=15)) for _ in range(n_names)]
+        intact = ["Краснооктябрьский " + "".join(rng.choices("абвгдежзиклмнопрстуфхцч", k=15)) for _ in range(n_names)]
         damaged = [re.sub(r"\w", lambda own: REPLACEMENT if rng.random() < 0.1 else own[0], name) for name in intact]
         rows = spark.createDataFrame(list(enumerate(damaged + intact)), ["id", "name"]).coalesce(1)
         stored.clear()

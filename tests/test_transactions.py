@@ -96,7 +96,8 @@ def test_on_the_sample_logs_of_all_callers(spark, medium_dir, tmp_path, output):
         return [row.asDict() for name in names for row in DataFolder(spark, medium_dir).read(name).collect()]
 
     tables = {name: rows(name) for name in GAZETTEER.names}
-    merged = write_tables({**tables, "city_changes": rows(*CITY_LOGS), "country_changes": rows(*COUNTRY_LOGS)}, tmp_path)
+    logs = {"city_changes": rows(*CITY_LOGS), "country_changes": rows(*COUNTRY_LOGS)}
+    merged = write_tables(tables | logs, tmp_path)
     remaining = {row[0] for row in assert_replays_like_a_database(spark, merged, output)["country"]}
     removed = {row.code for row in country_removals(spark, medium_dir).collect() if row.removed_at}
     assert removed == {row["code"] for row in tables["country"]} - remaining != set()
