@@ -130,7 +130,7 @@ class ToxicityModel:
         labels, hashed_id = clean_labels(labels), F.xxhash64("doc_id")
         dictionaries = Dictionaries.train(labelled_sample(docs, labels, max_rows), dictionary_codes, window_words)
         _, labelled = BloomFilter.of(labels, hashed_id).split(spread(texts_of(docs)), hashed_id)
-        # Gains are bounded by the window size, so this table has a few thousand cells at most.
+        # The size of the best windows bounds the gains, and so the cells of this table.
         cells = dictionaries.measure(labelled).join(labels, "doc_id").groupBy("gain", "size", "label").count()
         return cls(dictionaries, _calibrate(np.array(sorted(cells.collect()), float).reshape(-1, 4)))
 

@@ -69,7 +69,8 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCUMENTS) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    named = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema))
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

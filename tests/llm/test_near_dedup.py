@@ -43,7 +43,8 @@ def test_odd_rows(spark):
     assert rows_of(near_duplicates(docs)) == in_order(expected)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept) == in_order(with_clashing_values(row for row, (*_, stays) in zip(documents, expected) if stays))
+    staying = [row for row, (*_, stays) in zip(documents, expected) if stays]
+    assert rows_of(kept) == in_order(with_clashing_values(staying))
 
 
 def test_the_threshold_is_exact_and_only_ascii_case_and_spacing_are_ignored(spark):

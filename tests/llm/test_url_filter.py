@@ -21,7 +21,7 @@ PATTERNS = {"a": "a", "é": "é", "/": "/", ".": r"\.", "?": "[^/]", "*a": "[^/]
 )
 def test_the_automaton_finds_the_first_glob_that_matches(globs, texts):
     patterns = [re.compile("".join(map(PATTERNS.get, glob)), re.DOTALL) for glob in globs]
-    expected = [next((n for n, pattern in enumerate(patterns) if pattern.fullmatch(text)), len(globs)) for text in texts]
+    expected = [next((n for n, each in enumerate(patterns) if each.fullmatch(text)), len(globs)) for text in texts]
     assert GlobAutomaton(["".join(glob) for glob in globs]).first_match(texts).tolist() == expected
 
 
@@ -46,8 +46,8 @@ def test_the_longest_rule_for_a_site_wins(spark):
         ("http://a.com?to=http://b.net/fr/", "a.com", "", None, "allow"),
         *((url, "", "", None, "allow") for url in ("example.com/en/", "://", "", None, None)),
     ]
-    pages = table(spark, [(url, None, "own", "own") for url, *_ in cases], "url string, id int, rule string, host string")
-    judged = judge_urls(pages, SITE_RULES)
+    pages = [(url, None, "own", "own") for url, *_ in cases]
+    judged = judge_urls(table(spark, pages, "url string, id int, rule string, host string"), SITE_RULES)
     assert rows_of(judged.select("url", "host", "path", "rule", "verdict")) == in_order(cases)
     assert "id" in judged.columns
 

@@ -50,7 +50,8 @@ def test_one_stream_becomes_a_member_per_record_at_the_indexed_offsets(spark, tm
     data = Path(report.archive).read_bytes()
     assert list(members_of(data)) == records
     index = warc.read_index(spark, output)
-    assert [gzip.decompress(data[at : at + n]) for at, n in sorted(index.select("offset", "length").collect())] == records
+    places = sorted(index.select("offset", "length").collect())
+    assert [gzip.decompress(data[offset : offset + length]) for offset, length in places] == records
     assert rows_of(warc.read_records(index.where("url = 'urn:2'")).select("payload")) == [(contents[2],)]
 
 
