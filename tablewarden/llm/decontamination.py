@@ -15,9 +15,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.bloom import sparse_join
+from tablewarden.llm.bloom import BloomFilter, sparse_join
 from tablewarden.llm.corpus import ROW_KEY, keyed_texts, spread, text_or_empty, without_rows
-from tablewarden.operators.frames import union_all, with_costly_column
+from tablewarden.operators.frames import record, union_all, with_costly_column
 from tablewarden.operators.joins import lookup_join
 from tablewarden.workspace import materialize
 
@@ -47,14 +47,25 @@ def _contained(docs: DataFrame, items: DataFrame, threshold: float, width: int)
         raise ValueError(f"threshold must be in (0, 1] and width positive, not {threshold} and {width}")
     share = Fraction(threshold).limit_denominator(10_000)
     texts, shingled = keyed_texts(docs), materialize(_shingled(items, width))
-    candidates = materialize(_candidates(spread(texts), shingled, share))
-
-    pairs = lookup_join(candidates, shingled.drop("words"), ["item"], spread_by=ROW_KEY)
-    pairs = sparse_join(texts, materialize(pairs), ROW_KEY).withColumn("words", _words_of("text"))
-    shared = F.size(F.array_intersect(_shingle_set("words", F.col("width")), "shingles")).cast("bigint")
-    verified = with_costly_column(pairs, "n_shared", shared).where(F.col("n_shared") >= _needed("n_shingles", share))
-    containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
-    return verified.select(*ROW_KEY, "doc_id", "item_id", "n_shared", "n_shingles", containment).distinct()
+    pairs = _shared_shingles(texts, shingled, materialize(_candidates(spread(texts), shingled, share)))
+    verified = pairs.where(F.col("n_shared") >= _needed("n_shingles", share))
+    return verified.withColumn("containment", F.col("n_shared") / F.col("n_shingles")).distinct()
+
+
+def _shared_shingles(texts: DataFrame, shingled: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Count `n_shared` exactly for each candidate pair. A document is shingled once, however many items it may hold."""
+    items = F.collect_list(F.struct("item_id", "shingles", "n_shingles")).alias("items")
+    wanted = lookup_join(candidates, shingled, ["item"], spread_by=ROW_KEY).groupBy(*ROW_KEY, "width").agg(items)
+    _, suspects = BloomFilter.of(candidates, F.col("stamp")).split(texts, F.col("stamp"))
+    # The same few items recur in these rows, which compress so well that Spark would broadcast any number of them.
+    joined = suspects.join(wanted.hint("merge"), list(ROW_KEY)).withColumn("words", _words_of("text"))
+
+    def compared(item: Column) -> Column:
+        n_shared = F.size(F.array_intersect("own", item.shingles)).cast("bigint")
+        return record(item_id=item.item_id, n_shared=n_shared, n_shingles=item.n_shingles)
+
+    with_own = with_costly_column(joined, "own", _shingle_set("words", F.col("width")))
+    return with_own.select(*ROW_KEY, "doc_id", F.inline(F.transform("items", compared)))
 
 
 def _shingled(items: DataFrame, width: int) -> DataFrame:
