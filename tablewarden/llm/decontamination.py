@@ -91,10 +91,16 @@ def _candidates(texts: DataFrame, shingled: DataFrame, share: Fraction) -> DataF
 
 
 def _sketch_index(shingled: DataFrame, widths: list[int], share: Fraction) -> DataFrame:
-    """A row per `value` in an `item`'s sketch, with the number of them that a containing document must have."""
+    """A row per `value` in an `item`'s sketch, with the number of them that a containing document must have.
+
+    Hashes that several items share come last, or a document with their common phrase would meet every one of them.
+    """
     worded = shingled.select("item", "n_shingles", "width", "words")
     hashes = union_all(_one_row_per_shingle(worded.where(F.col("width") == width), width) for width in widths)
-    sorted_hashes = hashes.groupBy("item", "n_shingles").agg(F.sort_array(F.collect_set("value")).alias("values"))
+    hashes = hashes.distinct()
+    ranked = hashes.join(hashes.groupBy("value").count(), "value")
+    in_order = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
+    sorted_hashes = ranked.groupBy("item", "n_shingles").agg(in_order.alias("values"))
     partitioned = sorted_hashes.withColumn("largest", F.pow(F.lit(2), F.ceil(F.log2("n_shingles"))).cast("bigint"))
     sketch = F.slice("values", 1, (F.col("largest") - _needed("largest", share) + _SPARE_HASHES).cast("int"))
     min_hits = F.size(sketch) - (F.col("n_shingles") - _needed("n_shingles", share))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tablewarden.llm import decontamination
 from tablewarden.llm.decontamination import drop_contaminated, find_contamination
 from tests.comparing import in_order, rows_of
 from tests.llm.made_up import ITEMS, edited, odd_documents, prose, table, with_clashing_columns, with_clashing_values
@@ -46,6 +47,17 @@ def test_case_and_punctuation_hide_nothing_and_a_short_item_must_occur_whole(spa
     assert rows_of(found) == [(1, 1, 2, 2, 1.0), (2, 2, 1, 1, 1.0), (4, 3, 4, 5, 0.8)]
 
 
+def test_a_phrase_that_all_items_share_pairs_no_document_with_them(spark, monkeypatch):
+    rng, phrase = random.Random(2), "which one of the following four statements about this topic is true"
+    items = [(number, f"{phrase} w{number} {prose(rng, 20)}") for number in range(100)]
+    documents = [(0, items[7][1]), *((number, f"{phrase} {prose(rng, 20)}") for number in range(1, 100))]
+    hits, join = [], decontamination.sparse_join
+    monkeypatch.setattr(decontamination, "sparse_join", lambda *on, **how: hits.append(join(*on, **how)) or hits[0])
+    found = find_contamination(table(spark, documents), table(spark, items, ITEMS))
+    assert rows_of(found.select("doc_id", "item_id")) == [(0, 7)]
+    assert hits[0].count() < 20
+
+
 def test_odd_rows_in_both_tables(spark, odd_corpus):
     documents = odd_documents()
     (_, unowned), (_, repeated), (_, shared), (long_id, long) = (documents[place] for place in (6, 7, 9, -1))
