@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,14 +21,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.llm.bloom import sparse_join
 from tablewarden.llm.corpus import ROW_KEY, keyed_texts, spread
 from tablewarden.llm.suffix_sort import ANCHOR_BYTES, SUFFIX, Bucket, cut, padded, pick_suffixes
-from tablewarden.llm.tasks import Batches, flat_bytes, map_batches, slices, values_of
+from tablewarden.llm.tasks import Batches, flat_bytes, map_batches, offsets_of, slices, values_of
 from tablewarden.operators.frames import union_all
 from tablewarden.operators.ordering import earlier_rows
 from tablewarden.workspace import materialize
@@ -38,8 +37,12 @@ _SAMPLED_SEGMENT_BYTES = 1 << 10
 _SAMPLES_PER_BUCKET = 128
 _BUFFERED_BYTES = 32 << 20
 
+_BLOCKS = "suffixes binary, contexts binary, bucket int"
 _FOUND = "doc bigint, stamp bigint, start int, end int, digest binary"
 
+# Suffixes, each with its bytes from the anchor on, and with those around the anchor.
+_Suffixes = Iterator[tuple[np.ndarray, list[bytes], list[bytes]]]
+
 
 def remove_repeats(
     docs: DataFrame, length: int = 200, bucket_bytes: int = 32 << 20, max_buckets: int = 1 << 18
@@ -58,47 +61,62 @@ def remove_repeats(
     if not ANCHOR_BYTES <= length <= _SEGMENT_BYTES:
         raise ValueError(f"length must be between {ANCHOR_BYTES} and {_SEGMENT_BYTES}, not {length}")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    found = union_all(materialize(each.run(texts)) for each in _plan_passes(texts, length, bucket_bytes, max_buckets))
+    found = _Sort.sized_for(texts, length, bucket_bytes, max_buckets).run(texts)
     marked = sparse_join(texts, materialize(_maximal_spans(_repeated(found))), ROW_KEY, "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     n_bytes = F.octet_length("text").cast("bigint")
     return marked.select("doc_id", n_bytes.alias("n_bytes"), "spans", _outside_spans().alias("kept"))
 
 
-def _plan_passes(texts: DataFrame, length: int, bucket_bytes: int, max_buckets: int) -> list[_Pass]:
-    n_windows = texts.agg(F.sum(F.greatest(F.octet_length("text") - length + 1, F.lit(0)))).first()[0] or 1
-    n_suffixes = 2 * n_windows / (length - ANCHOR_BYTES + 2)
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(
-        math.ceil((n_windows + n_suffixes * length) / bucket_bytes),
-        min(partitions, math.ceil(n_suffixes / _SAMPLES_PER_BUCKET)),
-    )
-    n_passes = math.ceil(n_buckets / max_buckets)
-    sampled_share = min(1.0, n_buckets * _SAMPLES_PER_BUCKET / n_suffixes)
-    return [_Pass(length, number, n_passes, n_buckets // n_passes, sampled_share) for number in range(n_passes)]
-
-
 @dataclass(frozen=True)
-class _Pass:
-    """The sort of those suffixes whose leading bytes hash to `number`, out of `n_passes`."""
+class _Sort:
+    """A sort in `n_passes` of `n_buckets` each. A hash of its leading bytes tells in which pass a suffix takes part."""
 
     length: int
-    number: int
     n_passes: int
     n_buckets: int
     sampled_share: float
 
+    @classmethod
+    def sized_for(cls, texts: DataFrame, length: int, bucket_bytes: int, max_buckets: int) -> _Sort:
+        n_windows = texts.agg(F.sum(F.greatest(F.octet_length("text") - length + 1, F.lit(0)))).first()[0] or 1
+        n_suffixes = 2 * n_windows / (length - ANCHOR_BYTES + 2)
+        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = max(
+            math.ceil((n_windows + n_suffixes * length) / bucket_bytes),
+            min(partitions, math.ceil(n_suffixes / _SAMPLES_PER_BUCKET)),
+        )
+        n_passes = math.ceil(n_buckets / max_buckets)
+        return cls(length, n_passes, n_buckets // n_passes, min(1.0, n_buckets * _SAMPLES_PER_BUCKET / n_suffixes))
+
     def run(self, texts: DataFrame) -> DataFrame:
         """Spans that are repeated, and windows at the splitters, which alone have a `digest`."""
-        splitters = texts.sparkSession.sparkContext.broadcast(self._splitters(texts))
+        sampled = self._segments(texts, _SAMPLED_SEGMENT_BYTES, self.sampled_share)
+        sample = materialize(map_batches(sampled, self._sample, "suffix binary, pass int"), partition_by=["pass"])
         segments = self._segments(spread(texts), _SEGMENT_BYTES, 1.0)
-        blocks = map_batches(segments, partial(self._deal, splitters), "bucket int, suffixes binary, contexts binary")
+        if self.n_passes == 1:
+            return self._one_pass(segments, self._picked, sample)
+        # Stored by pass, so that the texts are read once however many passes there are.
+        dealt = map_batches(segments, partial(_deal, self._picked, self._pass_of), _BLOCKS)
+        stored = materialize(dealt.withColumnRenamed("bucket", "pass"), partition_by=["pass"])
+        shares = (F.col("pass") == number for number in range(self.n_passes))
+        return union_all(self._one_pass(stored.where(share), _unpacked, sample.where(share)) for share in shares)
+
+    def _one_pass(self, rows: DataFrame, suffixes_of: Callable[[Batches], _Suffixes], sample: DataFrame) -> DataFrame:
+        splitters = rows.sparkSession.sparkContext.broadcast(self._splitters(sample))
+
+        def bucket_of(suffixes: np.ndarray, strings: list[bytes]) -> np.ndarray:
+            keys = padded(strings, self.length)
+            first, last = (np.searchsorted(splitters.value, keys, side) for side in ("left", "right"))
+            return first + (suffixes["stamp"] + suffixes["anchor"]) % (last - first + 1)
 
         def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bucket = key[0].as_py()
             return self._search(splitters.value[max(0, bucket - 1) : bucket + 1], batches)
 
-        return blocks.repartitionById(len(splitters.value) + 1, "bucket").groupBy("bucket").applyInArrow(search, _FOUND)
+        blocks = map_batches(rows, partial(_deal, suffixes_of, bucket_of), _BLOCKS)
+        buckets = blocks.repartitionById(len(splitters.value) + 1, "bucket").groupBy("bucket")
+        return materialize(buckets.applyInArrow(search, _FOUND))
 
     def _segments(self, texts: DataFrame, n_windows: int, share: float) -> DataFrame:
         """Overlapping pieces of the texts, such that each window lies in exactly one. Keeps a `share` of them."""
@@ -110,55 +128,31 @@ class _Pass:
         piece = F.substring("text", F.col("start") + 1, n_windows + self.length - 1)
         return pieces.select(*ROW_KEY, "start", piece.alias("text"))
 
-    def _splitters(self, texts: DataFrame) -> np.ndarray:
-        """Spark sorts the sample, so only the splitters themselves are collected."""
-
-        def sample(batches: Batches) -> Batches:
-            for _, strings, _ in self._suffixes(batches):
-                yield pa.record_batch({"suffix": pa.array(strings, pa.binary())})
+    def _sample(self, batches: Batches) -> Batches:
+        for suffixes, strings, _ in self._picked(batches):
+            yield pa.record_batch({"suffix": pa.array(strings, pa.binary()), "pass": self._pass_of(suffixes, strings)})
 
-        segments = self._segments(texts, _SAMPLED_SEGMENT_BYTES, self.sampled_share)
-        sampled = materialize(map_batches(segments, sample, "suffix binary"))
-        stride = max(1, math.ceil(sampled.count() / self.n_buckets))
-        in_order = sampled.repartitionByRange(math.ceil(self.n_buckets / 1024), "suffix").sortWithinPartitions("suffix")
+    def _splitters(self, sample: DataFrame) -> np.ndarray:
+        """Spark sorts the sample, so only the splitters themselves are collected."""
+        stride = max(1, math.ceil(sample.count() / self.n_buckets))
+        in_order = sample.repartitionByRange(math.ceil(self.n_buckets / 1024), "suffix").sortWithinPartitions("suffix")
         place_in_partition = F.monotonically_increasing_id() % (1 << 33)
         chosen = in_order.withColumn("place", place_in_partition).where(F.col("place") % stride == 0)
         return np.sort(padded([bytes(row.suffix) for row in chosen.collect()], self.length))[1:]
 
-    def _suffixes(self, batches: Batches) -> Iterator[tuple[np.ndarray, list[bytes], list[bytes]]]:
-        """This pass's suffixes, each with its bytes from the anchor on, and with those around the anchor."""
+    def _picked(self, batches: Batches) -> _Suffixes:
         for segments in slices(batches, "text", _SEGMENT_BYTES):
             array, offsets = flat_bytes(segments["text"])
             data = array.tobytes()
             suffixes, segment = pick_suffixes(data, offsets, self.length)
-            if self.n_passes > 1:
-                leads = cut(data, suffixes["anchor"], suffixes["anchor"] + ANCHOR_BYTES)
-                mine = np.array([xxhash.xxh3_64_intdigest(lead) % self.n_passes == self.number for lead in leads])
-                suffixes, segment = suffixes[mine], segment[mine]
             anchors, ends = suffixes["anchor"].copy(), suffixes["anchor"] + suffixes["after"]
             suffixes["anchor"] = anchors + (segments["start"].to_numpy() - offsets[:-1])[segment]
             for name in ROW_KEY:
                 suffixes[name] = segments[name].to_numpy()[segment]
             yield suffixes, cut(data, anchors, ends), cut(data, anchors - suffixes["before"], ends)
 
-    def _deal(self, splitters: Broadcast, batches: Batches) -> Batches:
-        """Send the suffixes to their buckets. Where one goes depends on it alone, so a retried task does the same."""
-        waiting, n_bytes = defaultdict(lambda: (bytearray(), bytearray())), 0
-        for suffixes, strings, contexts in self._suffixes(batches):
-            keys = padded(strings, self.length)
-            first, last = (np.searchsorted(splitters.value, keys, side) for side in ("left", "right"))
-            buckets = first + (suffixes["stamp"] + suffixes["anchor"]) % (last - first + 1)
-            packed = suffixes.view(f"V{SUFFIX.itemsize}").tolist()
-            for bucket, suffix, context in zip(buckets.tolist(), packed, contexts):
-                block_suffixes, block_contexts = waiting[bucket]
-                block_suffixes += suffix
-                block_contexts += context
-            n_bytes += sum(map(len, contexts))
-            if n_bytes >= _BUFFERED_BYTES:
-                yield _compressed_blocks(waiting)
-                waiting.clear()
-                n_bytes = 0
-        yield _compressed_blocks(waiting)
+    def _pass_of(self, _: np.ndarray, strings: list[bytes]) -> np.ndarray:
+        return np.array([xxhash.xxh3_64_intdigest(each[:ANCHOR_BYTES]) % self.n_passes for each in strings], np.int32)
 
     def _search(self, splitters: np.ndarray, batches: Batches) -> Batches:
         blocks, decompress = pa.Table.from_batches(batches), zstandard.ZstdDecompressor().decompress
@@ -179,13 +173,42 @@ class _Pass:
         yield _spans(bucket.suffixes[after > 0], before[after > 0], after[after > 0])
 
 
+def _deal(
+    suffixes_of: Callable[[Batches], _Suffixes],
+    bucket_of: Callable[[np.ndarray, list[bytes]], np.ndarray],
+    batches: Batches,
+) -> Batches:
+    """Pack the suffixes into blocks by bucket. Where one goes depends on it alone, so a retried task does the same."""
+    waiting, n_bytes = defaultdict(lambda: (bytearray(), bytearray())), 0
+    for suffixes, strings, contexts in suffixes_of(batches):
+        packed = suffixes.view(f"V{SUFFIX.itemsize}").tolist()
+        for bucket, suffix, context in zip(bucket_of(suffixes, strings).tolist(), packed, contexts):
+            block_suffixes, block_contexts = waiting[bucket]
+            block_suffixes += suffix
+            block_contexts += context
+        n_bytes += sum(map(len, contexts))
+        if n_bytes >= _BUFFERED_BYTES:
+            yield _compressed_blocks(waiting)
+            waiting.clear()
+            n_bytes = 0
+    yield _compressed_blocks(waiting)
+
+
+def _unpacked(batches: Batches) -> _Suffixes:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        suffixes, data = np.frombuffer(decompress(block["suffixes"]), SUFFIX), decompress(block["contexts"])
+        bounds = offsets_of(suffixes["before"] + suffixes["after"])
+        yield suffixes, cut(data, bounds[:-1] + suffixes["before"], bounds[1:]), cut(data, bounds[:-1], bounds[1:])
+
+
 def _compressed_blocks(waiting: dict[int, tuple[bytearray, bytearray]]) -> pa.RecordBatch:
     compress = zstandard.ZstdCompressor(level=1).compress
     return pa.record_batch(
         {
-            "bucket": pa.array(list(waiting), pa.int32()),
             "suffixes": pa.array([compress(suffixes) for suffixes, _ in waiting.values()], pa.binary()),
             "contexts": pa.array([compress(contexts) for _, contexts in waiting.values()], pa.binary()),
+            "bucket": pa.array(list(waiting), pa.int32()),
         }
     )
 
