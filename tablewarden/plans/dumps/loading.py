@@ -22,6 +22,7 @@ from tablewarden.sources.store import Draft, Store
 from tablewarden.spec import DatabaseSpec
 
 STATISTICS = "statistics"
+ROW_COUNTS = "row_counts"
 
 # The note that counts, by table, the parts which the statistics cover.
 _SUMMARIZED = "summarized_parts"
@@ -47,18 +48,16 @@ def publish_dumps(lines: DataFrame, store: Store, database: DatabaseSpec = GAZET
 
 
 def refresh_statistics(store: Store, database: DatabaseSpec = GAZETTEER) -> Store:
-    """Bring the view `statistics` up to date by summarizing the parts that were appended since. No other is read."""
+    """Bring the columns' `statistics` and each dump's `row_counts` up to date. Only parts appended since are read."""
     covered = store.notes.get(_SUMMARIZED, dict.fromkeys(database.names, 0))
     n_parts = {name: len(store.paths(name)) for name in database.names}
-    added = {
-        table.name: store.read(table.name, parts=slice(covered[table.name], None)).select(table.columns)
-        for table in database
-        if n_parts[table.name] > covered[table.name]
-    }
+    added = {name: store.read(name, slice(covered[name], None)) for name in n_parts if n_parts[name] > covered[name]}
     if not added:
         return store
+    summaries = column_summaries({name: rows.drop("dump_id") for name, rows in added.items()})
+    origins = union_all(rows.select("dump_id", F.lit(name).alias("table_name")) for name, rows in added.items())
     return store.publish(
-        append={COLUMN_STATISTICS.updates: column_summaries(added)},
+        append={COLUMN_STATISTICS.updates: summaries, ROW_COUNTS: origins.groupBy("dump_id", "table_name").count()},
         views={STATISTICS: COLUMN_STATISTICS},
         notes={_SUMMARIZED: n_parts},
     )
@@ -71,9 +70,8 @@ def load_dumps(
     lines = read_dump_lines(spark, data_dir, dumps)
     store = refresh_statistics(publish_dumps(lines, open_output(spark, output), waves=waves))
     counted = {"n_city": "city", "n_country": "country", "n_language": "country_language"}
-    published = union_all(store.read(name).select("dump_id", F.lit(name).alias("table")) for name in counted.values())
-    counts = published.groupBy("dump_id").agg(
-        *(F.count_if(F.col("table") == name).alias(column) for column, name in counted.items())
+    counts = store.read(ROW_COUNTS).groupBy("dump_id").agg(
+        *(F.sum(F.when(F.col("table_name") == name, F.col("count"))).alias(column) for column, name in counted.items())
     )
     return store.read(LEDGER).join(counts, "dump_id", "left").fillna(0, list(counted))
 

@@ -63,7 +63,10 @@ def test_a_database_made_from_dumps_has_the_winning_rows_and_enforces_the_rules(
         3: dump_text(country=[country("BBB", name="Refused")], city=[city(1, "ZZZ")]),
     }
     data_dir = write_tables({"dump_lines": dump_lines(dumps)}, tmp_path)
-    expected = [("BBB", "AA", "Aland", "Asia", 9, None, 1, 100, 0), ("É😀 ", "E ", "Aland", "Asia", 9, "New ", 1, 100, 3)]
+    expected = [
+        ("BBB", "AA", "Aland", "Asia", 9, None, 1, 100, 0),
+        ("É😀 ", "E ", "Aland", "Asia", 9, "New ", 1, 100, 3),
+    ]
     for _ in range(2):
         assert rows_of(dumps_to_database(spark, data_dir, database)) == expected
     assert sorted(table_names(database)) == GAZETTEER.names

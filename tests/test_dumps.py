@@ -117,10 +117,10 @@ def test_every_dump_file_gets_a_status_or_a_warning(spark, tmp_path, caplog):
     assert [Path(message).name for message in caplog.messages if "hidden" in message] == ["_4.sql", ".6.sql"]
 
 
-def test_a_corrected_dump_is_loaded_without_reading_the_published_rows(spark, store, monkeypatch):
+def test_a_corrected_dump_is_loaded_without_reading_the_published_rows(spark, tmp_path, output, monkeypatch):
     def load(*dumps):
-        loaded = loading.publish_dumps(as_lines(spark, *dumps), Store.open(spark, store.folder))
-        return loading.refresh_statistics(loaded)
+        loading.load_dumps(spark, write_tables({"dump_lines": dump_lines(dict(enumerate(dumps)))}, tmp_path), output)
+        return Store.open(spark, output)
 
     first = load(with_city(1), with_city(2)[:-1], with_city(3, "ZZZ"))
     assert rows_of(first.read(LEDGER)) == [(0, "committed"), (1, "incomplete"), (2, "orphan")]
