@@ -24,6 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewarden.functions.logic import let
 from tablewarden.llm.bloom import sparse_join
 from tablewarden.llm.corpus import ROW_KEY, keyed_texts, spread
 from tablewarden.llm.suffix_sort import ANCHOR_BYTES, SUFFIX, Bucket, cut, padded, pick_suffixes
@@ -53,7 +54,8 @@ def remove_repeats(
     an exclusive `end`) and `kept`, the remaining bytes. A cut may fall within a character, so `kept` is binary.
 
     All occurrences go, also overlapping ones within a text, and no match crosses the end of a text. A repeated row is
-    another occurrence. Null, empty and short texts lose nothing; null and shared ids make no difference.
+    another occurrence. Null, empty and short texts lose nothing; null and shared ids make no difference. Long texts
+    are searched whole, other columns are ignored, and an empty table gives no rows.
 
     A task holds about four times `bucket_bytes`. `max_buckets` bounds the splitters that are broadcast: a corpus that
     needs more is sorted in several passes, each of which takes a share of the suffixes. Neither affects the result.
@@ -247,5 +249,10 @@ def _outside_spans() -> Column:
     """Casts between binary and string keep the bytes as they are, so `array_join` can concatenate them."""
     starts = F.array_prepend(F.col("spans.end"), 0)
     ends = F.array_append(F.col("spans.start"), F.octet_length("text"))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start).cast("string"))
-    return F.when(F.size("spans") == 0, F.col("text")).otherwise(F.array_join(gaps, "").cast("binary"))
+
+    def gaps(text: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
+
+    # Without `let`, the whole text would be copied out of its row for every gap.
+    joined = F.array_join(let(F.col("text"), gaps), "").cast("binary")
+    return F.when(F.size("spans") == 0, F.col("text")).otherwise(joined)
