@@ -32,7 +32,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
 
     Returns `doc_id`, `item_id`, `n_shared`, `n_shingles` (of the item) and `containment`. Shingles have `width` words;
     a shorter item must occur whole. Case, punctuation and spacing make no difference. Texts without words, as null and
-    empty ones, match nothing. Repeated rows of either table count once, and ids may be null or shared.
+    empty ones, match nothing. Repeated rows of either table count once, and ids may be null or shared. Long texts are
+    searched whole, other columns are ignored, and if either table is empty there are no pairs.
     """
     return _contained(docs, items, threshold, width).drop(*ROW_KEY)
 

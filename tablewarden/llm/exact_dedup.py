@@ -21,7 +21,8 @@ from tablewarden.workspace import materialize
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
-    Every repeat of a row counts towards its group, and all repeats get the same answer. The texts are read once.
+    Every repeat of a row counts towards its group, and all repeats get the same answer. The texts are read once, and
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     digests = materialize(texts_of(docs).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
     hashed = F.xxhash64("digest")
@@ -41,7 +42,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Exactly one row per text, with all its columns. Among rows that tie in id, a hash of the whole row decides.
 
-    Each task reduces its own copies of a text first, so a huge group costs one shuffled row per task.
+    Each task reduces its own copies of a text first, so a huge group costs one shuffled row per task. Columns may have
+    any names, and an empty table stays empty.
     """
     hashed = F.xxhash64(text_or_empty())
     unique, suspects = BloomFilter.of_repeats(docs, hashed).split(docs, hashed)

@@ -40,6 +40,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
 
     Texts without words, as null and empty ones, are linked with nothing. Rows that share an id are one document, which
     is linked through each of its texts. A row without an id takes no part: it is kept, and its component is null.
+    Long texts count whole, other columns are ignored, and an empty table gives no rows.
+
     `block_seats` sizes the tasks' work and does not affect the result.
     """
     return _classified(docs, similarity, block_seats).drop(*ROW_KEY)

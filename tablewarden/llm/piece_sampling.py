@@ -34,6 +34,7 @@ def sample_pieces(docs: DataFrame, model_file: str, n_samples: int = 2, alpha: f
     A smaller `alpha` gives more varied segmentations. The draws depend on `seed`, the id and the text alone, so retried
     tasks and repeated rows give the same samples. A null id is a key like any other. A null or empty text has one
     segmentation, without ids. Characters that the model lacks, and its own sign for a blank, are spelled in bytes.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if n_samples < 1 or alpha < 0:
         raise ValueError(f"n_samples must be positive and alpha not negative, not {n_samples} and {alpha}")

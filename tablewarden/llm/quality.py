@@ -71,7 +71,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id` and `score`, the probability of label 1, for every row. It depends on the row's text alone.
 
-        Null and empty texts get the score of a lone blank.
+        Null and empty texts get the score of a lone blank, and long ones count whole. Repeated rows and null ids
+        are scored like any others. Other columns are ignored, and an empty table gives no rows.
         """
         return spread(texts_of(docs)).select("doc_id", self._probability(docs.sparkSession).alias("score"))
 

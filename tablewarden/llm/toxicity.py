@@ -137,7 +137,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `score` (the probability of being toxic) and `gain` for every row, from its whole text alone.
 
-        Case and ASCII punctuation make no difference. Null and empty texts have no gain.
+        Case and ASCII punctuation make no difference. Null and empty texts have no gain. Repeated rows and null
+        ids are scored like any others. Other columns are ignored, and an empty table gives no rows.
         """
         base, per_byte, per_size = self.calibration
         log_odds = base + per_byte * F.col("gain") + per_size * F.col("size")

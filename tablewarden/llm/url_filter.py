@@ -64,7 +64,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow
     """Add `host`, `path`, `rule` and `verdict` to every row by its `url`, in place of any columns of those names.
 
     Of the rules that match, the one with the longest name wins, and of those the first. Without a match, as for a null
-    or malformed URL under rules for sites, `rule` is null and the verdict is `default`. Nothing is shuffled.
+    or malformed URL under rules for sites, `rule` is null and the verdict is `default`. Nothing is shuffled. Long URLs
+    are matched whole, repeated rows are each judged, and an empty table stays empty.
     """
     if unknown := {default, *(rule.verdict for rule in rules)} - set(VERDICTS):
         raise ValueError(f"a verdict is one of {VERDICTS}, not {sorted(unknown)}")

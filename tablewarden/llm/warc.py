@@ -66,6 +66,7 @@ def write_archives(
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads of at least `min_revisit_bytes`, the one
     with the smallest id is a response, as are repeats of its row, and the others are revisits of it. A null id ranks
     last. A null URL is written as `about:blank`, and blanks and control characters in URLs are percent-encoded.
+    Long pages are written whole, other columns are ignored, and an empty table gives no archive.
     """
     Folder(pages.sparkSession, folder).make_empty()
     payload = F.coalesce("html", F.lit("")).cast("binary")
