@@ -14,6 +14,7 @@ from __future__ import annotations
 import itertools
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from pathlib import Path
@@ -50,8 +51,7 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("without_id", "?"
 
 _SLICE_BYTES = 16 << 20
 _MAX_REMEMBERED_WORDS = 1 << 20
-_TEXTS_PER_CALL = 4096
-_BYTES_PER_CALL = 1 << 18
+_WORDS_PER_CALL = 64
 
 
 class DamagedBlockError(ValueError):
@@ -131,7 +131,7 @@ def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<i4", copy=False))
 
 
-class _Encoder:
+class Encoder:
     """A tokenizer, and the ids of the words that it has met lately."""
 
     def __init__(self, definition: str) -> None:
@@ -143,13 +143,9 @@ class _Encoder:
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has."""
-        ids, lengths = [np.zeros(0, np.int32)], []
-        for piece in slices(pa.table({"text": texts}).to_batches(_TEXTS_PER_CALL), "text", _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(values_of(piece["text"]), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.int32))
-            lengths += map(len, lists)
-        return np.concatenate(ids), np.array(lengths, np.int32)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        lists = [np.array(encode([text])[0].ids, np.int32) for text in values_of(texts)]
+        return np.concatenate(lists), np.array([len(ids) for ids in lists], np.int32)
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As `whole`. Known words keep their numbers when they are put in front, so the new ones come after them."""
@@ -159,7 +155,7 @@ class _Encoder:
             self._ids = self._ids[: self._lengths.sum()]
         words, n_known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
         coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        new_ids, new_lengths = self.whole(coded.dictionary[n_known:])
+        new_ids, new_lengths = self._of_words(values_of(coded.dictionary[n_known:]))
         self._words = coded.dictionary
         self._ids, self._lengths = np.append(self._ids, new_ids), np.append(self._lengths, new_lengths)
         numbers = coded.indices.to_numpy()[n_known:]
@@ -167,9 +163,20 @@ class _Encoder:
         ids = self._ids.take(ranges(offsets_of(self._lengths).take(numbers), lengths))
         return ids, np.diff(offsets_of(lengths)[words.offsets.to_numpy()])
 
+    def _of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A call costs nearly as much as a word, so each takes several. The offsets tell which word an id is from."""
+        starts = offsets_of([1 + len(word) for word in words])
+        ids, places = array("i"), array("q")
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            text, start = " " + " ".join(words[first : first + _WORDS_PER_CALL]), int(starts[first])
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids.extend(encoding.ids)
+            places.extend([start + offset for offset, _ in encoding.offsets])
+        return np.array(ids, np.int32), np.diff(np.searchsorted(places, starts)).astype(np.int32)
+
 
 # A Python worker serves many tasks in turn, and keeps its encoder between them.
-_encoder = lru_cache(maxsize=1)(_Encoder)
+_encoder = lru_cache(maxsize=1)(Encoder)
 
 _Documents = Iterator[tuple[int | None, np.ndarray]]
 

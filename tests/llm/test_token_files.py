@@ -4,16 +4,20 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tablewarden.llm import jobs, range_coder
-from tablewarden.llm.token_files import DamagedBlockError, read_token_files, unpack_block, write_token_files
+from tablewarden.llm.token_files import DamagedBlockError, Encoder, read_token_files, unpack_block, write_token_files
 from tests.comparing import in_order, rows_of
 from tests.llm.made_up import odd_documents, table
 
+# Blanks of several kinds, marks that normalising composes, splits or reorders, and a special token.
+AWKWARD_PIECES = [*" \t\n\x1c\x85\xa0\u2000aΣİ7.\u0301\u0323\u0344\u0f73\u0958\u1100\u1161", " ", "'s", "<|endoftext|>"]
+
 
 def coded_bits_per_id(ids, n_symbols):
     payload = range_coder.encode(ids, n_symbols)
@@ -43,6 +47,18 @@ def test_each_order_learns_what_only_it_can_predict():
     assert coded_bits_per_id(only_pairs_tell, 50_000) < 0.5
 
 
+@pytest.fixture(scope="module")
+def word_encoder(word_tokenizer):
+    return Encoder(Path(word_tokenizer).read_text(encoding="utf-8"))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES) | st.characters(codec="utf-8")).map("".join), min_size=1))
+def test_encoding_by_word_gives_the_ids_of_the_whole_text(word_encoder, texts):
+    by_word, whole = (encode(pa.array(texts)) for encode in (word_encoder.by_word, word_encoder.whole))
+    assert [each.tolist() for each in by_word] == [each.tolist() for each in whole]
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("name", "by_word"), [(jobs.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_come_back_in_order_of_id(spark, odd_corpus, output, name, by_word):
