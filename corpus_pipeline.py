@@ -6,6 +6,8 @@ stages but the last return whole rows of `documents`, with any further columns t
 Null texts count as empty. Of rows that repeat, or tie in id and text, the second stage leaves one. Rows without an id
 are never learned from and never count as near duplicates, but pass through every other step. Empty tables are valid:
 without labels or benchmark items, the stage that reads them keeps everything.
+
+All stages share their executors, so those with Python tasks ask for small batches, which leave memory for the next.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ from tablewarden.llm.exact_dedup import drop_exact_duplicates
 from tablewarden.llm.near_dedup import drop_near_duplicates
 from tablewarden.llm.piece_sampling import sample_pieces
 from tablewarden.llm.quality import QualityModel
+from tablewarden.llm.tasks import use_small_batches
 from tablewarden.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop all documents that the model rejects."""
+    use_small_batches(spark)
     return QualityModel.fit(docs, jobs.read_labels(spark, sf_dir, "quality")).keep(docs, jobs.QUALITY_THRESHOLD)
 
 
@@ -34,6 +38,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(threshold=0.8, width=5))
 
 
@@ -44,6 +49,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's sampled SentencePiece segmentations, each checked by decoding it."""
+    use_small_batches(spark)
     return sample_pieces(docs, jobs.tokenizer_file(jobs.PIECE_MODEL))
 
 

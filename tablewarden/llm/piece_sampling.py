@@ -20,7 +20,8 @@ from tablewarden.llm.piece_lattice import Lattice, Vocabulary
 from tablewarden.llm.tasks import Batches, list_array, map_batches, slices, values_of
 from tablewarden.workspace import ship_library
 
-_SLICE_BYTES = 2 << 20
+# A lattice and the paths through it take about a hundred bytes of memory per byte of text.
+_SLICE_BYTES = 1 << 18
 _SAMPLES = "doc_id bigint, rank int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 
 

@@ -2,16 +2,20 @@
 
 import itertools
 import math
+import random
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from tablewarden.llm import jobs
 from tablewarden.llm.piece_lattice import Vocabulary
-from tablewarden.llm.piece_sampling import decode_pieces, sample_pieces
+from tablewarden.llm.piece_sampling import _sample, decode_pieces, sample_pieces
 from tests.comparing import in_order, rows_of
-from tests.llm.made_up import odd_documents, table
+from tests.llm.made_up import odd_documents, prose, table
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +104,17 @@ def test_decoding_takes_any_ids(spark, piece_model, processor):
 
 def test_an_empty_corpus(empty_corpus, piece_model):
     assert sample_pieces(empty_corpus, piece_model).isEmpty()
+
+
+def test_a_task_needs_little_memory_for_a_large_batch(piece_model):
+    rng = random.Random(1)
+    texts = [prose(rng, 500).encode() for _ in range(900)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "key": range(len(texts)), "text": texts})
+    vocabulary = SimpleNamespace(value=Vocabulary(piece_model))
+    tracemalloc.start()
+    try:
+        n_samples = sum(map(len, _sample(vocabulary, 2, 0.5, [batch])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_samples == 2 * len(texts) and peak < 48 << 20

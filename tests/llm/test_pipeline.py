@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -45,3 +46,20 @@ def test_without_labels_and_items_each_distinct_text_is_encoded(spark, tmp_path,
     encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents, [], []))
     decoded = decode_pieces(encoded.where("rank = 1"), piece_model)
     assert rows_of(decoded.select("text")) == in_order({(text or "",) for _, text in documents})
+
+
+@pytest.mark.parametrize(("given", "limit"), [(None, 3_000_000), ("100k", 200_000)])
+def test_python_tasks_get_small_batches_unless_the_session_chose_a_size(spark, piece_model, given, limit):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    spark.conf.unset(setting)
+    try:
+        if given:
+            spark.conf.set(setting, given)
+        corpus_pipeline.encode(spark, docs, "")
+        assert max(row.size for row in docs.mapInArrow(sizes, "size bigint").collect()) < limit
+    finally:
+        spark.conf.unset(setting)
