@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.logic import sum_or_zero
 from tablewarden.operators.frames import Frames, labels, one_row_each, record, union_all
-from tablewarden.operators.sizing import on_all_cores
+from tablewarden.operators.portions import deal_out
 from tablewarden.spec import INTEGER_TYPES
 from tablewarden.workspace import materialize
 
 
 def uniqueness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How close each non-empty subset of `columns` comes to being a key, from one scan of the table."""
-    subsets = [subset for size in range(1, len(columns) + 1) for subset in combinations(columns, size)]
-    name = F.concat_ws(",", *(F.when(F.grouping(column) == 0, column) for column in columns))
-    combined = on_all_cores(rows, rows.columns).groupingSets(subsets, *columns)
-    groups = combined.agg(name.alias("column_names"), F.count("*").alias("size"))
+    """How close each non-empty subset of `columns` comes to being a key. Null counts as a value.
+
+    One shuffle by a column serves all subsets that hold it, so a row travels once per column, not once per subset.
+    The most varied column goes first, and each later one travels without those before it.
+    """
+    subsets = _subsets(columns)[1:]
+    variety = dict(zip(columns, rows.agg(*(F.approx_count_distinct(F.xxhash64(column)) for column in columns)).first()))
+    ranked = sorted(columns, key=variety.get, reverse=True)
+    groups = union_all(_group_sizes(rows.select(ranked[place:]), columns) for place in range(len(ranked)))
     every_subset = labels(rows.sparkSession, "column_names", [",".join(subset) for subset in subsets])
     size = F.col("size")
     return (
-        union_all([groups.select("column_names", size), every_subset])
+        union_all([groups, every_subset])
         .groupBy("column_names")
         .agg(
             F.count(size).alias("n_distinct"),
@@ -35,6 +39,26 @@ def uniqueness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _subsets(columns: Sequence[str]) -> list[tuple[str, ...]]:
+    return [subset for size in range(len(columns) + 1) for subset in combinations(columns, size)]
+
+
+def _group_sizes(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The `size` of every group under each subset that holds the first column. `column_names` lists it in `order`."""
+    first, *others = rows.columns
+    subsets = [(first, *subset) for subset in _subsets(others)]
+    names = [",".join(sorted(subset, key=order.index)) for subset in subsets]
+    per_subset = one_row_each(
+        record(_subset=number, **{column: F.when(F.lit(column in subset), F.col(column)) for column in others})
+        for number, subset in enumerate(subsets)
+    )
+    groups = union_all(
+        part.select(first, per_subset).groupBy("_subset", *rows.columns).agg(F.count("*").alias("_size"))
+        for part in deal_out(rows, first, F.lit(len(subsets)))
+    )
+    return groups.select(F.get(F.lit(names), "_subset").alias("column_names"), F.col("_size").alias("size"))
+
+
 def inclusions(frames: Frames) -> DataFrame:
     """How far the values of each text or integer column are contained in each other column of its kind.
 
