@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.operators.components import connected_components
+from tablewarden.operators.frames import union_all
 from tablewarden.operators.joins import lookup_join
+from tablewarden.operators.portions import deal_out
 from tablewarden.workspace import materialize
 
 
@@ -26,9 +28,9 @@ def one_edit_clusters(rows: DataFrame, key: str, text: Column, within: Sequence[
     A row with a null in its text or in `within` is linked to none.
     """
     spelled = rows.select(key, *within, text.alias("_text")).dropna()
-    spellings = materialize(
-        spelled.groupBy(*within, "_text").agg(F.min(key).alias("node"), F.count("*").alias("_n_rows"))
-    )
+    parts = deal_out(spelled.withColumn("_group", F.xxhash64(*within, F.lit(0))), "_group", F.lit(1))
+    summary = [F.min(key).alias("node"), F.count("*").alias("_n_rows")]
+    spellings = materialize(union_all(part.groupBy("_group", *within, "_text").agg(*summary) for part in parts))
     roots = connected_components(_links(spellings, within))
     labelled = spellings.join(roots, "node", "left").withColumn("cluster_id", F.coalesce("root", "node"))
     sizes = materialize(
@@ -41,16 +43,25 @@ def one_edit_clusters(rows: DataFrame, key: str, text: Column, within: Sequence[
 
 
 def _links(spellings: DataFrame, within: Sequence[str]) -> DataFrame:
-    chunks = _chunks(spellings, within)
-    shared = materialize(chunks.groupBy("context").count().where("count > 1").select("context"))
-    promising = lookup_join(chunks, shared, ["context"], "left_semi", spread_by=["node"])
+    """Chunks stay in the task that holds their group. Those of a group too large for that are dealt out by context."""
+    small, large = deal_out(spellings, "_group", 2 * F.ceil(F.sqrt(F.length("_text") + 1)))
+    rare, common = deal_out(_chunks(large, within), "context", F.lit(1))
+    return union_all(map(_links_of_chunks, [_shared(_chunks(small, within)), _shared(rare), common]))
+
+
+def _shared(chunks: DataFrame) -> DataFrame:
+    """The chunks whose context occurs again. No other can give a link."""
+    n_alike = F.count("*").over(Window.partitionBy("context", "_group"))
+    return chunks.withColumn("n_alike", n_alike).where("n_alike > 1")
+
 
+def _links_of_chunks(chunks: DataFrame) -> DataFrame:
     inner, taken, at = F.col("inner"), F.col("taken"), F.col("at")
-    patterns = promising.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(inner) - taken))).withColumns(
+    patterns = chunks.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(inner) - taken))).withColumns(
         {"left": F.left(inner, at), "right": F.substr(inner, at + taken + 1)}
     )
     # The spellings that fit a pattern differ in one character, so the alphabet bounds the size of this window.
-    same_pattern = Window.partitionBy("context", "context_check", "left", "right")
+    same_pattern = Window.partitionBy("context", "_group", "context_check", "left", "right")
     return patterns.select("node", F.min("node").over(same_pattern).alias("first"))
 
 
@@ -71,6 +82,7 @@ def _chunks(spellings: DataFrame, within: Sequence[str]) -> DataFrame:
     width = step - 1 + taken
     surroundings = [*map(F.col, within), pattern_length, F.left(text, start), F.substr(text, start + width + 1)]
     return cut.select(
+        "_group",
         "node",
         "taken",
         F.substr(text, start + 1, width).alias("inner"),

@@ -9,7 +9,7 @@ import pytest
 
 from tablewarden import DatabaseSpec, Field, ForeignKey, TableSpec
 from tablewarden.gazetteer import DataFolder
-from tablewarden.operators import chains
+from tablewarden.operators import chains, near_duplicates, portions
 from tablewarden.operators.components import connected_components
 from tablewarden.plans.quality.spellings import duplicate_city_clusters
 from tests.comparing import in_order, rows_of
@@ -100,3 +100,23 @@ def test_one_edit_links_at_every_place_and_two_edits_do_not(spark, tmp_path):
         for side, name in enumerate(pair)
     ]
     assert_clusters_like_all_pairs(spark, write_tables({"city": cities}, tmp_path))
+
+
+def test_the_chunks_of_small_districts_are_not_shuffled(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(
+        near_duplicates, "connected_components", lambda links: links.explain() or connected_components(links)
+    )
+    assert_clusters_like_all_pairs(spark, small_dir)
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "hashpartitioning(context" not in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_districts_and_contexts_too_large_for_a_task_lose_no_link(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(portions, "ROWS_PER_TASK", 200)
+    rng = random.Random(7)
+    signs = [chr(0x4E00 + number) for number in range(40)]
+    names = [("large", "same surrounding" + "".join(rng.choices(signs, k=3))) for _ in range(250)]
+    names += [(district, "".join(rng.choices("abcde", k=4))) for district in ["large"] * 60 + ["small"] * 25]
+    cities = [city(number, name=name, district=district) for number, (district, name) in enumerate(names)]
+    assert_clusters_like_all_pairs(spark, write_tables({"city": cities}, tmp_path))
