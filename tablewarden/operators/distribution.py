@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewarden.operators.frames import one_row_each, record
 from tablewarden.operators.joins import lookup_join
 from tablewarden.operators.ordering import OrderedGroups, all_rows, earlier_rows, group_sum, sum_before
 from tablewarden.workspace import materialize
 
+# A column's sort order is cut into at most 2 ** _CUT_LEVELS stretches. A text's beginning is enough for a cut.
+_CUT_LEVELS = 13
+_CUT_CHARACTERS = 128
+
 
 def cumulative_counts(
     rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), weight: Column | None = None
@@ -36,29 +42,32 @@ def medians(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 def equal_frequency_bounds(rows: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
     """The bounds 0 to `buckets` that cut each column's non-null values into equally full buckets.
 
-    Bound b is the value at position max(1, ceiling(b * n / buckets)), as text. All columns share one scan. Their value
-    counts are cut into slices of the sort order, and only the slices that hold a bound are sorted.
+    Bound b is the value at position max(1, ceiling(b * n / buckets)), as text. All columns share their scans. One
+    counts the rows in each stretch of the sort order, and the next tells values apart only in the stretches that hold
+    a bound. These counts are cut into slices, and only the slices that hold a bound are sorted.
     """
-    cells = rows.select(
-        one_row_each(
-            record(column_name=name, **{column: F.when(F.lit(column == name), F.col(column)) for column in columns})
-            for name in columns
-        )
-    )
-    counts = cells.dropna(how="all", subset=list(columns)).groupBy(cells.columns).agg(F.count("*").alias("n_rows"))
-    sliced = OrderedGroups.of(counts, ["column_name"], columns).sliced
     first = F.expr(f"IF(n_below = 0, 0, n_below * {buckets:d} DIV n_total + 1)")
     last = F.expr(f"(n_below + n_rows) * {buckets:d} DIV n_total")
 
     def rows_before(window: WindowSpec) -> Column:
         return F.coalesce(F.sum("n_rows").over(earlier_rows(window)), F.lit(0))
 
-    on, across = ["column_name", "_slice"], Window.partitionBy("column_name").orderBy("_slice")
-    sizes = sliced.groupBy(on).agg(F.sum("n_rows").alias("n_rows"))
-    slices = sizes.withColumns({"n_below": rows_before(across), "n_total": F.sum("n_rows").over(all_rows(across))})
-    # At most one slice per column and bound is broadcast.
-    near_bounds = sliced.join(F.broadcast(slices.where(first <= last).drop("n_rows")), on)
-    within = Window.partitionBy(on).orderBy(*columns)
+    def holding_bounds(counts: DataFrame, part: str) -> DataFrame:
+        across = Window.partitionBy("column_name").orderBy(part)
+        sizes = counts.groupBy("column_name", part).agg(F.sum("n_rows").alias("n_rows"))
+        totals = {"n_below": rows_before(across), "n_total": F.sum("n_rows").over(all_rows(across))}
+        # At most one part per column and bound is broadcast.
+        return F.broadcast(sizes.withColumns(totals).where(first <= last).drop("n_rows"))
+
+    cells = _cells_in_stretches(rows, columns).withColumn("n_rows", F.lit(1))
+    marked = cells.join(holding_bounds(cells, "_stretch"), ["column_name", "_stretch"], "left")
+    values = [F.when(F.isnotnull("n_total"), F.col(column)).alias(column) for column in columns]
+    counts = marked.groupBy("column_name", "_stretch", *values).agg(F.count("*").alias("n_rows"))
+
+    on, order = ["column_name", "_slice"], ["_stretch", *columns]
+    sliced = OrderedGroups.of(counts, ["column_name"], order).sliced
+    near_bounds = sliced.join(holding_bounds(sliced, "_slice"), on)
+    within = Window.partitionBy(on).orderBy(*order)
     counted = near_bounds.withColumn("n_below", F.col("n_below") + rows_before(within))
     return counted.where(first <= last).select(
         "column_name",
@@ -68,6 +77,38 @@ def equal_frequency_bounds(rows: DataFrame, columns: Sequence[str], buckets: int
     )
 
 
+def _cells_in_stretches(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per non-null cell: `column_name`, the value in its own column, and the number of its `_stretch`.
+
+    A binary search among the cuts finds that number. Whatever the cuts are, a larger value never gets a lower one.
+    """
+    cuts, numbers = _cuts(rows, columns), {name: f"_stretch_{place}" for place, name in enumerate(columns)}
+
+    def descend(name: str, step: int) -> Column:
+        kind = ArrayType(rows.schema[name].dataType)
+        middles = F.from_json(F.lit(json.dumps(cuts[name][step - 1 :: 2 * step])), kind)
+        return 2 * F.col(numbers[name]) + F.when(F.get(middles, numbers[name]) <= F.col(name), 1).otherwise(0)
+
+    placed = rows.select(*columns).withColumns(dict.fromkeys(numbers.values(), F.lit(0)))
+    for level in reversed(range(_CUT_LEVELS)):
+        placed = placed.withColumns({numbers[name]: descend(name, 2**level) for name in columns})
+
+    def cell(name: str) -> Column:
+        values = {column: F.when(F.lit(column == name), F.col(column)) for column in columns}
+        return record(column_name=name, _stretch=F.col(numbers[name]), **values)
+
+    return placed.select(one_row_each(map(cell, columns))).dropna(how="all", subset=list(columns))
+
+
+def _cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """Per column, the ascending values of a bounded sample, as JSON has them. They steer the work, never a result."""
+    sample = rows.sample(min(1.0, 0.9 * 2**_CUT_LEVELS / max(1, rows.count())), seed=0)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    sample = sample.withColumns({name: F.left(name, F.lit(_CUT_CHARACTERS)) for name in texts})
+    lists = sample.agg(*(F.to_json(F.sort_array(F.collect_set(name))) for name in columns)).first()
+    return dict(zip(columns, map(json.loads, lists)))
+
+
 def drift(samples: DataFrame, baseline: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Per group of `samples`: `n_values`, `median`, and the Kolmogorov-Smirnov `distance` to `baseline`.
 
