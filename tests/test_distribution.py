@@ -22,4 +22,4 @@ def test_bounds_are_exact_though_only_values_near_them_are_told_apart(spark, mon
         bounds = [values[max(1, -(-number * len(values) // 100)) - 1] for number in range(101)]
         expected += [(name, number, str(bound), bisect_right(values, bound)) for number, bound in enumerate(bounds)]
     assert rows_of(equal_frequency_bounds(rows, rows.columns, 100)) == in_order(expected)
-    assert stored[0].count() < 15_000
+    assert stored[0].dropna(how="all", subset=rows.columns).count() < 6_000
