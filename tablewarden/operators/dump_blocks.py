load_dumps_restart: find and outline pending dumps in one pass

Symptom: A resumed load hashed all lines to see which dumps were still to do, and then read them all again before parsing those dumps.
Evidence: On 1.2 million lines the rehearsal scanned the line table 13 times and read 19,431,551 rows, at 1,618 CPU s a GB (measured before outlines and fingerprints shared a pass, which accounts for three of the five scans saved).
Fix: Each run skims the lines once, and takes from the stored skim both the fingerprints to hold against the ledger and the outline of the pending dumps; runs still share only the output folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1085 -> 793 s, shuffle 1.19 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.72 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 3014 -> 2850 s, shuffle 7.37 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 23.78 -> 16.29 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 1 GB of input CPU 880 -> 711 s, shuffle 1.19 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.72 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -46,9 +46,10 @@ def outline_dumps(lines: DataFrame, segment_lines: int = SEGMENT_LINES, skimmed:
 
     Given `skimmed`, the result of `skim_dumps` for the same lines and segments, the lines are not read again.
     """
-    structure = _structural_lines(lines, segment_lines) if skimmed is None else skimmed
-    # The join implies this filter on one side only. Stating it for both lets them share one scan of the lines.
-    segments = structure.where("dump_id IS NOT NULL AND segment IS NOT NULL").groupBy("dump_id", "segment")
+    by_segment = ["dump_id", "segment"]
+    structure = _structural_lines(lines, segment_lines) if skimmed is None else skimmed.repartition(*by_segment)
+    # The join implies this filter on one side only. Stating it for both lets them share one scan and one shuffle.
+    segments = structure.where("dump_id IS NOT NULL AND segment IS NOT NULL").groupBy(by_segment)
     own = segments.agg(F.sort_array(F.collect_list(_marker())).alias("markers"))
     per_dump = ["dump_id", "encoding", "commit_line_no"]
     stretches = (

@@ -124,6 +124,27 @@ def test_a_verdict_has_the_fingerprint_of_all_lines_however_odd(spark):
     assert rows_of(verdicts.select(expected.columns)) == rows_of(expected)
 
 
+def test_a_resumed_load_reads_the_lines_twice_and_a_finished_one_once(spark, store):
+    lines = as_lines(spark, with_city(1), with_city(2), with_city(3, "ZZZ"))
+    stopped = loading.publish_dumps(lines.where("dump_id = 0").coalesce(1), store)
+    counted, n_read = with_read_counter(lines)
+    resumed = loading.publish_dumps(counted, stopped)
+    assert rows_of(resumed.read("city").select("dump_id", "id")) == [(0, 1), (1, 2)]
+    assert n_read.value == 2 * lines.count()
+    assert loading.publish_dumps(counted, resumed).version == resumed.version
+    assert n_read.value == 3 * lines.count()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_resumed_load_judges_odd_dumps_once(spark, store):
+    lines = odd_lines(spark)
+    resumed = loading.publish_dumps(lines, loading.publish_dumps(lines.where("dump_id = 1"), store))
+    statuses = [(1, "committed"), (2, "duplicate_key"), (3, "committed"), (4, "incomplete")]
+    assert rows_of(resumed.read(LEDGER)) == statuses
+    assert rows_of(resumed.read("city").select("dump_id", "id")) == [(1, 1), (3, 3)]
+    assert loading.publish_dumps(lines.where("dump_id IS NOT NULL"), resumed).version == resumed.version
+
+
 def test_a_load_that_stops_before_a_commit_is_resumed_without_doubles(spark, hostile_dir, output):
     lines = DataFolder(spark, hostile_dir).read("dump_lines")
     stopped_run = loading.stage_waves(lines, output, GAZETTEER, waves=2)
