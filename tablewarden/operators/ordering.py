@@ -88,18 +88,22 @@ class OrderedGroups:
     n_slices: int
     by: Sequence[str]
     order: Sequence[str]
+    few_groups: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], few_groups: bool = False) -> OrderedGroups:
         """Cut `rows` into slices; an empty `by` makes them one group.
 
         Spark picks the cuts from a random sample, so the result is stored: every later pass must see the same ones.
+
+        `few_groups` is for far fewer groups than rows. A scan then summarizes every group, which saves the pass that
+        looks for those at the cuts. It changes no result.
         """
         sliced = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
         if not by:
             sliced, by = sliced.withColumn("_all", F.lit(True)), ["_all"]
         stored = materialize(sliced)
-        return cls(stored, max(1, len(stored.inputFiles())), by, order)
+        return cls(stored, max(1, len(stored.inputFiles())), by, order, few_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -123,13 +127,18 @@ class OrderedGroups:
         return dataclasses.replace(self, sliced=mended.select(*self.sliced.columns, *combined))
 
     def _from_other_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        first_groups = rows.groupBy("_slice").agg(F.min("_group").alias("_group")).select("_group")
-        summaries = (
-            rows.join(F.broadcast(first_groups), "_group", "left_semi")
-            .groupBy("_group", "_slice")
-            .agg(*(scan.summarize(scan.value, F.struct(*self.order)).alias(name) for name, scan in scans.items()))
-        )
+        def summaries_of(members: DataFrame) -> DataFrame:
+            return members.groupBy("_group", "_slice").agg(
+                *(scan.summarize(scan.value, F.struct(*self.order)).alias(name) for name, scan in scans.items())
+            )
+
         across = Window.partitionBy("_group").orderBy("_slice")
+        if self.few_groups:
+            straddles = F.count("*").over(all_rows(across)) > 1
+            summaries = summaries_of(rows).withColumn("_straddles", straddles).where("_straddles")
+        else:
+            first_groups = rows.groupBy("_slice").agg(F.min("_group").alias("_group")).select("_group")
+            summaries = summaries_of(rows.join(F.broadcast(first_groups), "_group", "left_semi"))
         outside = [scan.over(F.col(name), across).alias(f"_outside_{name}") for name, scan in scans.items()]
         return summaries.select("_slice", "_group", *outside)
 

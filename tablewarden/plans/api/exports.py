@@ -49,7 +49,8 @@ def export_city_arrays(
     Every line of the text files `city_pages` is one bare array. The table `page_index` numbers them by their first id.
     """
     city = DataFolder(spark, data_dir).read("city")
-    ranked = OrderedGroups.of(city, ["country_code"], ["id"]).scan(n_before=sum_before(F.lit(1))).rows
+    by_country = OrderedGroups.of(city, ["country_code"], ["id"], few_groups=True)
+    ranked = by_country.scan(n_before=sum_before(F.lit(1))).rows
     page_no = F.expr(f"n_before DIV {page_size:d} + 1").cast("int").alias("page_no")
     body = F.to_json(F.sort_array(F.collect_list(F.struct(*CITY.columns))), KEEP_NULLS).alias("body")
     pages = materialize(ranked.groupBy("country_code", page_no).agg(F.min("id").alias("first_id"), body))

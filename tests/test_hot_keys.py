@@ -44,10 +44,11 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
     assert largest_share(lookup_join(skewed, lookup, ["key"], "left", spread_by=["id"])) < 0.4
 
 
+@pytest.mark.parametrize("few_groups", [False, True])
 @pytest.mark.parametrize("by", [["key"], []])
-def test_sliced_scans_equal_windows_over_whole_groups(skewed, by):
+def test_sliced_scans_equal_windows_over_whole_groups(skewed, by, few_groups):
     value = F.col("value")
-    scanned = OrderedGroups.of(skewed, by, ["id"]).scan(
+    scanned = OrderedGroups.of(skewed, by, ["id"], few_groups).scan(
         before=ordering.sum_before(value),
         total=ordering.group_sum(value),
         last=ordering.last_before(value),

@@ -8,6 +8,7 @@ from tablewarden.gazetteer import CITY, DataFolder
 from tablewarden.jobs import JOBS
 from tablewarden.operators import change_log
 from tablewarden.operators.dump_blocks import data_lines, outline_dumps
+from tablewarden.plans.api import exports
 from tablewarden.workspace import materialize
 
 
@@ -39,6 +40,13 @@ def test_the_cells_of_a_small_outline_are_not_broadcast(spark, small_dir, plan_o
     assert "Broadcast" not in plan_of(data_lines(lines, materialize(outline_dumps(lines))))
 
 
+def test_city_pages_scan_the_slices_only_to_count_and_to_fill(spark, small_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(exports, "materialize", lambda pages: plans.append(plan_of(pages)) or materialize(pages))
+    exports.export_city_arrays(spark, small_dir)
+    assert [len(re.findall(r"\(\d+\) Scan parquet", plan)) for plan in plans] == [2]
+
+
 def test_a_short_change_log_does_not_shuffle_the_table(spark, small_dir, plan_of):
     data = DataFolder(spark, small_dir)
     changed = change_log.apply_changes(data.read("city"), data.read("city_changes"), CITY)

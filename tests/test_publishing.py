@@ -182,6 +182,16 @@ def test_city_pages_are_stored_as_bare_arrays(spark, tmp_path, output):
     assert rows_of(pages.select("country_code", "page_no", "body")) == [(*n, line) for n, line in zip(numbers, lines)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_city_pages_run_on_across_slices_with_null_codes_and_repeated_rows(spark, tmp_path):
+    ids = {"": [50], "AAA": [*range(10), 9, *range(10, 20)], None: list(range(30, 44))}
+    cities = [city(number, code, name=None) for code, numbers in ids.items() for number in numbers]
+    pages = JOBS["export_city_arrays"](spark, write_tables({"city": cities}, tmp_path), page_size=4).collect()
+    found = {(page.country_code, page.page_no): [entry["id"] for entry in json.loads(page.body)] for page in pages}
+    expected = {(code, at // 4 + 1): ids[code][at : at + 4] for code in ids for at in range(0, len(ids[code]), 4)}
+    assert (len(pages), found) == (len(expected), expected)
+
+
 @pytest.mark.parametrize(("arrays", "layout"), [(False, "{}\n\n{}\n<html>\n"), (True, "[\n {},\n {}\n]")])
 def test_json_files_are_read_as_lines_or_as_arrays(spark, tmp_path, arrays, layout):
     (tmp_path / "countries.json").write_text(layout.format('{"code": "AAA", "population": "7"}', '{"population": 7}'))
